@@ -1,0 +1,3 @@
+SELECT page_id, url, html
+FROM pages
+WHERE html <> ''

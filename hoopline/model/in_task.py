@@ -1,0 +1,62 @@
+"""The playoff model's arithmetic in NumPy, for a league that is small enough for one task."""
+
+import numpy as np
+
+from hoopline.model.settings import MAX_BINS, MAX_DEPTH
+
+
+def project(stats: np.ndarray, is_train: np.ndarray, n_components: int) -> np.ndarray:
+    """All rows' components, with the factors and axes of the training rows."""
+    train = stats[is_train]
+    spread = np.where(np.ptp(train, axis=0) > 0, train.std(axis=0, ddof=1), np.inf)
+    _, axes = np.linalg.eigh(np.cov(train / spread, rowvar=False))
+    return (stats / spread) @ axes[:, ::-1][:, :n_components]
+
+
+def _bins(values: np.ndarray, is_train: np.ndarray) -> np.ndarray:
+    """Each value's bin, among at most ``MAX_BINS`` that the training rows fill about equally."""
+    distinct, counts = np.unique(values[is_train], return_counts=True)
+    edges = (distinct[:-1] + distinct[1:]) / 2
+    if len(edges) >= MAX_BINS:
+        wanted = np.arange(1, MAX_BINS) * counts.sum() / MAX_BINS
+        edges = edges[np.unique(np.searchsorted(counts.cumsum()[:-2], wanted))]
+    return np.searchsorted(edges, values)
+
+
+def _best_split(bins: np.ndarray, labels: np.ndarray) -> tuple[int, int] | None:
+    """The feature and last left bin that lower the Gini impurity most; None if none lowers it."""
+    n_rows, n_features = bins.shape
+    slots = bins + np.arange(n_features) * MAX_BINS
+
+    def at_or_below(rows: np.ndarray) -> np.ndarray:
+        counts = np.bincount(rows.ravel(), minlength=n_features * MAX_BINS)
+        return counts.reshape(n_features, MAX_BINS).cumsum(axis=1)
+
+    def impurity(size, positives):
+        return positives * (size - positives) / np.maximum(size, 1)
+
+    left, left_positives, positives = at_or_below(slots), at_or_below(slots[labels]), labels.sum()
+    after = impurity(left, left_positives) + impurity(n_rows - left, positives - left_positives)
+    if after.min() >= impurity(n_rows, positives):
+        return None
+    return divmod(int(after.argmin()), MAX_BINS)
+
+
+def predict(features: np.ndarray, labels: np.ndarray, is_train: np.ndarray) -> np.ndarray:
+    """Grow a tree on the training rows' boolean ``labels``, and predict every row with it."""
+    bins = np.column_stack([_bins(column, is_train) for column in features.T])
+    predictions = np.zeros(len(labels), dtype=bool)
+
+    def grow(rows: np.ndarray, depth: int) -> None:
+        train = rows[is_train[rows]]
+        split = _best_split(bins[train], labels[train]) if depth < MAX_DEPTH else None
+        if split is None:
+            predictions[rows] = labels[train].mean() > 0.5
+            return
+        feature, last_left_bin = split
+        goes_left = bins[rows, feature] <= last_left_bin
+        grow(rows[goes_left], depth + 1)
+        grow(rows[~goes_left], depth + 1)
+
+    grow(np.arange(len(labels)), 0)
+    return predictions

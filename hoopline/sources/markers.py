@@ -1,0 +1,43 @@
+"""Small marker files that record finished work, on any file system that Hadoop supports."""
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def has_marker(spark: SparkSession, path: str) -> bool:
+    """Whether a file exists at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def write_marker(spark: SparkSession, path: str, content: str = "") -> None:
+    """Create the marker, or replace its content."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(content.encode())
+    finally:
+        stream.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The marker's content, or None if there is no marker."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def marked_folders(spark: SparkSession, root: str, marker: str) -> list[str]:
+    """Names of the folders directly under ``root`` that hold a file called ``marker``."""
+    file_system, pattern = _locate(spark, f"{root}/*/{marker}")
+    found = file_system.globStatus(pattern) or []
+    return [status.getPath().getParent().getName() for status in found]
