@@ -18,8 +18,8 @@ def classify_fetches(fetches: DataFrame) -> DataFrame:
         .when(~markup.has_body(F.col("html")), "no_body")
         .otherwise(_ARCHIVED)
     )
-    dated = fetches.withColumns({"day": F.to_date("fetched_at"), "kind": urls.kind_of(F.col("url"))})
-    return dated.withColumn("outcome", outcome)
+    placing = {"day": F.to_date("fetched_at"), "kind": urls.kind_of(F.col("url"))}
+    return fetches.withColumns(placing).withColumn("outcome", outcome)
 
 
 def archive_fetches(fetches: DataFrame, archive_path: str, quarantine_path: str) -> DataFrame:

@@ -55,7 +55,8 @@ def missing_pages(fetches: DataFrame, season: int) -> DataFrame:
     league_pages = F.array(urls.standings_url(site), urls.playoffs_url(site, season))
     sites = with_address(attempts).select(site).dropna().distinct()
     pages = materialize(read_current(fetches, STANDINGS_LINES, ROSTER_LINES))
-    needed = needed_urls(pages, standings(pages), season).union(sites.select(F.explode(league_pages)))
+    needed = sites.select(F.explode(league_pages).alias("url"))
+    needed = needed.union(needed_urls(pages, standings(pages), season))
     lacking = needed.distinct().join(attempts, "url", "left").where(~F.col("good").eqNullSafe(True))
     return with_address(lacking).select(
         "url",

@@ -16,7 +16,7 @@ def current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_pages(spark: SparkSession, data_dir: str, season: int = DEFAULT_SEASON) -> DataFrame:
     """The pages that the crawler must still fetch for the season's tables to be complete."""
-    return coverage.missing_pages(read_input(spark, data_dir, "site_pages"), season)
+    return coverage.missing_pages(read_fetches(spark, data_dir), season)
 
 
 def crawl_depth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,38 +3,48 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.extract.pages import Reading, read_current
+from hoopline.extract.pages import Reading, read_current, with_address
 from hoopline.functions import markup, urls
-from hoopline.functions.arrays import let
+from hoopline.functions.arrays import let, occurrences, without_nulls
 from hoopline.functions.values import is_decimal
 from hoopline.operators.joins import lookup
 from hoopline.sources.scratch import materialize
 
+_COUNTS = ("n_cells", "n_blank", "n_decimal")
 
-def _cell_facts(cells: Column) -> Column:
-    def facts(name: Column) -> Column:
-        return let(
-            markup.text(markup.cell(cells, name)),
-            lambda text: F.struct(
-                name.alias("cell"), (text == "").alias("blank"), is_decimal(text).alias("decimal")
-            ),
+
+def _row_cells(cells: Column) -> Column:
+    """For each of a row's cells, a struct that holds its name under every count that it adds to."""
+
+    def described(name: Column, text: Column) -> Column:
+        return F.struct(
+            name.alias("n_cells"),
+            F.when(text == "", name).alias("n_blank"),
+            F.when(is_decimal(text), name).alias("n_decimal"),
         )
 
-    return F.transform(F.array_distinct(cells["names"]), facts)
+    return F.transform(
+        F.array_distinct(cells["names"]),
+        lambda name: let(markup.cell_text(cells, name), lambda text: described(name, text)),
+    )
 
 
 def _page_cells(body: Column, url: Column) -> Column:
-    """The page's cells by name, with ``first`` set on the first occurrence of each name."""
+    """One struct of counts per cell name, so that a page shrinks before it is shuffled."""
 
-    def mark_first(ordered: Column) -> Column:
+    def names_by_count(cells: Column) -> Column:
+        return F.struct(*[without_nulls(cells[count]).alias(count) for count in _COUNTS])
+
+    def counted(names: Column) -> Column:
         return F.transform(
-            ordered,
-            lambda facts, i: facts.withField(
-                "first", ~facts["cell"].eqNullSafe(F.get(ordered, i - 1)["cell"])
+            F.array_distinct(names["n_cells"]),
+            lambda name: F.struct(
+                name.alias("cell"),
+                *[occurrences(names[count], name).alias(count) for count in _COUNTS],
             ),
         )
 
-    return let(F.sort_array(F.flatten(markup.read_rows(body, _cell_facts))), mark_first)
+    return let(let(F.flatten(markup.read_rows(body, _row_cells)), names_by_count), counted)
 
 
 _CELLS = Reading("cells", urls.KNOWN_KINDS, _page_cells)
@@ -42,35 +52,14 @@ _CELLS = Reading("cells", urls.KNOWN_KINDS, _page_cells)
 
 def cell_profile(fetches: DataFrame) -> DataFrame:
     """Per site, kind of page and cell name: on how many pages it stands, and what it holds."""
-    # A nameless extra cell on every page makes the same aggregation count the pages themselves.
-    page_marker = F.struct(
-        F.lit(None).cast("string").alias("cell"),
-        F.lit(False).alias("blank"),
-        F.lit(False).alias("decimal"),
-        F.lit(True).alias("first"),
-    )
-    cells = F.coalesce(F.array_append("cells", page_marker), F.array(page_marker))
-    counts = materialize(
-        read_current(fetches, _CELLS)
-        .withColumn("site", urls.site_of(F.col("url")))
-        .select("site", "kind", F.inline(cells))
+    pages = with_address(materialize(read_current(fetches, _CELLS)))
+    page_counts = pages.groupBy("site", "kind").agg(F.count("*").alias("n_of_kind"))
+    cells = (
+        pages.select("site", "kind", F.inline("cells"))
         .groupBy("site", "kind", "cell")
-        .agg(
-            F.count_if("first").alias("n_pages"),
-            F.count("*").alias("n_cells"),
-            F.count_if("blank").alias("n_blank"),
-            F.count_if("decimal").alias("n_decimal"),
-        )
+        .agg(F.count("*").alias("n_pages"), *[F.sum(count).alias(count) for count in _COUNTS])
     )
-    is_marker = F.col("cell").isNull()
-    page_counts = counts.where(is_marker).select("site", "kind", F.col("n_pages").alias("of"))
-    return lookup(counts.where(~is_marker), page_counts, ["site", "kind"]).select(
-        "site",
-        "kind",
-        "cell",
-        "n_pages",
-        (F.col("n_pages") / F.col("of")).alias("page_share"),
-        "n_cells",
-        "n_blank",
-        "n_decimal",
+    share = (F.col("n_pages") / F.col("n_of_kind")).alias("page_share")
+    return lookup(cells, page_counts, ["site", "kind"]).select(
+        "site", "kind", "cell", "n_pages", share, *_COUNTS
     )

@@ -20,8 +20,8 @@ def _outcomes_per_run(log: DataFrame) -> DataFrame:
 def confusion_matrix(log: DataFrame) -> DataFrame:
     """All four cells for every run, empty ones included."""
     cells = [
-        F.struct(F.lit(label).alias("label"), F.lit(guess).alias("prediction"), F.col(name).alias("n"))
-        for name, (label, guess) in OUTCOMES.items()
+        F.expr(f"struct({label} AS label, {prediction} AS prediction, {name} AS n)")
+        for name, (label, prediction) in OUTCOMES.items()
     ]
     return _outcomes_per_run(log).select("run_id", F.inline(F.array(*cells)))
 
@@ -34,7 +34,7 @@ def run_scores(log: DataFrame) -> DataFrame:
 def leaderboard(runs: DataFrame, log: DataFrame) -> DataFrame:
     """The runs ranked by accuracy, with their gain over the earliest run that has one.
 
-    The windows span the register of runs, one row per experiment, which does not grow with the data.
+    The windows span the register of runs, one row per experiment, however large the log is.
     """
     accuracy = F.col("accuracy")
     started = F.when(accuracy.isNotNull(), F.struct("started_at", "run_id"))

@@ -29,7 +29,7 @@ def experiment_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each experiment's precision and recall at every threshold, and its area under the ROC curve."""
+    """Each experiment's precision and recall at every threshold, and its ROC area."""
     return evaluation.threshold_curve(_log(spark, data_dir))
 
 

@@ -10,7 +10,7 @@ WITH used AS (
         rank() OVER (PARTITION BY run_id ORDER BY probability)
             + (count(*) OVER (PARTITION BY run_id, probability) - 1) / 2 AS mid_rank
     FROM scored_record
-    WHERE label IN (0, 1) AND probability BETWEEN 0 AND 1
+    WHERE label IN (0, 1) AND isfinite(probability) AND probability BETWEEN 0 AND 1
     WINDOW at_or_above AS (PARTITION BY run_id ORDER BY probability DESC)
 )
 SELECT DISTINCT

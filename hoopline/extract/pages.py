@@ -7,6 +7,7 @@ wanted, and pages are reduced to those readings before versions are compared.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ class Reading:
     kinds: tuple[str, ...]
     read: Callable[[Column, Column], Column]
 
+    @cached_property
+    def value(self) -> Column:
+        """The expression, built only once: that takes thousands of calls into the JVM."""
+        return self.read(F.col("_body"), F.col("url"))
+
     def covers(self, kind: str) -> bool:
         """Whether pages of that kind have this reading."""
         return not self.kinds or kind in self.kinds
@@ -53,18 +59,21 @@ def of_seasons(fetches: DataFrame, *seasons: int) -> DataFrame:
     return fetches.where(F.coalesce(urls.season_of(F.col("url")).isin(*seasons), F.lit(True)))
 
 
+@cache
+def _address() -> dict[str, Column]:
+    url = F.col("url")
+    return {
+        "site": urls.site_of(url),
+        "path": urls.path_of(url),
+        "kind": urls.kind_of(url),
+        "team": urls.team_of(url),
+        "season": urls.season_of(url),
+    }
+
+
 def with_address(df: DataFrame) -> DataFrame:
     """Add what the ``url`` column says: ``site``, ``path``, ``kind``, ``team`` and ``season``."""
-    url = F.col("url")
-    return df.withColumns(
-        {
-            "site": urls.site_of(url),
-            "path": urls.path_of(url),
-            "kind": urls.kind_of(url),
-            "team": urls.team_of(url),
-            "season": urls.season_of(url),
-        }
-    )
+    return df.withColumns(_address())
 
 
 def read_current(fetches: DataFrame, *readings: Reading) -> DataFrame:
@@ -76,30 +85,29 @@ def read_current(fetches: DataFrame, *readings: Reading) -> DataFrame:
     """
     limited = all(reading.kinds for reading in readings)
     kinds = sorted({kind for reading in readings for kind in reading.kinds}) if limited else []
-    kind, url, body = F.col("kind"), F.col("url"), F.col("_body")
-    polled = kind == urls.STANDINGS
+    kind, html = F.col("kind"), F.col("html")
+    polled, body = kind == urls.STANDINGS, markup.body(html)
 
     early, late = {}, {}
     for reading in readings:
-        value = reading.read(body, url)
         if reading.kinds != (urls.STANDINGS,):
             applies = kind.isin(*reading.kinds) & ~polled if reading.kinds else ~polled
-            early[reading.column] = F.when(applies, value)
+            early[reading.column] = F.when(applies, reading.value)
         if reading.covers(urls.STANDINGS):
-            fallback = F.col(reading.column) if reading.column in early else None
-            late[reading.column] = F.when(polled, value).otherwise(fallback)
+            taken_early = F.col(reading.column) if reading.column in early else None
+            late[reading.column] = F.when(polled, reading.value).otherwise(taken_early)
     if late:
-        early["_html"] = F.when(polled, F.col("html"))
+        early["html"] = F.when(polled, html)
 
     versions = (
-        good_fetches(fetches, *kinds)
-        .withColumn("kind", urls.kind_of(url))
-        .withColumn("_body", F.when(~polled, markup.body(F.col("html"))))
-        .select("url", "kind", *FETCH_ORDER, *[value.alias(name) for name, value in early.items()])
+        with_address(good_fetches(fetches, *kinds))
+        .withColumn("_body", F.when(~polled, body))
+        .withColumns(early)
+        .select("url", "kind", *FETCH_ORDER, *early)
     )
     current = last_per_key(versions, ["url", "kind"], FETCH_ORDER)
     if late:
-        current = current.withColumn("_body", markup.body(F.col("_html"))).withColumns(late)
+        current = current.withColumn("_body", body).withColumns(late)
     return current.select("url", "kind", *FETCH_ORDER, *[reading.column for reading in readings])
 
 

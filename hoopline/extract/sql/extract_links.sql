@@ -9,7 +9,9 @@ SELECT
 FROM (
     SELECT url, unnest(found) AS anchor, generate_subscripts(found, 1)::INTEGER AS ord
     FROM (
-        SELECT url, regexp_extract_all(body, '(?s)<a(\s[^>]*)?\shref=["''][^>]*>.*?</a\s*>') AS found
+        SELECT
+            url,
+            regexp_extract_all(body, '(?s)<a(\s[^>]*)?\shref=["''][^>]*>.*?</a\s*>') AS found
         FROM current_page
     )
 )

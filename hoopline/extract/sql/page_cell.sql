@@ -15,7 +15,8 @@ SELECT
     CASE WHEN text SIMILAR TO '[0-9]+\.?[0-9]*|\.[0-9]+' THEN text::DOUBLE END AS as_decimal,
     CASE WHEN text SIMILAR TO '[0-9]{1,2}-[0-9]{1,2}' THEN text END AS as_height,
     CASE
-        WHEN translate(text, '$,', '') SIMILAR TO '[0-9]{1,18}' THEN translate(text, '$,', '')::BIGINT
+        WHEN translate(text, '$,', '') SIMILAR TO '[0-9]{1,18}'
+            THEN translate(text, '$,', '')::BIGINT
     END AS as_money
 FROM (
     SELECT *, regexp_extract(element, '\sdata-stat=("[^"]*"|''[^'']*'')', 1)[2:-2] AS cell

@@ -10,7 +10,8 @@ FROM (
     FROM (
         SELECT
             fetch_id,
-            regexp_extract_all(body, '(?s)(<tfoot(\s[^>]*)?>\s*)?<tr(\s[^>]*)?>.*?</tr\s*>') AS found
+            regexp_extract_all(body, '(?s)(<tfoot(\s[^>]*)?>\s*)?<tr(\s[^>]*)?>.*?</tr\s*>')
+                AS found
         FROM logged_fetch
         WHERE good
     )

@@ -8,7 +8,9 @@ FROM (
         unnest(regexp_extract_all(markup, game_log, 1)) || '.html' = path AS is_own,
         unnest(regexp_extract_all(markup, game_log, 2)) AS season
     FROM (
-        SELECT *, '(?s)<a(?:\s[^>]*)?\shref=["'']([^"'']*)/gamelog/([0-9]{4})["''].*?</a' AS game_log
+        SELECT
+            *,
+            '(?s)<a(?:\s[^>]*)?\shref=["'']([^"'']*)/gamelog/([0-9]{4})["''].*?</a' AS game_log
         FROM current_page
         JOIN page_row USING (fetch_id)
         WHERE kind = 'player'

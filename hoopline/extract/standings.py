@@ -24,18 +24,22 @@ def is_standings_line(cells: Column) -> Column:
 
 
 def _standings_line(cells: Column) -> Column:
-    def team_record(link: Column) -> Column:
+    def team_record(link: Column, href: Column) -> Column:
         title = markup.attribute(link, "title")
-        return F.struct(
-            markup.link_code(markup.attribute(link, "href")).alias("team"),
+        line = F.struct(
+            markup.link_code(href).alias("team"),
             F.regexp_replace(title, rf"{_TITLE_SUFFIX}\z", "").alias("name"),
             *[
-                let(markup.text(markup.cell(cells, cell)), parse_integer).alias(column)
+                let(markup.cell_text(cells, cell), parse_integer).alias(column)
                 for column, cell in RECORD_CELLS.items()
             ],
         )
+        return F.when(urls.is_contracts_path(href), line)
 
-    return F.when(is_standings_line(cells), let(markup.cell_link(cells, _PAYROLL_CELL), team_record))
+    return let(
+        markup.cell_link(cells, _PAYROLL_CELL),
+        lambda link: let(markup.attribute(link, "href"), lambda href: team_record(link, href)),
+    )
 
 
 def standings_lines(body: Column) -> Column:

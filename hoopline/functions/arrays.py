@@ -25,6 +25,11 @@ def without_nulls(array: Column) -> Column:
     return F.filter(array, lambda element: element.isNotNull())
 
 
+def occurrences(array: Column, value: Column) -> Column:
+    """How many elements equal ``value``."""
+    return F.size(array) - F.size(F.array_remove(array, value))
+
+
 def first_index(array: Column, holds: Callable[[Column], Column]) -> Column:
     """The index, from 0, of the first element for which ``holds`` is true; -1 if there is none."""
     flags = F.transform(array, lambda element: holds(element))

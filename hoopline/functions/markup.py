@@ -17,7 +17,7 @@ _BODY_START = "<body"
 _BODY_END = "</body>"
 _ROW_START = r"<tr(?:\s[^>]*)?>"
 _ROW_END = r"</tr\s*>"
-_AFTER_FOOTER_START = r"<tfoot(?:\s[^>]*)?>\s*\z"
+FOOTER_START = "<tfoot"
 
 # The groups of a pattern made by `_element`.
 _WHOLE, _VALUE, _CONTENT = 0, 3, 4
@@ -52,15 +52,12 @@ def has_body(html: Column) -> Column:
 
 def body(html: Column) -> Column:
     """The body with its tags, or up to the end of a cut-off page; null if there is no body."""
-
-    def through_end_tag(rest: Column) -> Column:
-        return let(
-            F.substring_index(rest, _BODY_END, 1),
-            lambda head: F.when(head == rest, head).otherwise(F.concat(head, F.lit(_BODY_END))),
-        )
-
     start = F.instr(html, _BODY_START)
-    return F.when(start > 0, let(F.substr(html, start), through_end_tag))
+    through_end_tag = let(
+        F.split(F.substr(html, start), _BODY_END, 2),
+        lambda parts: F.concat(parts[0], F.when(F.size(parts) > 1, _BODY_END).otherwise("")),
+    )
+    return F.when(start > 0, through_end_tag)
 
 
 def is_complete(page_body: Column) -> Column:
@@ -73,19 +70,28 @@ def text(markup: Column) -> Column:
     return F.btrim(F.regexp_replace(markup, "<[^>]*+>", ""), F.lit(" \t\r\n"))
 
 
-def rows(markup: Column) -> Column:
+def rows(markup: Column, near: Column | str | None = None) -> Column:
     """Every table row, as a struct of its ``content`` and whether it ``opens_footer``.
 
     Splitting at the closing tags is several times faster than one pattern for the whole element.
+    With ``near``, only rows that hold that text, or follow it before any other row, are looked at.
     """
+
+    def row(piece: Column, lead: Column) -> Column:
+        parts = F.struct(
+            F.substr(piece, F.length(lead) + 1).alias("content"),
+            lead.rlike(rf"{FOOTER_START}(?:\s[^>]*)?>\s*{_ROW_START}").alias("opens_footer"),
+        )
+        return F.when(lead != "", parts)
+
+    def row_in(piece: Column) -> Column:
+        through_start_tag = F.regexp_extract(piece, rf"(?s)\A.*?{_ROW_START}", 0)
+        return let(through_start_tag, lambda lead: row(piece, lead))
+
     closed = let(F.split(markup, _ROW_END), lambda pieces: F.slice(pieces, 1, F.size(pieces) - 1))
-    halves = F.transform(closed, lambda piece: F.split(piece, _ROW_START, 2))
-    return F.transform(
-        F.filter(halves, lambda pair: F.size(pair) == 2),
-        lambda pair: F.struct(
-            pair[1].alias("content"), pair[0].rlike(_AFTER_FOOTER_START).alias("opens_footer")
-        ),
-    )
+    if near is not None:
+        closed = F.filter(closed, lambda piece: piece.contains(near))
+    return without_nulls(F.transform(closed, row_in))
 
 
 def read_rows(markup: Column, read: Callable[[Column], Column]) -> Column:
@@ -109,14 +115,19 @@ def cell(row_cells: Column, name: Column | str) -> Column:
 
 
 def find_cell(row: Column, name: str) -> Column:
-    """Like ``cell``, but straight from the row's content. Cheaper when only one cell is wanted."""
-    return first_match(row, _element("t[dh]", "data-stat", name), _CONTENT)
+    """The content of one cell without reading the row's others; empty if there is none."""
+    return F.regexp_extract(row, _element("t[dh]", "data-stat", name), _CONTENT)
+
+
+def cell_text(row_cells: Column, name: Column | str) -> Column:
+    """The text of the cell with that name; null if there is none."""
+    return text(cell(row_cells, name))
 
 
 def cell_texts(row_cells: Column, names: Sequence[str]) -> Column:
-    """A map from each of ``names`` to the text of its cell, null for a missing cell."""
+    """A map from each of ``names`` to its ``cell_text``."""
     wanted = F.lit(list(names))
-    return F.map_from_arrays(wanted, F.transform(wanted, lambda name: text(cell(row_cells, name))))
+    return F.map_from_arrays(wanted, F.transform(wanted, lambda name: cell_text(row_cells, name)))
 
 
 def cell_attribute(row_cells: Column, name: str, attribute_name: str) -> Column:

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DoubleType, FloatType, StringType
 
 UNKNOWN_TEXT = "0"
 
@@ -20,27 +19,12 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def finite_or_zero(column: str) -> Column:
-    """A numeric or boolean column as a double, with null, NaN and infinities counting as 0."""
-    value = F.col(column).cast("double")
+def finite_or_zero(value: Column) -> Column:
+    """The floating-point value, with null, NaN and infinities counting as 0."""
     return F.coalesce(finite_or_null(value), F.lit(0.0))
 
 
 def finite_or_zero_array(columns: Sequence[str]) -> Column:
-    """Numeric columns as one array of doubles, with null, NaN and infinities counting as 0."""
-    values = F.array(*columns).cast("array<double>")
-    return F.transform(values, lambda value: F.coalesce(finite_or_null(value), F.lit(0.0)))
-
-
-def known(value: Column, data_type: DataType) -> Column:
-    """The value, or null if it is missing in any of the ways that its type allows."""
-    return finite_or_null(value) if isinstance(data_type, DoubleType | FloatType) else value
-
-
-def zero_filled(value: Column, data_type: DataType) -> Column:
-    """The value, or its type's zero if it is missing: 0, ``'0'`` or false."""
-    if isinstance(data_type, StringType):
-        zero = UNKNOWN_TEXT
-    else:
-        zero = False if isinstance(data_type, BooleanType) else 0
-    return F.coalesce(known(value, data_type), F.lit(zero))
+    """Numeric or boolean columns as one array of doubles, each of them ``finite_or_zero``."""
+    doubles = ", ".join(f"CAST(`{name}` AS DOUBLE)" for name in columns)
+    return F.transform(F.expr(f"array({doubles})"), finite_or_zero)

@@ -10,6 +10,8 @@ CONTRACTS = "contracts"
 PLAYER = "player"
 OTHER = "other"
 
+GAME_LOG = "gamelog"
+
 _SITE = r"\Ahttps://([^/]+)"
 _TEAM = "[A-Z0-9]{3}"
 _SEASON = "[0-9]{4}"
@@ -61,6 +63,11 @@ def is_contracts_path(href: Column) -> Column:
     return href.rlike(rf"\A{_PATHS[CONTRACTS]}\z")
 
 
+def is_season(text: Column) -> Column:
+    """Whether the text is a season as paths write it."""
+    return text.rlike(rf"\A{_SEASON}\z")
+
+
 def season_of(url: Column) -> Column:
     """The season of a roster or playoffs page; null for pages that cover no single season."""
     pattern = rf"{_SITE}/(?:playoffs|teams/{_TEAM})/({_SEASON})\.html\z"
@@ -92,6 +99,6 @@ def contracts_url(site: Column, team: Column) -> Column:
     return page_url(site, F.format_string("/contracts/%s.html", team))
 
 
-def game_log_prefix(link: Column) -> Column:
-    """What a player's own game-log links start with; the season's four digits follow."""
-    return F.regexp_replace(link, r"\.html\z", "/gamelog/")
+def game_log_path(link: Column, season: int | str) -> Column:
+    """The path of a player's game log for a season, from the path of the player's page."""
+    return F.regexp_replace(link, r"\.html\z", f"/{GAME_LOG}/{season}")

@@ -7,12 +7,12 @@ import math
 from itertools import accumulate
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import PCA, PCAModel, StandardScaler, VectorAssembler
+from pyspark.ml.feature import PCA, PCAModel, StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopline.model.features import component_names, vector_to_columns, with_numbers
+from hoopline.model.features import component_names, vector_to_columns, with_stats
 from hoopline.model.settings import ModelSettings
 from hoopline.model.split import TRAIN, part, with_split
 from hoopline.schemas import DOUBLE, INT, WIDE_STATS, schema_of
@@ -25,22 +25,22 @@ _VARIANCE_REPORT = schema_of(component=INT, ratio=DOUBLE, cumulative=DOUBLE)
 
 
 def _fit(rows: DataFrame, *after_scaling: PCA) -> PipelineModel:
-    stats = rows.select(*WIDE_STATS)
+    stats = rows.select("stats")
     if len(rows.select().take(2)) < 2:
         # MLlib refuses so few rows. Like two rows of zeros, they have no spread at all.
-        stats = rows.sparkSession.range(2).withColumns(dict.fromkeys(WIDE_STATS, F.lit(0.0)))
-    assemble = VectorAssembler(inputCols=list(WIDE_STATS), outputCol="stats")
+        zeros = rows.sparkSession.range(2).withColumns(dict.fromkeys(WIDE_STATS, F.lit(0.0)))
+        stats = with_stats(zeros).select("stats")
     scale = StandardScaler(inputCol="stats", outputCol=SCALED, withMean=False, withStd=True)
-    return Pipeline(stages=[assemble, scale, *after_scaling]).fit(stats)
+    return Pipeline(stages=[scale, *after_scaling]).fit(stats)
 
 
 def fit_scaling(rows: DataFrame) -> PipelineModel:
-    """Learn the factors from rows with finite statistics. The model adds the vector ``SCALED``."""
+    """Learn the factors from the rows' ``stats``. The model adds the vector ``SCALED``."""
     return _fit(rows)
 
 
 def fit_components(rows: DataFrame, n_components: int) -> PipelineModel:
-    """Learn factors and axes from rows with finite statistics. The model adds ``COMPONENTS``."""
+    """Learn factors and axes from the rows' ``stats``. The model adds the vector ``COMPONENTS``."""
     return _fit(rows, PCA(k=n_components, inputCol=SCALED, outputCol=COMPONENTS))
 
 
@@ -61,18 +61,18 @@ def variance_report(spark: SparkSession, pca: PCAModel) -> DataFrame:
     return local_table(spark, rows, _VARIANCE_REPORT)
 
 
-def _split_numbers(entries: DataFrame, settings: ModelSettings) -> DataFrame:
-    return with_numbers(with_split(entries, settings), WIDE_STATS)
+def _split_stats(entries: DataFrame, settings: ModelSettings) -> DataFrame:
+    return with_stats(with_split(entries, settings)).select("entry_id", "split", "stats")
 
 
 def _with_components(entries: DataFrame, settings: ModelSettings) -> DataFrame:
-    rows = _split_numbers(entries, settings)
+    rows = _split_stats(entries, settings)
     return fit_components(part(rows, TRAIN), settings.n_components).transform(rows)
 
 
 def scaled_stats(entries: DataFrame, settings: ModelSettings) -> DataFrame:
     """Every entry's statistics, divided by their standard deviation in the training rows."""
-    rows = _split_numbers(entries, settings)
+    rows = _split_stats(entries, settings)
     scaled = fit_scaling(part(rows, TRAIN)).transform(rows)
     return vector_to_columns(scaled, SCALED, WIDE_STATS, "entry_id", "split")
 
@@ -93,5 +93,5 @@ def component_points(entries: DataFrame, settings: ModelSettings) -> DataFrame:
 
 def explained_variance(entries: DataFrame, settings: ModelSettings) -> DataFrame:
     """The ``variance_report`` of the components that the training rows give."""
-    reducer = fit_components(part(_split_numbers(entries, settings), TRAIN), settings.n_components)
+    reducer = fit_components(part(_split_stats(entries, settings), TRAIN), settings.n_components)
     return variance_report(entries.sparkSession, reducer.stages[-1])

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.functions.missing import UNKNOWN_TEXT, finite_or_zero
+from hoopline.functions.missing import UNKNOWN_TEXT, finite_or_zero_array
 from hoopline.operators.joins import lookup
 from hoopline.operators.ordered import number_rows
 from hoopline.schemas import WIDE_STATS
@@ -36,15 +36,27 @@ def component_names(n_components: int) -> list[str]:
     return [f"pca{number}" for number in range(1, n_components + 1)]
 
 
-def with_numbers(entries: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Make the columns finite doubles, so that no entry is lost to a missing value."""
-    return entries.withColumns({name: finite_or_zero(name) for name in columns})
+def with_vector(entries: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+    """Pack the columns into one vector. A missing value counts as 0, so no entry is lost.
 
+    Cleaning one array is three times as fast as cleaning each column for a ``VectorAssembler``,
+    whose generated code grows too large for the JVM to compile.
+    """
+    vector = array_to_vector(finite_or_zero_array(columns))
+    size = {"ml_attr": {"num_attrs": len(columns)}}
+    return entries.select("*", vector.alias(name, metadata=size))
+
+
+def with_stats(entries: DataFrame) -> DataFrame:
+    """Add the 32 statistics as the vector ``stats``."""
+    return with_vector(entries, "stats", WIDE_STATS)
 
-def model_inputs(entries: DataFrame) -> DataFrame:
-    """The entries with a ``label``, and with every column that the model reads made usable."""
-    numeric = with_numbers(entries, BASE_FEATURES + WIDE_STATS)
-    return numeric.withColumns({"label": label(), "pos": position()})
+
+def model_inputs(entries: DataFrame, *keep: Column | str) -> DataFrame:
+    """What the model reads of each entry, and the columns ``keep``."""
+    return with_stats(with_vector(entries, "base", BASE_FEATURES)).select(
+        "entry_id", label().alias("label"), position().alias("pos"), "base", "stats", *keep
+    )
 
 
 def vector_to_columns(df: DataFrame, vector: str, names: Sequence[str], *keep: str) -> DataFrame:

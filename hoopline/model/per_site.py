@@ -9,8 +9,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopline.functions.missing import finite_or_zero_array
 from hoopline.model import in_task
-from hoopline.model.features import BASE_FEATURES, model_inputs
+from hoopline.model.features import BASE_FEATURES, label, position
 from hoopline.model.playoff import Holdout
 from hoopline.model.settings import ModelSettings
 from hoopline.model.split import draw
@@ -42,14 +43,14 @@ def _fit_in_tasks(entries: DataFrame, settings: ModelSettings) -> DataFrame:
         counts = [rows["site"].iloc[0], n_train, n_test, labels[~is_train].sum(), n_correct]
         return pd.DataFrame([counts], columns=_COUNTS.names)
 
-    packed = model_inputs(entries).select(
+    packed = entries.select(
         "site",
         "entry_id",
         (draw(settings.seed) if settings.shuffle else F.col("name")).alias("order"),
-        "label",
-        "pos",
-        F.array(*BASE_FEATURES).alias("base"),
-        F.array(*WIDE_STATS).alias("stats"),
+        label().alias("label"),
+        position().alias("pos"),
+        finite_or_zero_array(BASE_FEATURES).alias("base"),
+        finite_or_zero_array(WIDE_STATS).alias("stats"),
     )
     return packed.groupBy("site").applyInPandas(fit_site, _COUNTS)
 

@@ -63,7 +63,7 @@ def _split_name(held_out: Column) -> Column:
 
 
 def split_by_name(entries: DataFrame, settings: ModelSettings) -> DataFrame:
-    """Each entry's ``place`` by name, nulls last, and its ``split``: the last places are held out."""
+    """Each entry's ``place`` by name, nulls last, and its ``split``, which holds out the last."""
     n_entries = entries.count()
     n_train = n_entries - settings.held_out_size(n_entries)
     by_name = [F.asc_nulls_last("name"), F.asc("entry_id")]

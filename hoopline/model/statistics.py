@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from hoopline.functions.missing import finite_or_zero_array
 from hoopline.model.components import SCALED, fit_scaling
-from hoopline.model.features import label, position, with_numbers
+from hoopline.model.features import label, position, with_stats
 from hoopline.operators.joins import broadcast_if_small, lookup
+from hoopline.operators.reshape import fill_with_zero
 from hoopline.schemas import DOUBLE, INT, SEASON_STATS, STATS, TEXT, WIDE_STATS, schema_of
 from hoopline.sources.tables import local_table
 
@@ -57,7 +58,10 @@ def playoff_gaps(entries: DataFrame) -> DataFrame:
         .groupBy("slot")
         .agg(
             *[F.count_if(member).alias(f"n_{name}") for name, member in groups.items()],
-            *[F.avg(F.when(is_in, F.col("value"))).alias(f"mean_{n}") for n, is_in in groups.items()],
+            *[
+                F.avg(F.when(member, F.col("value"))).alias(f"mean_{name}")
+                for name, member in groups.items()
+            ],
             _spread("value").alias("spread"),
         )
     )
@@ -75,7 +79,7 @@ def correlations(entries: DataFrame) -> DataFrame:
 
     The statistics are scaled first, since MLlib takes any very small spread for none at all.
     """
-    rows = with_numbers(entries, WIDE_STATS)
+    rows = with_stats(entries).select("stats")
     matrix = None
     if len(rows.select().take(2)) == 2:
         matrix = Correlation.corr(fit_scaling(rows).transform(rows), SCALED).first()[0].toArray()
@@ -95,7 +99,8 @@ def correlations(entries: DataFrame) -> DataFrame:
 def bin_edges(entries: DataFrame, n_bins: int) -> DataFrame:
     """The inner edges of equally filled bins for each statistic, from one pass of sketches."""
     shares = [edge / n_bins for edge in range(1, n_bins)]
-    quantiles = with_numbers(entries, WIDE_STATS).approxQuantile(WIDE_STATS, shares, _RANK_ERROR)
+    filled = fill_with_zero(entries.select(*WIDE_STATS))
+    quantiles = filled.approxQuantile(WIDE_STATS, shares, _RANK_ERROR)
     rows = [
         (stat, edge, value)
         for stat, values in zip(WIDE_STATS, quantiles)

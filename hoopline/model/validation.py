@@ -66,7 +66,7 @@ def team_folds(entries: DataFrame, n_folds: int, seed: int) -> Column:
     bucket = F.pmod(F.xxhash64("site", "team", F.lit(seed)), F.lit(_TEAM_BUCKETS))
     sizes = dict(entries.select("site", "team").distinct().groupBy(bucket).count().collect())
     through = list(accumulate(sizes.get(number, 0) for number in range(_TEAM_BUCKETS)))
-    last_buckets = [bisect_left(through, through[-1] * fold / n_folds) for fold in range(1, n_folds)]
+    last_buckets = [bisect_left(through, through[-1] * n / n_folds) for n in range(1, n_folds)]
     return sum(((bucket > last).cast("int") for last in last_buckets), F.lit(1))
 
 
@@ -76,7 +76,8 @@ def cross_validate(entries: DataFrame, n_folds: int, settings: ModelSettings) ->
     Teammates share their label, so a split by entry lets the tree recognise teams and flatters it.
     """
     positions = distinct_positions(entries)
-    inputs = model_inputs(entries).withColumn("fold", team_folds(entries, n_folds, settings.seed))
+    fold_of_team = team_folds(entries, n_folds, settings.seed).alias("fold")
+    inputs = model_inputs(entries, "site", "team", fold_of_team)
 
     def validate(rows: DataFrame, fold: int) -> DataFrame:
         train, test = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
@@ -92,7 +93,7 @@ def cross_validate(entries: DataFrame, n_folds: int, settings: ModelSettings) ->
             )
         )
 
-    with training_layout(inputs, entries.count(), "site", "team", "fold") as cached:
+    with training_layout(inputs, entries.count()) as cached:
         folds = range(1, n_folds + 1)
         results = run_concurrently(entries.sparkSession, lambda n: validate(cached, n), folds)
     return union_by_name(*results)

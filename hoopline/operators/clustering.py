@@ -3,36 +3,41 @@
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.operators.concurrency import run_concurrently
+from hoopline.sources.scratch import materialize
 
 _RESTARTS = 3
+_POINTS_PER_RESTART = 50_000
 _MAX_SHARE_MISPLACED = 0.02
 
 
-def _squared_distance(a: Column, b: Column) -> Column:
-    squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+def _squared_distances(centres: Sequence[Sequence[float]]) -> Column:
+    """An array with the squared distance from ``point`` to each centre."""
+    sums = [
+        " + ".join(f"pow(point[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre))
+        for centre in centres
+    ]
+    return F.expr(f"array({', '.join(sums)})")
 
 
-def _nearest(centres: Sequence[list[float]]) -> Column:
-    """The index of the centre nearest to ``point``; the first of them on a tie."""
-    ranked = F.transform(
-        F.lit(centres),
-        lambda centre, i: F.struct(_squared_distance(F.col("point"), centre), i.alias("index")),
-    )
-    return F.array_min(ranked)["index"]
-
+def _nearest(distances: Column) -> Column:
+    """The number, from 1, of the first of the nearest centres."""
+    return F.array_position(distances, F.array_min(distances))
 
-def _best_centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
-    def fit(restart: int):
-        return KMeans(k=k, featuresCol="point", seed=seed + restart).fit(points)
 
-    models = run_concurrently(points.sparkSession, fit, range(_RESTARTS))
+def _starting_centres(points: DataFrame, n_points: int, k: int, seed: int) -> list[list[float]]:
+    """The best of several MLlib runs. A sample of the points is enough to find where to start."""
+    sample = points.sample(fraction=min(1.0, _POINTS_PER_RESTART / n_points), seed=seed)
+    sample = sample.select("point").repartition(2, "point").sortWithinPartitions("point")
+    sample = materialize(sample)
+    models = run_concurrently(
+        points.sparkSession,
+        lambda restart: KMeans(k=k, featuresCol="point", seed=seed + restart).fit(sample),
+        range(_RESTARTS),
+    )
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 
@@ -40,28 +45,31 @@ def _best_centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
 def k_means(points: DataFrame, k: int, seed: int) -> DataFrame:
     """Add each ``point``'s ``group``, from 1 by falling size, and its ``distance`` to the mean.
 
-    MLlib can stop early or leave a group empty, so further steps follow until neither is the case.
-    There are fewer than ``k`` groups only with fewer distinct points. Pass stored ``points``, as
-    they are read many times.
+    Lloyd steps run over all points until hardly any would change group. There are fewer than ``k``
+    groups only with fewer distinct points. Pass stored ``points``, as they are read several times.
     """
-    centres = _best_centres(points, k, seed)
+    n_points = points.count()
+    if not n_points:
+        return points.withColumns({"group": F.lit(1), "distance": F.lit(0.0)})
+    centres = _starting_centres(points, n_points, k, seed)
+    mean = F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(centres[0]))])
     while True:
-        assigned = points.withColumn("centre", _nearest(centres))
+        assigned = points.withColumn("centre", _nearest(_squared_distances(centres)))
         groups = assigned.groupBy("centre").agg(
             F.count("*").alias("size"),
-            Summarizer.mean(array_to_vector("point")).alias("mean"),
+            mean.alias("mean"),
             F.min("point").alias("lowest"),
             F.max("point").alias("highest"),
         )
         groups = sorted(groups.collect(), key=lambda group: (-group.size, group.lowest))
-        centres = [group.mean.tolist() for group in groups]
+        centres = [group.mean for group in groups]
         divisible = [group.highest for group in groups if group.lowest != group.highest]
         if len(groups) < k and divisible:
             centres.append(divisible[0])
             continue
         number = F.array_position(F.lit([group.centre for group in groups]), F.col("centre"))
         numbered = assigned.withColumn("group", number.cast("int")).drop("centre")
-        misplaced = (_nearest(centres) + 1 != F.col("group")).cast("int")
-        if numbered.agg(F.avg(misplaced)).first()[0] <= _MAX_SHARE_MISPLACED:
-            mean = F.element_at(F.lit(centres), F.col("group"))
-            return numbered.withColumn("distance", F.sqrt(_squared_distance(F.col("point"), mean)))
+        to_means = _squared_distances(centres)
+        n_misplaced = numbered.agg(F.count_if(_nearest(to_means) != F.col("group"))).first()[0]
+        if n_misplaced <= _MAX_SHARE_MISPLACED * n_points:
+            return numbered.withColumn("distance", F.sqrt(F.element_at(to_means, F.col("group"))))

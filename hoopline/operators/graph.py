@@ -1,7 +1,9 @@
-"""Graph searches as repeated joins. Every pass ends in a reliable checkpoint, and none is capped."""
+"""Graph searches as repeated joins, with a reliable checkpoint per pass and no limit on passes."""
 
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from hoopline.operators.reshape import union_by_name
 from hoopline.sources.scratch import materialize
 
 _PRUNE_EVERY = 4
+_ROOTS = "node long, root long, rank long"
 
 
 def breadth_first_depths(nodes: DataFrame, edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -42,37 +45,54 @@ def breadth_first_depths(nodes: DataFrame, edges: DataFrame, starts: DataFrame)
         unpruned.append(frontier)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """A ``component`` label for every ``node`` with an edge between ``a`` and a different ``b``.
+def _local_roots(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """For each node in a batch of edges, the lowest-ranked node that those edges connect it to."""
+    nodes, first, ends = np.unique(
+        np.concatenate([batch["a"], batch["b"]]), return_index=True, return_inverse=True
+    )
+    ranks = np.concatenate([batch["rank_a"], batch["rank_b"]])[first]
+    by_rank = np.argsort(ranks, kind="stable")
+    a, b = np.split(np.argsort(by_rank)[ends], 2)
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    nodes, ranks = nodes[by_rank], ranks[by_rank]
+    return pa.record_batch({"node": nodes, "root": nodes[root], "rank": ranks[root]})
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges
-    into the neighbour with the lowest hash, itself included. The graph is expected to shrink by a
-    constant factor whatever its shape, so even a long chain takes few passes.
-    """
 
-    def simplified(pairs: DataFrame) -> DataFrame:
-        ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+def connected_components(edges: DataFrame) -> DataFrame:
+    """A ``component`` label for every ``node`` that has an edge between the longs ``a`` and ``b``.
 
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): in each pass a node merges into
+    the lowest-hashed node that it is seen to reach, so the graph is expected to shrink by a
+    constant factor whatever its shape. Tasks follow whole paths within their own batches of edges,
+    so few passes are needed if connected nodes have nearby numbers.
+    """
     merges = []
-    edges = simplified(edges)
-    while not edges.isEmpty():
-        ranked = [F.struct(F.xxhash64(end, F.lit(len(merges))), F.col(end).alias("end")) for end in "ab"]
-        merge = materialize(
-            edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
-            .groupBy("node")
-            .agg(F.min("best")["end"].alias("component"))
+    while True:
+        ranks = {f"rank_{end}": F.xxhash64(end, F.lit(len(merges))) for end in "ab"}
+        roots = materialize(
+            edges.repartitionByRange("a", "b")
+            .sortWithinPartitions("a", "b")
+            .withColumns(ranks)
+            .mapInArrow(lambda batches: map(_local_roots, batches), _ROOTS)
         )
-        merges.append(merge)
-        edges = simplified(_relabel(_relabel(edges, "a", merge), "b", merge))
-
-    labels = edges.toDF("node", "component") if not merges else merges.pop()
+        merges.append(roots.groupBy("node").agg(F.min(F.struct("rank", "root"))["root"]))
+        edges = _relabel(_relabel(roots, "node", merges[-1]), "root", merges[-1])
+        edges = materialize(edges.where("node != root").select("node", "root").distinct())
+        if edges.isEmpty():
+            break
+        edges = edges.toDF("a", "b")
+
+    labels = merges.pop().toDF("node", "component")
     while merges:
-        labels = _relabel(merges.pop(), "component", labels)
+        labels = _relabel(merges.pop().toDF("node", "component"), "component", labels)
     return labels
 
 
 def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace each node in ``column`` by its component, where ``labels`` has one."""
-    joined = lookup(df, labels.select("node", "component").toDF(column, "_label"), [column])
+    """Replace each node in ``column`` by its label, where the pairs in ``labels`` give one."""
+    joined = lookup(df, labels.toDF(column, "_label"), [column])
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")

@@ -1,8 +1,6 @@
 """Equi-joins that tolerate hot keys."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +24,11 @@ def lookup(
     null keys match each other.
     """
     theirs = {key: f"_their_{key}" for key in ("_key_hash", *on)}
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in on])
-    equal = (lambda left, right: left.eqNullSafe(right)) if null_safe else operator.eq
-    condition = reduce(operator.and_, [equal(F.col(a), F.col(b)) for a, b in theirs.items()])
+    types = dict(rows.dtypes)
+    typed_keys = ", ".join(f"CAST(`{key}` AS {types[key]})" for key in on)
+    key_hash = F.expr(f"xxhash64({typed_keys})")
+    equals = "<=>" if null_safe else "="
+    condition = F.expr(" AND ".join(f"`{a}` {equals} `{b}`" for a, b in theirs.items()))
     return (
         rows.withColumn("_key_hash", key_hash)
         .join(table.withColumn("_key_hash", key_hash).withColumnsRenamed(theirs), condition, how)

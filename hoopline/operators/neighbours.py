@@ -1,148 +1,85 @@
 """The nearest neighbours of every point, without comparing all pairs.
 
-Space is cut into cells of a bounded number of points, as in a k-d tree whose levels are tables. A
-point first searches its own cell. That gives it a radius, and it then visits each other cell that
-comes closer than the radius. Nothing limits how many it visits.
+Equal points form one *spot*. Space is cut into *cells* of a bounded number of spots, as in a k-d
+tree whose levels are tables. A spot first searches its own cell. That gives it a radius, and it
+then visits each other cell that comes close enough. Nothing limits how many cells it visits.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
+import math
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopline.operators import cell_geometry as geometry
 from hoopline.operators.joins import lookup
 from hoopline.operators.selection import top_k_per_group
 from hoopline.sources.scratch import materialize
 
-CELL_SIZE = 4096
+CELL_SIZE = 6000
 
-# One pass halves a crowded cell up to six times, at the medians of a sample of its points.
-_HALVINGS = 6
-_CUTS = 2**_HALVINGS - 1
-_SAMPLE_SIZE = 8192
-_QUERIES_AT_ONCE = 256
+_SAMPLE_SIZE = 16_384
+_CUTS = "cell long, cuts binary"
+_FOUND = "spot long, point binary, distance array<double>, neighbour_id array<long>"
 
-_Rows = pa.Table | pa.RecordBatch
 
+def _at_root(spots: DataFrame, reach: Column) -> DataFrame:
+    root = F.lit(0).cast("long")
+    return spots.withColumns({"reach": reach, "cell": root, "closest": F.col("point")})
 
-def _matrix(rows: _Rows, column: str) -> np.ndarray:
-    return pa.compute.list_flatten(rows[column]).to_numpy().reshape(rows.num_rows, -1)
 
-
-def _lists(matrix: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def _choose_cuts(sample: pa.Table, cell_size: int) -> pa.Table:
-    """One cell's cuts as a binary heap. A part that is small enough is cut at infinity."""
-    small_enough = max(1, 0.7 * cell_size * sample.num_rows / sample["n"][0].as_py())
-    axes, cuts = np.zeros(_CUTS, dtype=np.int32), np.full(_CUTS, np.inf)
-    parts = {0: _matrix(sample, "point")}
-    for node in range(_CUTS):
-        points = parts.pop(node, ())
-        if len(points) > small_enough:
-            axes[node] = np.where(np.ptp(points, axis=0) > 0, points.var(axis=0), -1).argmax()
-            values = points[:, axes[node]]
-            cuts[node] = min(np.median(values), values[values < values.max()].max())
-            above = values > cuts[node]
-            parts |= {2 * node + 1: points[~above], 2 * node + 2: points[above]}
-    return pa.table({"cell": sample["cell"][:1], "axes": [axes], "cuts": [cuts]})
+def _descend(spots: DataFrame, level: DataFrame) -> DataFrame:
+    """Move spots one level down into their own cells, and copy them to all others within reach."""
+    return lookup(spots, level, ["cell"]).mapInArrow(
+        lambda batches: map(geometry.enter_parts, batches), spots.schema.toNullable()
+    )
 
 
-def _enter_parts(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Move each row to its own part of its cell, and copy it to all parts within its ``reach``.
+def _cut_into_cells(spots: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Give each spot its ``cell``, and return the levels of cuts that lead there.
 
-    ``closest`` follows the point of each part that lies nearest to the row's own.
+    Each pass cuts the cells that are still crowded, at the medians of a sample of their spots.
     """
-    points, closest, axes, cuts = (_matrix(batch, c) for c in ("point", "closest", "axes", "cuts"))
-    reach = batch["reach"].to_numpy()
-    row, node = np.arange(batch.num_rows), np.zeros(batch.num_rows, dtype=np.int64)
-    for _ in range(_HALVINGS):
-        axis, cut = axes[row, node], cuts[row, node]
-        above = points[row, axis] > cut
-        across = closest.copy()
-        across[np.arange(len(row)), axis] = cut
-        crosses = np.linalg.norm(across - points[row], axis=1) < reach[row]
-        node = np.concatenate([2 * node + 1 + above, (2 * node + 2 - above)[crosses]])
-        row = np.concatenate([row, row[crosses]])
-        closest = np.concatenate([closest, across[crosses]])
-    moved = batch.drop_columns(["cell", "closest", "axes", "cuts"]).take(row)
-    cell = batch["cell"].to_numpy()[row] * (2 * _CUTS + 1) + node
-    return moved.append_column("cell", pa.array(cell)).append_column("closest", _lists(closest))
-
-
-def _descend(rows: DataFrame, level: DataFrame) -> DataFrame:
-    """Take rows one level down. A cell that the level does not cut has a single part."""
-    schema = rows.select(*rows.drop("cell", "closest").columns, "cell", "closest").schema
-    uncut = {
-        "axes": F.coalesce("axes", F.array_repeat(F.lit(0), _CUTS)),
-        "cuts": F.coalesce("cuts", F.array_repeat(F.lit(np.inf), _CUTS)),
-    }
-    with_cuts = lookup(rows, level, ["cell"]).withColumns(uncut)
-    return with_cuts.mapInArrow(lambda batches: map(_enter_parts, batches), schema.simpleString())
-
-
-def _at_root(df: DataFrame, reach) -> DataFrame:
-    return df.withColumns({"reach": reach, "cell": F.lit(0).cast("long"), "closest": F.col("point")})
-
-
-def _cut_into_cells(spots: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Give each spot a ``cell``, and return the levels of cuts that lead there."""
-    spots, levels = materialize(_at_root(spots, F.lit(0.0))), []
+    spots, levels = materialize(_at_root(spots, reach=F.lit(0.0))), []
     while True:
         crowded = spots.groupBy("cell").agg(F.count("*").alias("n")).where(F.col("n") > cell_size)
         if crowded.isEmpty():
             return spots.drop("reach", "closest"), levels
-        sampled = F.pmod(F.xxhash64("spot", F.lit(len(levels))), F.col("n")) < _SAMPLE_SIZE
-        sample = lookup(spots, crowded, ["cell"], "inner").where(sampled).select("cell", "n", "point")
-        cuts = sample.groupBy("cell").applyInArrow(
-            lambda rows: _choose_cuts(rows, cell_size), "cell long, axes array<int>, cuts array<double>"
+        drawn = F.pmod(F.xxhash64("spot", F.lit(len(levels))), F.col("n")) < _SAMPLE_SIZE
+        cuts = (
+            lookup(spots, crowded, ["cell"], "inner")
+            .where(drawn)
+            .select("cell", "n", "point")
+            .groupBy("cell")
+            .applyInArrow(lambda sample: geometry.choose_cuts(sample, cell_size), _CUTS)
         )
         levels.append(materialize(cuts))
         spots = materialize(_descend(spots, levels[-1]))
 
 
-def _search(queries: _Rows, members: pa.Table, radius: np.ndarray, count: int) -> pa.Table:
-    """The ``count`` nearest member ids of each query that has any within its ``radius``."""
-    ids = pa.compute.list_flatten(members["ids"]).to_numpy()
-    points = _matrix(members, "point").repeat(pa.compute.list_value_length(members["ids"]), axis=0)
-    centre = points.mean(axis=0)
-    shifted, origins = points - centre, _matrix(queries, "point")
-    lengths, count = (shifted**2).sum(axis=1), min(count, len(ids))
-    kept, nearest = [], []
-    for start in range(0, len(origins), _QUERIES_AT_ONCE):
-        rows = np.arange(start, min(start + _QUERIES_AT_ONCE, len(origins)))
-        block = origins[rows] - centre
-        squared = (-2 * block) @ shifted.T
-        squared += lengths
-        close = squared.min(axis=1) + (block**2).sum(axis=1) <= radius[rows] ** 2
-        kept.append(rows[close])
-        nearest.append(squared[close].argpartition(count - 1, axis=1)[:, :count])
-    kept, nearest = np.concatenate(kept), np.concatenate(nearest)
-    distances = np.linalg.norm(points[nearest] - origins[kept, None], axis=2)
-    found = {"neighbour_id": _lists(ids[nearest]), "distance": _lists(distances)}
-    return pa.table({"spot": queries["spot"].take(kept), "point": _lists(origins[kept]), **found})
-
-
-def _search_visited(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
-    """Rows come by cell, its members ahead of its visitors. Only the members are held in memory."""
-    cell, members = None, []
-    for batch in batches:
-        cells, visiting = batch["cell"].to_numpy(), np.asarray(batch["radius"].is_valid())
-        changes = np.flatnonzero((cells[1:] != cells[:-1]) | (visiting[1:] != visiting[:-1])) + 1
-        for start, end in pairwise([0, *changes, batch.num_rows]):
-            rows = batch[start:end]
-            if cells[start] != cell:
-                cell, members = cells[start], []
-            if not visiting[start]:
-                members.append(rows)
-            elif members:
-                radius = rows["radius"].to_numpy()
-                yield from _search(rows, pa.Table.from_batches(members), radius, count).to_batches()
+def _spread_by_cell(rows: DataFrame) -> DataFrame:
+    """Searching costs far more per byte than Spark expects, so small partitions must stay apart."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "cell")
+
+
+def _candidates(spots: DataFrame, levels: list[DataFrame], count: int, slack: float) -> DataFrame:
+    """For each spot, the ``count`` nearest ids in its own cell and in each cell that it visits."""
+    at_home = materialize(
+        _spread_by_cell(spots)
+        .groupBy("cell")
+        .applyInArrow(lambda members: geometry.search(members, members, count), _FOUND)
+    )
+    radius = F.when(F.size("distance") == count, F.array_max("distance")).otherwise(math.inf)
+    visits = at_home.select("spot", "point", radius.alias("radius"))
+    visits = _at_root(visits, reach=F.col("radius") / slack)
+    for level in levels:
+        visits = _descend(visits, level)
+    away = visits.where(F.col("closest") != F.col("point")).drop("reach", "closest")
+    abroad = (
+        _spread_by_cell(spots.unionByName(away, allowMissingColumns=True))
+        .sortWithinPartitions("cell", F.col("radius").isNotNull())
+        .mapInArrow(lambda batches: geometry.search_visited(batches, count), _FOUND)
+    )
+    return at_home.union(abroad).select("spot", F.inline(F.arrays_zip("distance", "neighbour_id")))
 
 
 def nearest_neighbours(
@@ -153,8 +90,10 @@ def nearest_neighbours(
     Each neighbour is at most ``slack`` times as far as the true one at its place. With 1 the search
     is exact; a larger value visits fewer cells.
     """
-    points = materialize(points)
-    # Equal points form one spot. Its first k + 1 ids give each of them k neighbours at distance 0.
+    points = materialize(
+        points.mapInArrow(lambda batches: map(geometry.pack, batches), "id long, point binary")
+    )
+    # However many ids share a spot, its first k + 1 give each of them k neighbours at distance 0.
     spots = (
         top_k_per_group(points, ["point"], ["id"], k + 1)
         .groupBy("point")
@@ -162,29 +101,16 @@ def nearest_neighbours(
     )
     spots, levels = _cut_into_cells(spots, cell_size)
 
-    found = "spot long, point array<double>, neighbour_id array<long>, distance array<double>"
-    at_home = materialize(
-        spots.groupBy("cell").applyInArrow(
-            lambda rows: _search(rows, rows, np.full(rows.num_rows, np.inf), k + 1), found
-        )
-    )
-    radius = F.when(F.size("distance") > k, F.array_max("distance")).otherwise(np.inf)
-    visits = _at_root(at_home.select("spot", "point", radius.alias("radius")), F.col("radius") / slack)
-    for level in levels:
-        visits = _descend(visits, level)
-    away = visits.join(spots, ["cell", "spot"], "left_anti").drop("reach", "closest")
-    abroad = (
-        spots.unionByName(away, allowMissingColumns=True)
-        .repartition("cell")
-        .sortWithinPartitions("cell", F.col("radius").isNotNull())
-        .mapInArrow(lambda batches: _search_visited(batches, k + 1), found)
-    )
-
     nearest_first = ["distance", "neighbour_id"]
-    candidates = at_home.union(abroad).select("spot", F.inline(F.arrays_zip(*nearest_first)))
-    nearest = top_k_per_group(candidates, ["spot"], nearest_first, k + 1)
+    nearest = (
+        top_k_per_group(_candidates(spots, levels, k + 1, slack), ["spot"], nearest_first, k + 1)
+        .groupBy("spot")
+        .agg(F.sort_array(F.collect_list(F.struct(*nearest_first))).alias("nearest"))
+    )
     located = lookup(points, spots.select("point", "spot"), ["point"], "inner").drop("point")
-    others = lookup(located, nearest, ["spot"], "inner").where("neighbour_id != id")
-    return top_k_per_group(others, ["id"], nearest_first, k).select(
-        "id", "place", "neighbour_id", "distance"
+    others = F.filter("nearest", lambda found: found["neighbour_id"] != F.col("id"))
+    return (
+        lookup(located, nearest, ["spot"], "inner")
+        .select("id", F.posexplode(F.slice(others, 1, k)))
+        .select("id", (F.col("pos") + 1).alias("place"), "col.neighbour_id", "col.distance")
     )

@@ -1,5 +1,6 @@
 """Changing a table's columns, and stacking or repeating its rows."""
 
+import math
 from collections.abc import Mapping
 from functools import reduce
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hoopline.functions.missing import known, zero_filled
+from hoopline.functions.missing import UNKNOWN_TEXT
 
 
 def project_rename(df: DataFrame, sources: Mapping[str, str]) -> DataFrame:
@@ -17,27 +18,25 @@ def project_rename(df: DataFrame, sources: Mapping[str, str]) -> DataFrame:
 
 def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Pick the schema's columns by name and cast them to its types."""
-    return df.select(*[F.col(field.name).cast(field.dataType) for field in schema])
+    return df.to(schema)
+
+
+def non_finite_to_null(df: DataFrame) -> DataFrame:
+    """Make NaN and infinities null in every floating-point column."""
+    floats = [name for name, data_type in df.dtypes if data_type in ("double", "float")]
+    return df.replace([math.nan, math.inf, -math.inf], None, floats)
 
 
 def fill_with_zero(df: DataFrame, count_as: str | None = None) -> DataFrame:
-    """Replace null, NaN and infinite values in every column with the zero of its type.
+    """Replace null, NaN and infinite values with the zero of their type: 0, ``'0'`` or false.
 
     With ``count_as``, a column of that name says how many values of the row were replaced.
     """
-    fields = [(field.name, F.col(field.name), field.dataType) for field in df.schema]
-    columns = [zero_filled(value, data_type).alias(name) for name, value, data_type in fields]
+    gaps = non_finite_to_null(df)
     if count_as:
-        missing = F.array(*[known(value, data_type).isNull() for _, value, data_type in fields])
-        columns.append(F.size(F.array_remove(missing, False)).alias(count_as))
-    return df.select(*columns)
-
-
-def non_finite_to_null(df: DataFrame) -> DataFrame:
-    """Make NaN and infinities null, for stores that cannot hold them."""
-    return df.select(
-        *[known(F.col(field.name), field.dataType).alias(field.name) for field in df.schema]
-    )
+        missing = F.array(*map(F.isnull, df.columns))
+        gaps = gaps.withColumn(count_as, F.size(F.array_remove(missing, False)))
+    return gaps.fillna(0).fillna(UNKNOWN_TEXT).fillna(False)
 
 
 def union_by_name(*tables: DataFrame) -> DataFrame:

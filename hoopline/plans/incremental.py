@@ -60,7 +60,7 @@ def _read_pages(fetches: DataFrame, folder: str, season: int) -> tuple[DataFrame
 
 
 def create_players(fetches: DataFrame, folder: str, season: int) -> None:
-    """Build the table under ``folder`` from scratch. It exists only once its readings are stored."""
+    """Build the table under ``folder`` anew. It exists only once its readings are stored."""
     pages, readings = _read_pages(fetches, folder, season)
     readings.replace(pages)
     players = wide_players(pages, team_table(pages, season), season)

@@ -42,7 +42,9 @@ def payroll_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return payroll.payroll_rollup(read_input(spark, data_dir, "player_stage"))
 
 
-def scouting_targets(spark: SparkSession, data_dir: str, k: int = 3, max_age: int = 25) -> DataFrame:
+def scouting_targets(
+    spark: SparkSession, data_dir: str, k: int = 3, max_age: int = 25
+) -> DataFrame:
     """Promising players of other teams at the position where each team is thinnest."""
     return scouting.scouting_targets(read_input(spark, data_dir, "player_stage"), k, max_age)
 

@@ -48,7 +48,7 @@ def team_payroll(team_stage: DataFrame, player_stage: DataFrame) -> DataFrame:
 
 
 def payroll_rollup(player_stage: DataFrame) -> DataFrame:
-    """Entries, players and payroll per position, with subtotals per conference, site and overall."""
+    """Entries, players and payroll per position, with totals per conference, site and overall."""
     level = (
         F.when(F.grouping("site") == 1, "all")
         .when(F.grouping("is_eastern") == 1, "site")

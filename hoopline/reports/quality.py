@@ -36,7 +36,8 @@ def column_profile(df: DataFrame) -> DataFrame:
             F.max(finite_or_null(number)).alias("max_value"),
         )
     )
-    names = local_table(df.sparkSession, enumerate(df.columns), schema_of(slot=INT, column_name=TEXT))
+    slots = schema_of(slot=INT, column_name=TEXT)
+    names = local_table(df.sparkSession, enumerate(df.columns), slots)
     return (
         names.join(observed, "slot", "left")
         .fillna(0, list(counts))
@@ -46,7 +47,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def stage_disagreements(team_stage: DataFrame, player_stage: DataFrame) -> DataFrame:
-    """Teams on which the stage tables disagree, with each ``problem`` and the entries it affects."""
+    """Teams on which the stage tables disagree, with each ``problem`` and the entries affected."""
     team = ["site", "team"]
     variants = player_stage.groupBy(*team, "playoff", "is_eastern").agg(F.count("*").alias("n"))
     listed = team_stage.select(*team, "in_playoff", F.lit(True).alias("listed"))

@@ -15,7 +15,8 @@ def _thinnest_positions(player_stage: DataFrame) -> DataFrame:
         F.struct(F.count_if(F.col("pos") == pos).alias("n"), F.lit(pos).alias("pos"))
         for pos in POSITIONS
     ]
-    return player_stage.groupBy("site", "team").agg(F.least(*head_counts)["pos"].alias("needed_pos"))
+    thinnest = F.least(*head_counts)["pos"]
+    return player_stage.groupBy("site", "team").agg(thinnest.alias("needed_pos"))
 
 
 def scouting_targets(player_stage: DataFrame, k: int, max_age: int) -> DataFrame:
@@ -26,13 +27,14 @@ def scouting_targets(player_stage: DataFrame, k: int, max_age: int) -> DataFrame
     """
     best_first = [F.desc("pts_career"), F.asc("entry_id")]
     market = ["site", "needed_pos"]
-    candidates = player_stage.where(F.col("pos").isin(*POSITIONS) & (F.col("age") <= max_age)).select(
+    young = player_stage.where(F.col("pos").isin(*POSITIONS) & (F.col("age") <= max_age))
+    candidates = young.select(
         "site",
         F.col("pos").alias("needed_pos"),
         "entry_id",
         "name",
         F.col("team").alias("from_team"),
-        finite_or_zero("pts_career").alias("pts_career"),
+        finite_or_zero(F.col("pts_career")).alias("pts_career"),
         "guaranteed",
     )
     team_bests = top_k_per_group(candidates, [*market, "from_team"], best_first, k)

@@ -5,7 +5,10 @@ WITH known AS (
         weight, birth, age,
         if(isfinite(exp), exp, NULL) AS exp,
         is_eastern, in_season, guaranteed,
-        if(isfinite(COLUMNS('^[^i].*_(?:season|career)')), COLUMNS('^[^i].*_(?:season|career)'), NULL)
+        CASE
+            WHEN isfinite(COLUMNS('^[^i].*_(?:season|career)'))
+                THEN COLUMNS('^[^i].*_(?:season|career)')
+        END
     FROM player_stage
 )
 SELECT
@@ -17,5 +20,5 @@ SELECT
     coalesce(COLUMNS(['height', 'weight', 'birth', 'age', 'exp', 'is_eastern']), 0),
     coalesce(in_season, false) AS in_season,
     coalesce(COLUMNS('^guaranteed|^[^i].*_(?:season|career)'), 0),
-    len(list_filter([UNPACK(COLUMNS(*) IS NULL)], lambda missing: missing))::INTEGER AS n_filled
+    (48 - list_count([UNPACK(COLUMNS(*)::VARCHAR)]))::INTEGER AS n_filled
 FROM known

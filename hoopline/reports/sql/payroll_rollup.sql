@@ -1,5 +1,6 @@
 SELECT
-    ['position', 'conference', 'site', 'all'][bit_count(grouping(site, is_eastern, pos)) + 1] AS level,
+    ['position', 'conference', 'site', 'all'][bit_count(grouping(site, is_eastern, pos)) + 1]
+        AS level,
     site,
     is_eastern,
     pos,

@@ -2,7 +2,10 @@ WITH need AS (
     SELECT site, team, first(pos ORDER BY n, pos) AS needed_pos
     FROM (
         SELECT site, team, pos, count(entry_id) AS n
-        FROM (SELECT DISTINCT site, team, unnest(['C', 'PF', 'PG', 'SF', 'SG']) AS pos FROM player_stage)
+        FROM (
+            SELECT DISTINCT site, team, unnest(['C', 'PF', 'PG', 'SF', 'SG']) AS pos
+            FROM player_stage
+        )
         LEFT JOIN player_stage USING (site, team, pos)
         GROUP BY ALL
     )

@@ -19,7 +19,8 @@ SELECT
     max(value) FILTER (isfinite(value)) AS max_value
 FROM (
     SELECT *, CASE
-        WHEN column_name NOT IN ('entry_id', 'site', 'team', 'name', 'link', 'number', 'pos', 'in_season')
+        WHEN column_name
+            NOT IN ('entry_id', 'site', 'team', 'name', 'link', 'number', 'pos', 'in_season')
             THEN text::DOUBLE
     END AS value
     FROM cell

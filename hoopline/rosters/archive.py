@@ -27,8 +27,9 @@ def append_batch(rows: DataFrame, path: str, batch: str) -> None:
     """
     if unknown := sorted(set(rows.columns) - set(ARCHIVE.names)):
         raise ValueError(f"the roster archive has no columns {unknown}")
-    writer = rows.withColumn("batch", F.lit(batch)).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy="batch")
+    named = rows.withColumn("batch", F.lit(batch))
+    writer = named.write.partitionBy("batch").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

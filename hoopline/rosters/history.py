@@ -22,7 +22,7 @@ def latest_lines(lines: DataFrame) -> DataFrame:
 
 
 def team_stints(lines: DataFrame) -> DataFrame:
-    """Each player's stints with their teams. A stint lasts until the next begins; the last is open."""
+    """Each player's stints with their teams. One lasts until the next begins; the last is open."""
     sightings = player_lines(lines).select(*PLAYER_KEY, *LINE_ORDER, "team").distinct()
     stints = consecutive_runs(sightings, ["team"], LINE_ORDER, PLAYER_KEY).select(
         *PLAYER_KEY,

@@ -37,7 +37,8 @@ def player_lines(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame, season: int) -> DataFrame:
     """Type the raw cells of each line. An unreadable cell gives null, but no money is 0."""
-    texts = lines.withColumns({cell: markup.text(F.col(cell)) for cell in (*_TEXT_CELLS, *_PARSERS)})
+    raw_cells = (*_TEXT_CELLS, *_PARSERS)
+    texts = lines.withColumns({cell: markup.text(F.col(cell)) for cell in raw_cells})
     parsed = {cell: parse(F.col(cell)) for cell, parse in _PARSERS.items()}
     malformed = [values.is_malformed(F.col(cell), value) for cell, value in parsed.items()]
     return texts.select(

@@ -2,7 +2,9 @@ WITH cell AS (
     SELECT DISTINCT
         line_id, site, team, link,
         trim(
-            regexp_replace(COLUMNS(* EXCLUDE (line_id, scraped_at, site, team, link)), '<[^>]*>', '', 'g'),
+            regexp_replace(
+                COLUMNS(* EXCLUDE (line_id, scraped_at, site, team, link)), '<[^>]*>', '', 'g'
+            ),
             E' \t\r\n'
         )
     FROM roster_lines
@@ -17,7 +19,8 @@ typed AS (
             WHEN exp = 'R' THEN 0.5
             WHEN exp SIMILAR TO '[0-9]+\.?[0-9]*|\.[0-9]+' THEN exp::DOUBLE
         END AS years,
-        try_cast(regexp_extract(translate(guaranteed, '$,', ''), '^[0-9]{1,18}$') AS BIGINT) AS dollars
+        try_cast(regexp_extract(translate(guaranteed, '$,', ''), '^[0-9]{1,18}$') AS BIGINT)
+            AS dollars
     FROM cell
 )
 SELECT
@@ -31,7 +34,10 @@ SELECT
     years AS exp,
     coalesce(dollars, 0) AS guaranteed,
     (
-        len([t FOR t IN [typed.height, typed.weight, typed.birth, typed.exp, typed.guaranteed] IF t <> ''])
+        len([
+            text FOR text IN [typed.height, typed.weight, typed.birth, typed.exp, typed.guaranteed]
+            IF text <> ''
+        ])
         - list_count([length(feet_inches), pounds, born, years, dollars])
     )::INTEGER AS n_malformed
 FROM typed

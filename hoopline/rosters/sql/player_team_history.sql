@@ -10,7 +10,9 @@ SELECT
 FROM (
     SELECT *, sum(moved::INTEGER) OVER (PARTITION BY site, link ORDER BY line_no) AS stint
     FROM (
-        SELECT *, team IS DISTINCT FROM lag(team) OVER (PARTITION BY site, link ORDER BY line_no) AS moved
+        SELECT
+            *,
+            team IS DISTINCT FROM lag(team) OVER (PARTITION BY site, link ORDER BY line_no) AS moved
         FROM player_line
     )
 )

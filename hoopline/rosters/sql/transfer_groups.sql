@@ -12,7 +12,8 @@ reached AS (
     FROM reached
     JOIN tie ON tie.site = reached.site AND tie.team = other
 )
-SELECT site, team, min(other) AS group_team, count(*) AS group_size, coalesce(max(n), 0) AS n_partners
+SELECT
+    site, team, min(other) AS group_team, count(*) AS group_size, coalesce(max(n), 0) AS n_partners
 FROM reached
 LEFT JOIN (SELECT site, team, count(*) AS n FROM tie GROUP BY ALL) USING (site, team)
 GROUP BY site, team

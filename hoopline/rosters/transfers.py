@@ -52,7 +52,7 @@ def _partner_counts(listings: DataFrame) -> DataFrame:
 
 
 def transfer_groups(lines: DataFrame) -> DataFrame:
-    """Each team's group of teams that it reaches through shared players, and its direct partners."""
+    """The group that each team reaches through shared players, and its direct partners."""
     teams = with_ascending_id(lines.select("site", "team").distinct(), "node", ["site", "team"])
     listings = _listings(lines, teams)
     components = connected_components(listings.select("node", "first_node").toDF("a", "b"))

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Pages can be several hundred KB, so the default batch of 4,096 rows could exhaust a task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # The JVM interprets methods above this size; wide rows run faster in several smaller ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of each column operation is slow for 50-column tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

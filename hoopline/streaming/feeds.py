@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from hoopline.sources.keyed_table import KeyedTable
 from hoopline.sources.markers import has_marker, write_marker
+from hoopline.sources.scratch import materialize
 from hoopline.sources.tables import input_path, read_input, read_table
 
 
@@ -37,7 +38,12 @@ def follow_folder(
 
 
 def replay(
-    spark: SparkSession, data_dir: str, name: str, landing: str, batches: int, files_per_batch: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    landing: str,
+    batches: int,
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """An input table as a stream of about ``batches`` batches.
 
@@ -69,18 +75,11 @@ def start_updates(
 ) -> StreamingQuery:
     """Hand the changed rows of a streaming aggregate to ``apply``, batch by batch.
 
-    Each batch is computed whole and once. Spark commits a batch's state only as its rows are read,
-    and ``apply`` may read them twice, or not at all when the batch is a replay.
+    Each batch is stored first. Spark commits a batch's state only as its rows are read, and
+    ``apply`` may read them twice, or not at all when the batch is a replay.
     """
-
-    def apply_once(batch: DataFrame, batch_id: int) -> None:
-        batch.persist().write.save(format="noop", mode="append")
-        try:
-            apply(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return start(updates.writeStream.outputMode("update").foreachBatch(apply_once), folder, every)
+    writer = updates.writeStream.outputMode("update")
+    return start(writer.foreachBatch(lambda rows, n: apply(materialize(rows), n)), folder, every)
 
 
 def upsert_updates(

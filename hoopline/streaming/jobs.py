@@ -78,7 +78,7 @@ def stream_predict_playoff(
     batches: int = BATCHES,
     settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Score entries with the saved playoff model as they arrive; the first run fits and saves it."""
+    """Score entries with the saved playoff model as they arrive; the first run fits the model."""
     folder = f"{output_folder(spark, output)}/live_predictions"
     model_path = f"{folder}/model"
     if not has_marker(spark, f"{model_path}/_SAVED"):

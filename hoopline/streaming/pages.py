@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hoopline.extract.pages import FETCH_ORDER, good_fetches, is_good_fetch, of_seasons, read_current
+from hoopline.extract.pages import (
+    FETCH_ORDER,
+    good_fetches,
+    is_good_fetch,
+    of_seasons,
+    read_current,
+)
 from hoopline.extract.player_pages import season_readings, season_stats
 from hoopline.extract.standings import TEAM_READINGS, teams_with_playoff_flag
 from hoopline.functions import urls
@@ -16,7 +22,9 @@ from hoopline.streaming.feeds import LiveTable, start_updates, upsert_updates
 _DATED_TEAMS = StructType(TEAM_STAGE.fields + schema_of(as_of=TIMESTAMP).fields)
 
 
-def follow_teams(fetches: DataFrame, folder: str, season: int, every: str | None = None) -> LiveTable:
+def follow_teams(
+    fetches: DataFrame, folder: str, season: int, every: str | None = None
+) -> LiveTable:
     """Keep the team table current.
 
     The state holds each site's current standings page and playoffs page. Whichever of the two

@@ -9,7 +9,9 @@ SELECT
     is_eastern
 FROM team_stage
 JOIN (
-    SELECT site, team, last(is_eastern ORDER BY entry_id) AS is_eastern FROM player_stage GROUP BY ALL
+    SELECT site, team, last(is_eastern ORDER BY entry_id) AS is_eastern
+    FROM player_stage
+    GROUP BY ALL
 ) USING (site, team)
 UNION ALL BY NAME
 SELECT

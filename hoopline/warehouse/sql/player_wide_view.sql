@@ -1,6 +1,8 @@
 -- uses: screened_row
 WITH loaded AS (
-    SELECT * REPLACE (if(isfinite(pts), pts, NULL) AS pts) FROM screened_row WHERE outcome = 'loaded'
+    SELECT * REPLACE (if(isfinite(pts), pts, NULL) AS pts)
+    FROM screened_row
+    WHERE outcome = 'loaded'
 ),
 fullest AS (
     FROM loaded
