@@ -1,6 +1,8 @@
 """Comparing a job's result with expected rows, or with its SQL run by DuckDB."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -54,8 +56,16 @@ def assert_rows(actual: DataFrame | pa.Table, expected) -> None:
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows that its SQL gives on the same tables."""
-    expected = connect(data_dir).execute(check_sql(name)).to_arrow_table()
+    expected = connect(data_dir).sql(check_sql(name)).to_arrow_table()
     actual = result.toArrow()
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_rows(actual, expected)
+
+
+def final_plan(df: DataFrame) -> str:
+    """Run the query, and return the physical plan that adaptive execution settled on."""
+    df.collect()
+    with redirect_stdout(StringIO()) as printed:
+        df.explain()
+    return printed.getvalue().split("\n+- == Initial Plan ==")[0]
