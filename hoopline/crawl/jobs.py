@@ -6,7 +6,7 @@ from hoopline.crawl import archive, coverage, history, profile
 from hoopline.schemas import DEFAULT_SEASON
 from hoopline.sources import page_files
 from hoopline.sources.scratch import fresh_folder, output_folder
-from hoopline.sources.tables import read_fetches, read_input
+from hoopline.sources.tables import input_path, read_fetches, read_input
 
 
 def current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +40,14 @@ def roster_page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_saved_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive the usable fetches, quarantine the others, and count both by day and kind."""
+    """Archive the usable fetches, quarantine the others, and count both by day and kind.
+
+    The folder ``archive`` in ``output`` can then serve as the ``data_dir`` of extraction jobs.
+    """
     output = output_folder(spark, output)
     fetches = read_input(spark, data_dir, "site_pages")
-    return archive.archive_fetches(fetches, f"{output}/page_archive", f"{output}/page_quarantine")
+    archive_path = input_path(f"{output}/archive", "site_pages")
+    return archive.archive_fetches(fetches, archive_path, f"{output}/page_quarantine")
 
 
 def read_page_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,12 +28,16 @@ def accuracy_by_position(log: DataFrame, players: DataFrame) -> DataFrame:
 
 def team_votes(log: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
     """Each run's playoff forecast per team, by majority of its players, beside the real flag."""
-    ballots = records(log.where(is_class("prediction")), *_PLAYER, "prediction")
+    ballots = (
+        records(log.where(is_class("prediction")), *_PLAYER, "prediction")
+        .groupBy("run_id", *_PLAYER)
+        .agg(F.count("*").alias("n_votes"), F.count_if(F.col("prediction") == 1).alias("n_yes"))
+    )
     memberships = players.select(*_PLAYER, "team_code").dropna().distinct()
     votes = (
         lookup(ballots, memberships, _PLAYER, "inner")
         .groupBy("run_id", *_TEAM)
-        .agg(F.count("*").alias("n_votes"), F.count_if(F.col("prediction") == 1).alias("n_yes"))
+        .agg(F.sum("n_votes").alias("n_votes"), F.sum("n_yes").alias("n_yes"))
         .withColumn("forecast", (2 * F.col("n_yes") > F.col("n_votes")).cast("int"))
     )
     return lookup(votes, teams.groupBy(*_TEAM).agg(F.max("playoff").alias("playoff")), _TEAM)

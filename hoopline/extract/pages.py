@@ -49,9 +49,16 @@ def is_good_fetch() -> Column:
 
 
 def good_fetches(fetches: DataFrame, *kinds: str) -> DataFrame:
-    """The good fetches of the given kinds of page, or of all pages."""
+    """The good fetches of the given kinds of page, or of all pages.
+
+    Of a log that is divided by ``kind``, as the archive is, the other folders are not even read.
+    """
     good = fetches.where((F.col("status") == 200) & F.col("html").isNotNull())
-    return good.where(urls.is_kind(F.col("url"), *kinds)) if kinds else good
+    if not kinds:
+        return good
+    if "kind" in fetches.columns:
+        return good.where(F.col("kind").isin(*kinds))
+    return good.where(urls.is_kind(F.col("url"), *kinds))
 
 
 def of_seasons(fetches: DataFrame, *seasons: int) -> DataFrame:

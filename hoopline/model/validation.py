@@ -50,7 +50,7 @@ def compare_component_counts(
         figures: Row = holdout.scores(model).first()
         return asdict(variant) | figures.asDict() | {"explained": shares and min(sum(shares), 1.0)}
 
-    with training_layout(holdout.train, holdout.n_train) as rows:
+    with holdout.cached_train() as rows:
         runs = run_concurrently(entries.sparkSession, lambda n: trial(rows, n), sorted(set(counts)))
     best = max(runs, key=lambda run: run["accuracy"])
     runs = [run | {"best": run is best} for run in runs]

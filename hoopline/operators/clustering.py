@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,12 +33,13 @@ def _starting_centres(points: DataFrame, n_points: int, k: int, seed: int) -> li
     """The best of several MLlib runs. A sample of the points is enough to find where to start."""
     sample = points.sample(fraction=min(1.0, _POINTS_PER_RESTART / n_points), seed=seed)
     sample = sample.select("point").repartition(2, "point").sortWithinPartitions("point")
-    sample = materialize(sample)
-    models = run_concurrently(
-        points.sparkSession,
-        lambda restart: KMeans(k=k, featuresCol="point", seed=seed + restart).fit(sample),
-        range(_RESTARTS),
-    )
+    sample = materialize(sample.select(array_to_vector("point").alias("features")))
+
+    def fit(restart: int) -> KMeansModel:
+        # The block solver fails when there are fewer than k distinct points.
+        return KMeans(k=k, seed=seed + restart, solver="row").fit(sample)
+
+    models = run_concurrently(points.sparkSession, fit, range(_RESTARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 

@@ -17,7 +17,8 @@ from hoopline.sources.scratch import materialize
 
 CELL_SIZE = 6000
 
-_SAMPLE_SIZE = 16_384
+_SAMPLE_PER_NEW_CELL = 256
+_MAX_SAMPLE = 16_384
 _CUTS = "cell long, cuts binary"
 _FOUND = "spot long, point binary, distance array<double>, neighbour_id array<long>"
 
@@ -40,11 +41,12 @@ def _cut_into_cells(spots: DataFrame, cell_size: int) -> tuple[DataFrame, list[D
     Each pass cuts the cells that are still crowded, at the medians of a sample of their spots.
     """
     spots, levels = materialize(_at_root(spots, reach=F.lit(0.0))), []
+    sample_size = F.least(F.col("n") / cell_size * _SAMPLE_PER_NEW_CELL, F.lit(_MAX_SAMPLE))
     while True:
         crowded = spots.groupBy("cell").agg(F.count("*").alias("n")).where(F.col("n") > cell_size)
         if crowded.isEmpty():
             return spots.drop("reach", "closest"), levels
-        drawn = F.pmod(F.xxhash64("spot", F.lit(len(levels))), F.col("n")) < _SAMPLE_SIZE
+        drawn = F.pmod(F.xxhash64("spot", F.lit(len(levels))), F.col("n")) < sample_size
         cuts = (
             lookup(spots, crowded, ["cell"], "inner")
             .where(drawn)

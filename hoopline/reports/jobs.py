@@ -7,10 +7,8 @@ from hoopline.reports import guarantees, payroll, quality, rankings, scouting
 from hoopline.sources.tables import read_input
 
 
-def _guarantee_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return guarantees.guarantee_report(
-        read_input(spark, data_dir, "players"), read_input(spark, data_dir, "current_career_result")
-    )
+def _players_and_careers(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_input(spark, data_dir, name) for name in ("players", "current_career_result")]
 
 
 def _stage_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -19,17 +17,17 @@ def _stage_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def top_guaranteed(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The players with the most guaranteed money, with career games, experience and age."""
-    return guarantees.top_guaranteed(_guarantee_report(spark, data_dir), k)
+    return guarantees.top_guaranteed(*_players_and_careers(spark, data_dir), k)
 
 
 def top_guaranteed_by_position(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The best-paid players at each position of each league."""
-    return guarantees.top_guaranteed_by_position(_guarantee_report(spark, data_dir), k)
+    return guarantees.top_guaranteed_by_position(*_players_and_careers(spark, data_dir), k)
 
 
 def guarantee_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All players ranked by guaranteed money, with the running total and its share."""
-    return guarantees.guarantee_ranking(_guarantee_report(spark, data_dir))
+    return guarantees.guarantee_ranking(*_players_and_careers(spark, data_dir))
 
 
 def team_payroll(spark: SparkSession, data_dir: str) -> DataFrame:

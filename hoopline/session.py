@@ -17,12 +17,22 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On a local disk, the default way of writing stream checkpoints starts several processes per file.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or return the running one. Leave ``master`` unset under spark-submit."""
-    builder = SparkSession.builder.appName("hoopline")
+    builder = SparkSession.builder.appName("hoopline").config(map=RECOMMENDED_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+        if master.startswith("local"):
+            builder = builder.config(map=_LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()

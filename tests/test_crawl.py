@@ -1,12 +1,14 @@
 """The jobs that look after the crawl, on hand-written logs."""
 
+import re
 from pathlib import Path
 
 from hoopline.crawl import jobs
+from hoopline.extract.jobs import extract_roster
 from hoopline.sources import page_files
 from hoopline.sources.tables import read_input
-from tests.builders import SITE, day, fetch, player_path, roster_row, standings_row
-from tests.comparison import assert_rows
+from tests.builders import SITE, day, fetch, player_path, roster_row, small_league, standings_row
+from tests.comparison import assert_rows, final_plan
 
 
 def test_a_failed_fetch_never_replaces_a_good_one(spark, inputs):
@@ -78,8 +80,17 @@ def test_ingesting_twice_doubles_nothing(spark, inputs, output):
     jobs.ingest_saved_pages(spark, data, output)
     counts = jobs.ingest_saved_pages(spark, data, output).select("outcome", "n_fetches")
     assert_rows(counts, [(name, 1) for name in ("archived", "failed", "unknown_kind", "no_body")])
-    archived = spark.read.parquet(f"{output}/page_archive/day=2022-03-01/kind=standings")
+    archived = read_input(spark, f"{output}/archive", "site_pages")
     assert_rows(archived.select("html"), [(kept["html"],)])
+    assert "/day=2022-03-01/kind=standings/" in archived.inputFiles()[0]
+
+
+def test_extraction_reads_only_its_kind_of_page_from_the_archive(spark, inputs, output):
+    data = inputs(site_pages=small_league())
+    jobs.ingest_saved_pages(spark, data, output)
+    from_archive = extract_roster(spark, f"{output}/archive")
+    assert re.search(r"PartitionFilters: \[[^\]]*kind#\d+ = roster", final_plan(from_archive))
+    assert_rows(from_archive, extract_roster(spark, data))
 
 
 def test_page_files_hold_exactly_their_html(spark, inputs, output):

@@ -73,3 +73,11 @@ def odd_tables(tmp_path_factory) -> str:
 )
 def test_job_matches_its_sql_on_odd_tables(spark, odd_tables, many_partitions, job):
     assert_matches_sql(job(spark, odd_tables), job.__name__, odd_tables)
+
+
+@pytest.mark.parametrize("job", [reports.top_guaranteed, reports.top_guaranteed_by_position])
+def test_a_player_with_more_career_rows_than_places(spark, inputs, job):
+    key = {"site": "s", "id": "doe"}
+    careers = [key | {"g": games} for games in [None, *range(30, 0, -1), 1, 1]]
+    data = inputs(players=[key | {"age": age} for age in (20, 21)], current_career_result=careers)
+    assert_matches_sql(job(spark, data), job.__name__, data)

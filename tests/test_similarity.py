@@ -74,6 +74,10 @@ def test_every_distinct_point_can_fill_a_group(spark, n_distinct):
     assert np.allclose(groups.distance, 0)
 
 
+def test_a_single_point_forms_a_group(spark):
+    assert k_means(as_table(spark, [[0, 0]]), 5, seed=1).collect() == [(0, [0, 0], 1, 0.0)]
+
+
 def test_archetypes_are_about_as_tight_as_the_best_of_ten_runs(spark, medium_data):
     points = plain_model.prepare(plain_model.read_entries(medium_data)).points
     found = jobs.player_archetypes(spark, medium_data).toPandas().sort_values("entry_id")
