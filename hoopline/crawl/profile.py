@@ -23,9 +23,10 @@ def _row_cells(cells: Column) -> Column:
             F.when(is_decimal(text), name).alias("n_decimal"),
         )
 
-    return F.transform(
-        F.array_distinct(cells["names"]),
-        lambda name: let(markup.cell_text(cells, name), lambda text: described(name, text)),
+    return F.zip_with(
+        F.map_keys(cells["contents"]),
+        F.transform(F.map_values(cells["contents"]), markup.text),
+        described,
     )
 
 

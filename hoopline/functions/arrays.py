@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``use`` mentions it.
 
-    Spark shares repeated subexpressions in a projection, but not inside a lambda or a branch.
+    Spark shares repeated subexpressions in a projection, but not inside a lambda or a branch. A
+    fold over no elements hands its starting value straight to the finishing function.
     """
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: use(bound))
 
 
 def first_or_default(array: Column, default: Column | None = None) -> Column:
@@ -30,6 +31,26 @@ def occurrences(array: Column, value: Column) -> Column:
     return F.size(array) - F.size(F.array_remove(array, value))
 
 
+def map_of_firsts(keys: Column, values: Column) -> Column:
+    """A map from two aligned arrays, in which a repeated key keeps its first value.
+
+    ``array_position`` is slow inside a lambda, so it is used only if some key does repeat.
+    """
+
+    def build(all_keys: Column, all_values: Column, distinct: Column) -> Column:
+        firsts = F.transform(distinct, lambda key: all_values[F.array_position(all_keys, key) - 1])
+        no_repeats = F.size(distinct) == F.size(all_keys)
+        return F.map_from_arrays(distinct, F.when(no_repeats, all_values).otherwise(firsts))
+
+    return let(
+        F.struct(keys.alias("keys"), values.alias("values")),
+        lambda both: let(
+            F.array_distinct(both["keys"]),
+            lambda distinct: build(both["keys"], both["values"], distinct),
+        ),
+    )
+
+
 def first_index(array: Column, holds: Callable[[Column], Column]) -> Column:
     """The index, from 0, of the first element for which ``holds`` is true; -1 if there is none."""
     flags = F.transform(array, lambda element: holds(element))

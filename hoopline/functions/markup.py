@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hoopline.functions.arrays import first_or_default, let, without_nulls
+from hoopline.functions.arrays import first_or_default, let, map_of_firsts, without_nulls
 
 _BODY_START = "<body"
 _BODY_END = "</body>"
@@ -100,18 +100,14 @@ def read_rows(markup: Column, read: Callable[[Column], Column]) -> Column:
 
 
 def cells(row: Column) -> Column:
-    """A row's named cells as the aligned arrays ``names`` and ``contents``, beside the ``row``."""
-    return F.struct(
-        matches(row, _CELL, _VALUE).alias("names"),
-        matches(row, _CELL, _CONTENT).alias("contents"),
-        row.alias("row"),
-    )
+    """A struct of the ``row`` and the map ``contents``, from each name to its first cell."""
+    contents = map_of_firsts(matches(row, _CELL, _VALUE), matches(row, _CELL, _CONTENT))
+    return F.struct(row.alias("row"), contents.alias("contents"))
 
 
 def cell(row_cells: Column, name: Column | str) -> Column:
-    """The content of the first of ``cells(row)`` with that name; null if there is none."""
-    place = F.array_position(row_cells["names"], name).cast("int")
-    return F.get(row_cells["contents"], place - 1)
+    """The content of the one of ``cells(row)`` with that name; null if there is none."""
+    return row_cells["contents"][name]
 
 
 def find_cell(row: Column, name: str) -> Column:

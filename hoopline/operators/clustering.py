@@ -17,10 +17,8 @@ _MAX_SHARE_MISPLACED = 0.02
 
 def _squared_distances(centres: Sequence[Sequence[float]]) -> Column:
     """An array with the squared distance from ``point`` to each centre."""
-    sums = [
-        " + ".join(f"pow(point[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre))
-        for centre in centres
-    ]
+    gaps = [[f"(point[{axis}] - ({x!r}D))" for axis, x in enumerate(centre)] for centre in centres]
+    sums = [" + ".join(f"{gap} * {gap}" for gap in to_centre) for to_centre in gaps]
     return F.expr(f"array({', '.join(sums)})")
 
 

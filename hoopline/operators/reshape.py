@@ -35,7 +35,7 @@ def fill_with_zero(df: DataFrame, count_as: str | None = None) -> DataFrame:
     gaps = non_finite_to_null(df)
     if count_as:
         missing = F.array(*map(F.isnull, df.columns))
-        gaps = gaps.withColumn(count_as, F.size(F.array_remove(missing, False)))
+        gaps = gaps.withColumn(count_as, F.size(F.filter(missing, lambda flag: flag)))
     return gaps.fillna(0).fillna(UNKNOWN_TEXT).fillna(False)
 
 

@@ -1,4 +1,4 @@
-"""Small marker files that record finished work, on any file system that Hadoop supports."""
+"""Paths, and small marker files that record finished work, on any Hadoop file system."""
 
 from pyspark.sql import SparkSession
 
@@ -8,6 +8,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute_uri(spark: SparkSession, path: str) -> str:
+    """The place that Spark means by ``path``, in a form that other libraries understand."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
+
 def has_marker(spark: SparkSession, path: str) -> bool:
     """Whether a file exists at ``path``."""
     file_system, location = _locate(spark, path)

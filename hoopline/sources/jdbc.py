@@ -53,18 +53,17 @@ class Database:
         writer = rows.write.options(numPartitions=self.max_connections, batchsize=10_000)
         writer.jdbc(self.url, table, "append", dict(self.properties))
 
-    def query(self, sql: str) -> DataFrame:
-        """Have the database run ``sql``, and read only the result."""
-        return self.spark.read.load(format="jdbc", url=self.url, query=sql, **self._read_options())
+    def read(self, table: str, split_by: str, sql: str | None = None) -> DataFrame:
+        """Read a table, or only the result of ``sql``, which the database runs itself.
 
-    def read(self, table: str, split_by: str) -> DataFrame:
-        """Read a whole table in parallel, divided by ranges of the numeric column ``split_by``."""
-        bounds = f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {table}'
+        Each task asks for one range of ``split_by``, a numeric column of both table and result.
+        """
+        bounds = f'SELECT MIN("{split_by}"), MAX("{split_by}") FROM {table}'
         low, high = (int(bound or 0) for bound in self.first_row(bounds))
         tasks = min(self.max_connections, self.spark.sparkContext.defaultParallelism)
-        return self.spark.read.jdbc(
-            self.url, table, split_by, low, high, tasks, properties=self._read_options()
-        )
+        source = f"({sql}) answer" if sql else table
+        properties = {"fetchsize": "10000", **self.properties}
+        return self.spark.read.jdbc(self.url, source, split_by, low, high, tasks, None, properties)
 
     def first_row(self, sql: str) -> list:
         """The single row of an aggregate query, fetched without a Spark job."""
@@ -78,9 +77,6 @@ class Database:
         """The number of rows in the table."""
         return self.first_row(f"SELECT COUNT(*) FROM {table}")[0]
 
-    def _read_options(self) -> dict[str, str]:
-        return {"fetchsize": "10000", **self.properties}
-
     @contextmanager
     def _connection(self):
         jvm = self.spark._jvm

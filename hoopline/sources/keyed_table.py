@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from hoopline.operators.joins import lookup
 from hoopline.schemas import BOOLEAN, LONG, schema_of
-from hoopline.sources.markers import marked_folders, write_marker
+from hoopline.sources.files import marked_folders, write_marker
 from hoopline.sources.tables import local_table, read_table
 
 _COMMITTED = "_COMMITTED"

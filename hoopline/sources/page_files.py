@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.schemas import LONG, PAGES, TEXT, schema_of
-from hoopline.sources.markers import write_marker
+from hoopline.sources.files import absolute_uri, write_marker
 from hoopline.sources.tables import read_table, write_table
 
 _INDEX = schema_of(page_id=LONG, url=TEXT)
@@ -25,10 +25,10 @@ def write_page_files(pages: DataFrame, folder: str) -> None:
 
     A file gets its name only once it is whole, so a lost or repeated task does no harm.
     """
-    root = f"{folder}/html"
+    root = absolute_uri(pages.sparkSession, f"{folder}/html")
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = pyarrow.fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+        file_system, base = pyarrow.fs.FileSystem.from_uri(root)
         attempt, made = uuid.uuid4().hex, set()
         for batch in batches:
             for page in batch.to_pylist():
@@ -44,7 +44,7 @@ def write_page_files(pages: DataFrame, folder: str) -> None:
     pages = pages.where(F.col("html") != "")
     pages.select("page_id", "html").mapInArrow(save, "page_id long").count()
     write_table(pages.select(*_INDEX.names), f"{folder}/index")
-    write_marker(pages.sparkSession, f"{root}/_SUCCESS")
+    write_marker(pages.sparkSession, f"{folder}/html/_SUCCESS")
 
 
 def read_html_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from hoopline.sources.files import has_marker, write_marker
 from hoopline.sources.keyed_table import KeyedTable
-from hoopline.sources.markers import has_marker, write_marker
 from hoopline.sources.scratch import materialize
 from hoopline.sources.tables import input_path, read_input, read_table
 

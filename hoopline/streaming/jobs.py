@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopline.model.playoff import Holdout, PlayoffModel
 from hoopline.model.settings import DEFAULT_SETTINGS, ModelSettings
 from hoopline.schemas import DEFAULT_SEASON
-from hoopline.sources.markers import has_marker, write_marker
+from hoopline.sources.files import has_marker, write_marker
 from hoopline.sources.scratch import output_folder
 from hoopline.sources.tables import read_input
 from hoopline.streaming import pages, payroll, scoring

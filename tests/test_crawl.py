@@ -93,7 +93,8 @@ def test_extraction_reads_only_its_kind_of_page_from_the_archive(spark, inputs,
     assert_rows(from_archive, extract_roster(spark, data))
 
 
-def test_page_files_hold_exactly_their_html(spark, inputs, output):
+def test_page_files_hold_exactly_their_html(spark, inputs, tmp_path):
+    output = str(tmp_path / "saved pages")
     saved = [
         (-1, None, "\ufeff a\r\nb\n\n"),
         (2, "https://s/?q=" + "x" * 5000, "同じ\x00"),

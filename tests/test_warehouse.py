@@ -115,6 +115,19 @@ def test_a_task_that_commits_twice_doubles_no_rows(spark, leagues, monkeypatch):
     assert tables[:3] == ["teams", "players", "players"]
 
 
+def test_a_failed_load_leaves_the_tables_empty(spark, leagues, monkeypatch):
+    append = Database.append
+
+    def lose_the_players(self, rows, table):
+        append(self, rows.limit(0) if table == "players" else rows, table)
+
+    monkeypatch.setattr(Database, "append", lose_the_players)
+    with in_process_database(spark) as target:
+        with pytest.raises(database.LoadError, match="players did not receive its 4 rows"):
+            jobs.load_database(spark, leagues, database=target)
+        assert target.count("teams") == 0
+
+
 def test_connection_settings_are_not_printed(spark):
     # The address and the password are made up for the test.
     settings = {"spark.hoopline.jdbc.url": "jdbc:x://db", "spark.hoopline.jdbc.password": "made-up"}
