@@ -8,10 +8,16 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def absolute_uri(spark: SparkSession, path: str) -> str:
-    """The place that Spark means by ``path``, in a form that other libraries understand."""
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The place that a reader or writer means by ``path``, with its file system spelled out."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+    return file_system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
 
 
 def has_marker(spark: SparkSession, path: str) -> bool:

@@ -6,6 +6,7 @@ name, so they are kept in the Parquet table ``index`` beside the files.
 
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.schemas import LONG, PAGES, TEXT, schema_of
-from hoopline.sources.files import absolute_uri, write_marker
+from hoopline.sources.files import absolute_path, make_folder
 from hoopline.sources.tables import read_table, write_table
 
 _INDEX = schema_of(page_id=LONG, url=TEXT)
@@ -25,10 +26,11 @@ def write_page_files(pages: DataFrame, folder: str) -> None:
 
     A file gets its name only once it is whole, so a lost or repeated task does no harm.
     """
-    root = absolute_uri(pages.sparkSession, f"{folder}/html")
+    root = absolute_path(pages.sparkSession, f"{folder}/html")
+    uri = quote(root.replace("s3a://", "s3://", 1), safe=":/@")
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = pyarrow.fs.FileSystem.from_uri(root)
+        file_system, base = pyarrow.fs.FileSystem.from_uri(uri)
         attempt, made = uuid.uuid4().hex, set()
         for batch in batches:
             for page in batch.to_pylist():
@@ -41,10 +43,10 @@ def write_page_files(pages: DataFrame, folder: str) -> None:
                 file_system.move(f"{parent}/.{attempt}", f"{parent}/{page['page_id']}.html")
             yield batch.select(["page_id"])
 
+    make_folder(pages.sparkSession, root)
     pages = pages.where(F.col("html") != "")
     pages.select("page_id", "html").mapInArrow(save, "page_id long").count()
     write_table(pages.select(*_INDEX.names), f"{folder}/index")
-    write_marker(pages.sparkSession, f"{folder}/html/_SUCCESS")
 
 
 def read_html_files(spark: SparkSession, folder: str) -> DataFrame:

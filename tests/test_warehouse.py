@@ -1,10 +1,12 @@
 """Key checks and loads into the catalog and into a database."""
 
 import math
+import os
 
 import duckdb
 import pytest
 
+from hoopline.sources import catalog
 from hoopline.sources.jdbc import Database, configured_database, in_process_database
 from hoopline.warehouse import database, jobs
 from hoopline.warehouse.layout import LOAD_ORDER
@@ -68,6 +70,15 @@ def test_a_load_refuses_whole_sites_and_can_be_repeated(spark, leagues, output):
     assert_rows(spark.read.parquet(f"{output}/refused_sites"), reasons)
 
 
+def test_a_recreated_namespace_is_empty_and_lies_at_its_relative_path(spark, output):
+    numbers, location = spark.range(3), os.path.relpath(output)
+    for _ in range(2):
+        catalog.recreate_namespace(spark, "relative", location, {"numbers": numbers.schema})
+        assert spark.table("relative.numbers").isEmpty()
+        catalog.fill_table(numbers, "relative", "numbers")
+        assert_rows(spark.read.parquet(f"{output}/numbers"), numbers)
+
+
 def test_rejections_cascade_into_the_quarantine(spark, leagues, output):
     jobs.load_with_quarantine(spark, leagues, output)
     counts = jobs.load_with_quarantine(spark, leagues, output)
