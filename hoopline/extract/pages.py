@@ -87,8 +87,8 @@ def read_current(fetches: DataFrame, *readings: Reading) -> DataFrame:
     """One row per current page: ``url``, ``kind``, ``fetched_at``, ``fetch_id`` and the readings.
 
     A reading is null on pages of other kinds. Most URLs have a version or two, so their readings
-    are taken in the scan and no markup is shuffled. A standings page is polled and can have any
-    number of versions. Each task therefore keeps only its latest, and just the winner is parsed.
+    are taken early, in the scan, and no markup is shuffled. A standings page is polled and can have
+    any number of versions. Each task keeps only its latest, and the winner alone is read, late.
     """
     limited = all(reading.kinds for reading in readings)
     kinds = sorted({kind for reading in readings for kind in reading.kinds}) if limited else []

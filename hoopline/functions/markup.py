@@ -13,21 +13,24 @@ from pyspark.sql import functions as F
 
 from hoopline.functions.arrays import first_or_default, let, map_of_firsts, without_nulls
 
+FOOTER_START = "<tfoot"
+
 _BODY_START = "<body"
 _BODY_END = "</body>"
 _ROW_START = r"<tr(?:\s[^>]*)?>"
 _ROW_END = r"</tr\s*>"
-FOOTER_START = "<tfoot"
 
-# The groups of a pattern made by `_element`.
+# The groups of a pattern made by `_element`; 1 and 2 are the tag's name and the quote.
 _WHOLE, _VALUE, _CONTENT = 0, 3, 4
 
 
 def _start_tag(tag: str, attribute: str, value: str = "[^>]*?") -> str:
+    """A pattern for a start tag that has the attribute anywhere among its others."""
     return rf"""<({tag})(?=\s)[^>]*?\s{attribute}\s*=\s*(["'])({value})\2[^>]*+>"""
 
 
 def _element(tag: str, attribute: str, value: str = "[^>]*?") -> str:
+    """A pattern for such a tag, its content and the next closing tag of its name."""
     return rf"(?s){_start_tag(tag, attribute, value)}(.*?)</\1\s*>"
 
 
@@ -73,8 +76,8 @@ def text(markup: Column) -> Column:
 def rows(markup: Column, near: Column | str | None = None) -> Column:
     """Every table row, as a struct of its ``content`` and whether it ``opens_footer``.
 
-    Splitting at the closing tags is several times faster than one pattern for the whole element.
-    With ``near``, only rows that hold that text, or follow it before any other row, are looked at.
+    The markup is first split at the closing tags, which is cheap. With ``near``, only the rows that
+    hold that text, or are the first to follow it, are then looked at.
     """
 
     def row(piece: Column, lead: Column) -> Column:

@@ -4,7 +4,7 @@ Neither step subtracts a mean, so the zeros of a player without games stay zeros
 """
 
 import math
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import PCA, PCAModel, StandardScaler
@@ -53,11 +53,11 @@ def variance_shares(pca: PCAModel) -> list[float] | None:
 def variance_report(spark: SparkSession, pca: PCAModel) -> DataFrame:
     """One row per component with its share of the variance, alone and cumulatively."""
     shares = variance_shares(pca)
-    figures = zip(shares, accumulate(shares)) if shares else [(None, None)] * pca.getK()
-    rows = [
-        (number, share, total and min(total, 1.0))
-        for number, (share, total) in enumerate(figures, start=1)
-    ]
+    if shares is None:
+        rows = [(number, None, None) for number in range(1, pca.getK() + 1)]
+    else:
+        totals = [min(total, 1.0) for total in accumulate(shares)]
+        rows = zip(count(1), shares, totals)
     return local_table(spark, rows, _VARIANCE_REPORT)
 
 

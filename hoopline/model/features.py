@@ -39,8 +39,8 @@ def component_names(n_components: int) -> list[str]:
 def with_vector(entries: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
     """Pack the columns into one vector. A missing value counts as 0, so no entry is lost.
 
-    Cleaning one array is three times as fast as cleaning each column for a ``VectorAssembler``,
-    whose generated code grows too large for the JVM to compile.
+    Cleaning one array is faster than cleaning each column for a ``VectorAssembler``, whose
+    generated code grows too large for the JVM to compile.
     """
     vector = array_to_vector(finite_or_zero_array(columns))
     size = {"ml_attr": {"num_attrs": len(columns)}}

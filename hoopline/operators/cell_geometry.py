@@ -31,9 +31,9 @@ def _as_bytes(matrix: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes() for row in matrix], pa.binary())
 
 
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+def _as_lists(matrix: np.ndarray, keep: np.ndarray) -> pa.Array:
+    offsets = np.concatenate([[0], keep.sum(axis=1).cumsum()]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, matrix[keep])
 
 
 def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -82,7 +82,7 @@ def enter_parts(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def search(queries: Rows, members: pa.Table, count: int) -> pa.Table:
-    """Each query's ``count`` nearest member ids, unless all lie beyond a ``radius`` that it has."""
+    """Each query's ``count`` nearest member ids, within its ``radius`` if it has one."""
     ids = pc.list_flatten(members["ids"]).to_numpy()
     points = _matrix(members["point"]).repeat(pc.list_value_length(members["ids"]), axis=0)
     origins, centre, count = _matrix(queries["point"]), points.mean(axis=0), min(count, len(ids))
@@ -102,8 +102,15 @@ def search(queries: Rows, members: pa.Table, count: int) -> pa.Table:
     kept, nearest = np.concatenate(kept), np.concatenate(nearest)
 
     distances = np.linalg.norm(points[nearest] - origins[kept, None], axis=2)
-    found = {"distance": _as_lists(distances), "neighbour_id": _as_lists(ids[nearest])}
-    return pa.table({name: queries[name].take(kept) for name in ("spot", "point")} | found)
+    near = distances <= radius[kept, None]
+    return pa.table(
+        {
+            "spot": queries["spot"].take(kept),
+            "point": queries["point"].take(kept),
+            "distance": _as_lists(distances, near),
+            "neighbour_id": _as_lists(ids[nearest], near),
+        }
+    )
 
 
 def search_visited(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,4 @@
-"""Graph searches as repeated joins, with a reliable checkpoint per pass and no limit on passes."""
+"""Graph searches as repeated joins, with each pass stored and no limit on their number."""
 
 from itertools import count
 

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopline.sources.tables import write_table
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -42,6 +44,9 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a reliable checkpoint, which also cuts its lineage."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once into a table in the shared folder, which also cuts its lineage.
+
+    Unlike ``checkpoint()``, a table lets later steps skip columns and know its true size. A
+    checkpoint inherits its plan's estimate, which in a loop of joins grows until planning stalls.
+    """
+    return write_table(df, fresh_folder(df.sparkSession, "step"))

@@ -40,7 +40,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     """Replace the Parquet table at ``path`` and return a scan of what was written."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partition_by) or None)
-    return read_table(df.sparkSession, path, df.schema).select(*df.columns)
+    stored = read_table(df.sparkSession, path, df.schema)
+    return stored.select(*df.columns) if partition_by else stored
 
 
 def write_records(df: DataFrame, path: str) -> DataFrame:

@@ -3,11 +3,13 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from hoopline.operators.graph import breadth_first_depths, connected_components
 from hoopline.rosters.jobs import transfer_groups
 from hoopline.schemas import LONG, schema_of
 from hoopline.sources.tables import local_table
-from tests.builders import line
+from tests.builders import changed_settings, line
 from tests.comparison import assert_matches_sql, assert_rows
 
 
@@ -20,14 +22,16 @@ def test_depths_along_a_chain_with_a_shortcut_and_a_cycle(spark):
     assert_rows(breadth_first_depths(nodes, edges, nodes.where("node = 0")), expected)
 
 
-def test_components_of_long_chains_with_scattered_numbers(spark, many_partitions):
+@pytest.mark.parametrize("batch_size", ["1", "200"])
+def test_components_of_long_chains_with_scattered_numbers(spark, batch_size):
     nodes = random.Random(3).sample(range(-500, 500), 400)
     chains = [nodes[:300], nodes[300:398], nodes[398:]]
     pairs = [pair for chain in chains for pair in zip(chain, chain[1:])] + [(777, 777)]
     edges = local_table(spark, pairs * 2, schema_of(a=LONG, b=LONG))
     members = defaultdict(list)
-    for node, component in connected_components(edges).collect():
-        members[component].append(node)
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
+        for node, component in connected_components(edges).collect():
+            members[component].append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, [*chains, [777]]))
 
 
