@@ -4,7 +4,7 @@ Neither step subtracts a mean, so the zeros of a player without games stay zeros
 """
 
 import math
-from itertools import accumulate, count
+from itertools import accumulate
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import PCA, PCAModel, StandardScaler
@@ -44,20 +44,17 @@ def fit_components(rows: DataFrame, n_components: int) -> PipelineModel:
     return _fit(rows, PCA(k=n_components, inputCol=SCALED, outputCol=COMPONENTS))
 
 
-def variance_shares(pca: PCAModel) -> list[float] | None:
-    """Each component's share of the variance; None if the rows had no variance."""
+def variance_shares(pca: PCAModel) -> list[tuple[float | None, float | None]]:
+    """Each component's share of the variance, alone and cumulatively; None without any variance."""
     shares = pca.explainedVariance.toArray().tolist()
-    return None if math.isnan(shares[0]) else shares
+    if math.isnan(shares[0]):
+        return [(None, None)] * len(shares)
+    return [(share, min(total, 1.0)) for share, total in zip(shares, accumulate(shares))]
 
 
 def variance_report(spark: SparkSession, pca: PCAModel) -> DataFrame:
-    """One row per component with its share of the variance, alone and cumulatively."""
-    shares = variance_shares(pca)
-    if shares is None:
-        rows = [(number, None, None) for number in range(1, pca.getK() + 1)]
-    else:
-        totals = [min(total, 1.0) for total in accumulate(shares)]
-        rows = zip(count(1), shares, totals)
+    """The ``variance_shares`` as a table with one row per component."""
+    rows = [(number, *shares) for number, shares in enumerate(variance_shares(pca), start=1)]
     return local_table(spark, rows, _VARIANCE_REPORT)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.model.components import variance_shares
@@ -46,9 +46,8 @@ def compare_component_counts(
     def trial(train: DataFrame, count: int) -> dict:
         variant = replace(settings, n_components=count)
         model = fit_model(train, holdout.positions, variant)
-        shares = variance_shares(model.pca)
-        figures: Row = holdout.scores(model).first()
-        return asdict(variant) | figures.asDict() | {"explained": shares and min(sum(shares), 1.0)}
+        _, explained = variance_shares(model.pca)[-1]
+        return asdict(variant) | holdout.scores(model).first().asDict() | {"explained": explained}
 
     with holdout.cached_train() as rows:
         runs = run_concurrently(entries.sparkSession, lambda n: trial(rows, n), sorted(set(counts)))
@@ -75,6 +74,8 @@ def cross_validate(entries: DataFrame, n_folds: int, settings: ModelSettings) ->
 
     Teammates share their label, so a split by entry lets the tree recognise teams and flatters it.
     """
+    if n_folds < 2:
+        raise ValueError("cross-validation needs at least two folds")
     positions = distinct_positions(entries)
     fold_of_team = team_folds(entries, n_folds, settings.seed).alias("fold")
     inputs = model_inputs(entries, "site", "team", fold_of_team)

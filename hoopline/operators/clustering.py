@@ -1,10 +1,12 @@
 """k-means clustering whose groups are all filled and whose distances are to true group means."""
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hoopline.operators.concurrency import run_concurrently
@@ -28,26 +30,41 @@ def _nearest(distances: Column) -> Column:
 
 
 def _starting_centres(points: DataFrame, n_points: int, k: int, seed: int) -> list[list[float]]:
-    """The best of several MLlib runs. A sample of the points is enough to find where to start."""
-    sample = points.sample(fraction=min(1.0, _POINTS_PER_RESTART / n_points), seed=seed)
-    sample = sample.select("point").repartition(2, "point").sortWithinPartitions("point")
-    sample = materialize(sample.select(array_to_vector("point").alias("features")))
+    """The best of several MLlib runs on a sample, which is enough to find where to start.
+
+    The sample and its arrangement follow from the ids, so a rerun starts from the same centres.
+    """
+    drawn = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n_points)) < _POINTS_PER_RESTART
+    sample = points.where(drawn).repartition(2, "id").sortWithinPartitions("id")
+    sample = sample.select(array_to_vector("point").alias("features")).persist()
 
     def fit(restart: int) -> KMeansModel:
         # The block solver fails when there are fewer than k distinct points.
         return KMeans(k=k, seed=seed + restart, solver="row").fit(sample)
 
-    models = run_concurrently(points.sparkSession, fit, range(_RESTARTS))
+    try:
+        models = run_concurrently(points.sparkSession, fit, range(_RESTARTS))
+    finally:
+        sample.unpersist()
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 
 
+def _extra_centre(groups: Sequence[Row]) -> list[float] | None:
+    """A point away from the mean of the first group that holds different points, if any does."""
+    for group in groups:
+        if group.lowest != group.highest:
+            return max(group.lowest, group.highest, key=partial(math.dist, group.mean))
+    return None
+
+
 def k_means(points: DataFrame, k: int, seed: int) -> DataFrame:
-    """Add each ``point``'s ``group``, from 1 by falling size, and its ``distance`` to the mean.
+    """Give each ``id`` and ``point`` a ``group`` and its ``distance`` to that group's mean.
 
-    Lloyd steps run over all points until hardly any would change group. There are fewer than ``k``
-    groups only with fewer distinct points. Pass stored ``points``, as they are read several times.
+    Lloyd steps run over all points until hardly any would change group. Groups are numbered from 1
+    by falling size, and there are fewer than ``k`` only with fewer distinct points.
     """
+    points = materialize(points)
     n_points = points.count()
     if not n_points:
         return points.withColumns({"group": F.lit(1), "distance": F.lit(0.0)})
@@ -63,9 +80,8 @@ def k_means(points: DataFrame, k: int, seed: int) -> DataFrame:
         )
         groups = sorted(groups.collect(), key=lambda group: (-group.size, group.lowest))
         centres = [group.mean for group in groups]
-        divisible = [group.highest for group in groups if group.lowest != group.highest]
-        if len(groups) < k and divisible:
-            centres.append(divisible[0])
+        if len(groups) < k and (extra := _extra_centre(groups)):
+            centres.append(extra)
             continue
         number = F.array_position(F.lit([group.centre for group in groups]), F.col("centre"))
         numbered = assigned.withColumn("group", number.cast("int")).drop("centre")
