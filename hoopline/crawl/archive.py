@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from hoopline.extract.pages import is_good_fetch
 from hoopline.functions import markup, urls
+from hoopline.operators.joins import broadcast_if_small, lookup
 from hoopline.sources.tables import write_table
 
 _ARCHIVED = "archived"
+_IDS_PER_FILE = 20_000
+_MAX_COPIES_SHUFFLED = 100
 
 
 def classify_fetches(fetches: DataFrame) -> DataFrame:
@@ -22,20 +25,37 @@ def classify_fetches(fetches: DataFrame) -> DataFrame:
     return fetches.withColumns(placing).withColumn("outcome", outcome)
 
 
+def _without_floods(fetches: DataFrame) -> DataFrame:
+    """Reduce each fetch that was delivered very many times to one row, task by task."""
+    copies = fetches.groupBy("fetch_id").count()
+    floods = broadcast_if_small(copies.where(F.col("count") > _MAX_COPIES_SHUFFLED))
+    if floods.isEmpty():
+        return fetches
+    flooded = lookup(fetches, floods, ["fetch_id"], "left_semi").dropDuplicates(["fetch_id"])
+    return lookup(fetches, floods, ["fetch_id"], "left_anti").unionByName(flooded)
+
+
+def _once_each(fetches: DataFrame) -> DataFrame:
+    """Drop the remaining copies, in the one shuffle that also gathers the rows of each file."""
+    file_key = ["day", "kind", "_id_range"]
+    ranged = fetches.withColumn("_id_range", F.expr(f"fetch_id div {_IDS_PER_FILE}"))
+    return ranged.repartition(*file_key).dropDuplicates([*file_key, "fetch_id"]).drop("_id_range")
+
+
 def archive_fetches(fetches: DataFrame, archive_path: str, quarantine_path: str) -> DataFrame:
     """Write every fetch once to the archive or the quarantine, and count what was written.
 
-    Both are replaced, so a rerun doubles nothing. The archive is divided by day and kind, and
-    rebalanced first, so that a busy day is split over many tasks and a quiet one gets one file.
+    Both are replaced, so a rerun doubles nothing. The archive is divided by day and kind. A busy
+    day is written by many tasks, each taking ranges of fetch ids.
     """
-    classified = classify_fetches(fetches)
+    classified = classify_fetches(_without_floods(fetches))
     usable = F.col("outcome") == _ARCHIVED
-    pages = classified.where(usable).drop("outcome").dropDuplicates(["fetch_id"])
-    archive = write_table(pages.hint("rebalance", "day", "kind"), archive_path, ["day", "kind"])
-    rejects = classified.where(~usable).dropDuplicates(["fetch_id"])
+    pages = _once_each(classified.where(usable).drop("outcome"))
+    archive = write_table(pages, archive_path, ["day", "kind"])
+    quarantine = write_table(_once_each(classified.where(~usable)), quarantine_path)
     return (
         archive.withColumn("outcome", F.lit(_ARCHIVED))
-        .unionByName(write_table(rejects, quarantine_path))
+        .unionByName(quarantine)
         .groupBy("day", "kind", "outcome")
         .agg(F.count("*").alias("n_fetches"), F.count_distinct("url").alias("n_urls"))
     )

@@ -75,13 +75,8 @@ def _possible_urls(site: Column, href: Column) -> Column:
 
 def page_depths(fetches: DataFrame) -> DataFrame:
     """The fewest links from a league's home page to each current page; null for an orphan."""
-    pages = materialize(read_current(fetches, _LINK_TARGETS))
-    links = (
-        with_address(pages)
-        .select(F.col("url").alias("source"), "site", F.explode("hrefs").alias("href"))
-        .select("source", F.explode(_possible_urls(F.col("site"), F.col("href"))).alias("target"))
-    )
-    nodes = pages.select(F.col("url").alias("node"), "kind")
-    home_pages = nodes.where(F.col("kind") == urls.STANDINGS)
-    depths = breadth_first_depths(nodes, links, home_pages)
-    return nodes.join(depths, "node", "left").withColumnRenamed("node", "url")
+    pages = with_address(read_current(fetches, _LINK_TARGETS))
+    pages = materialize(pages.select("url", "kind", "site", "hrefs"))
+    targets = F.flatten(F.transform("hrefs", lambda href: _possible_urls(F.col("site"), href)))
+    is_home_page = F.col("kind") == urls.STANDINGS
+    return breadth_first_depths(pages, "url", targets, is_home_page).select("url", "kind", "depth")

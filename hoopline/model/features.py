@@ -73,7 +73,7 @@ def distinct_positions(entries: DataFrame, at_most: int = MAX_POSITIONS) -> list
     return sorted(row[0] for row in found)
 
 
-def one_hot_positions(entries: DataFrame, inline_up_to: int = MAX_POSITIONS) -> DataFrame:
+def one_hot_positions(entries: DataFrame, inline_up_to: int = 256) -> DataFrame:
     """One row per entry and position found in the data, with ``value`` 1 for the entry's own.
 
     Up to ``inline_up_to`` positions become a literal, which needs no shuffle. More are joined.

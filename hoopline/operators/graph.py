@@ -1,10 +1,8 @@
 """Graph searches as repeated joins, with each pass stored and no limit on their number."""
 
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.operators.joins import lookup
@@ -15,34 +13,25 @@ _PRUNE_EVERY = 4
 _ROOTS = "node long, root long, rank long"
 
 
-def breadth_first_depths(nodes: DataFrame, edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """The ``depth`` of each ``node`` that can be reached from one of the ``starts``.
+def breadth_first_depths(
+    nodes: DataFrame, key: str, targets: Column, is_start: Column
+) -> DataFrame:
+    """Add each node's ``depth``: the fewest steps from a start, or null if it is never reached.
 
-    ``edges`` lead from ``source`` to ``target``; those to anything but one of the ``nodes`` are
-    ignored. Every few levels the edges into reached nodes are discarded, so a long thin tail of the
-    graph costs little per level.
+    There is one row per ``key``, and ``targets`` is the array of keys that it leads to. A node's
+    edges are expanded only once, when it is reached. Every few levels the unreached nodes are
+    stored anew, so a long thin tail of the graph costs little per level.
     """
-
-    def as_targets(df: DataFrame) -> DataFrame:
-        return df.select(F.col("node").alias("target"))
-
-    frontier = starts.select("node", F.lit(0).alias("depth"))
-    edges = lookup(edges, as_targets(nodes), ["target"], "left_semi")
-    levels, unpruned = [frontier], [frontier]
-    for depth in count(1):
-        if depth % _PRUNE_EVERY == 1:
-            reached = as_targets(union_by_name(*unpruned))
-            edges, unpruned = materialize(lookup(edges, reached, ["target"], "left_anti")), []
-        sources = frontier.select(F.col("node").alias("source"))
-        found = lookup(edges, sources, ["source"], "left_semi")
-        found = found.select(F.col("target").alias("node")).distinct()
-        if unpruned:
-            found = lookup(found, union_by_name(*unpruned).select("node"), ["node"], "left_anti")
-        frontier = materialize(found.withColumn("depth", F.lit(depth)))
-        if frontier.isEmpty():
-            return union_by_name(*levels)
-        levels.append(frontier)
-        unpruned.append(frontier)
+    frontier, unreached = nodes.where(is_start), nodes.where(~is_start)
+    levels = []
+    while not frontier.isEmpty():
+        levels.append(frontier.withColumn("depth", F.lit(len(levels))))
+        led_to = frontier.select(F.explode(targets).alias(key)).distinct()
+        frontier = materialize(unreached.join(led_to, key, "left_semi"))
+        unreached = unreached.join(frontier, key, "left_anti")
+        if len(levels) % _PRUNE_EVERY == 0:
+            unreached = materialize(unreached)
+    return union_by_name(unreached.withColumn("depth", F.lit(None).cast("int")), *levels)
 
 
 def _local_roots(batch: pa.RecordBatch) -> pa.RecordBatch:

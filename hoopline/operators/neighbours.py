@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.operators import cell_geometry as geometry
-from hoopline.operators.joins import lookup
+from hoopline.operators.joins import broadcast_if_small, lookup
 from hoopline.operators.selection import top_k_per_group
 from hoopline.sources.scratch import materialize
 
@@ -43,7 +43,8 @@ def _cut_into_cells(spots: DataFrame, cell_size: int) -> tuple[DataFrame, list[D
     spots, levels = materialize(_at_root(spots, reach=F.lit(0.0))), []
     sample_size = F.least(F.col("n") / cell_size * _SAMPLE_PER_NEW_CELL, F.lit(_MAX_SAMPLE))
     while True:
-        crowded = spots.groupBy("cell").agg(F.count("*").alias("n")).where(F.col("n") > cell_size)
+        sizes = spots.groupBy("cell").agg(F.count("*").alias("n"))
+        crowded = broadcast_if_small(sizes.where(F.col("n") > cell_size))
         if crowded.isEmpty():
             return spots.drop("reach", "closest"), levels
         drawn = F.pmod(F.xxhash64("spot", F.lit(len(levels))), F.col("n")) < sample_size
@@ -54,7 +55,7 @@ def _cut_into_cells(spots: DataFrame, cell_size: int) -> tuple[DataFrame, list[D
             .groupBy("cell")
             .applyInArrow(lambda sample: geometry.choose_cuts(sample, cell_size), _CUTS)
         )
-        levels.append(materialize(cuts))
+        levels.append(broadcast_if_small(cuts))
         spots = materialize(_descend(spots, levels[-1]))
 
 

@@ -12,7 +12,7 @@ from hoopline.extract.pages import FETCH_ORDER
 from hoopline.extract.players import ENTRY_KEY, player_readings, wide_players
 from hoopline.extract.standings import TEAM_READINGS
 from hoopline.functions import urls
-from hoopline.operators.joins import lookup
+from hoopline.operators.joins import broadcast_if_small, lookup
 from hoopline.operators.selection import last_per_key
 from hoopline.plans.stages import season_pages, team_table
 from hoopline.schemas import WIDE_PLAYERS
@@ -75,9 +75,10 @@ def absorb_fetches(fetches: DataFrame, folder: str, season: int) -> DataFrame:
     """
     arrived, readings = _read_pages(fetches, folder, season)
     players = stored_players(fetches.sparkSession, folder)
+    touched_sites = broadcast_if_small(arrived.select("site").distinct())
 
     def of_touched_sites(table: KeyedTable) -> DataFrame:
-        return lookup(table.read(), arrived.select("site").distinct(), ["site"], "left_semi")
+        return lookup(table.read(), touched_sites, ["site"], "left_semi")
 
     versions = of_touched_sites(readings).withColumn("stored", F.lit(True))
     versions = versions.unionByName(arrived.withColumn("stored", F.lit(False)))

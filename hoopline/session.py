@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from hoopline.sources.scratch import runs_in_one_process
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -17,22 +19,28 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On a local disk, the default way of writing stream checkpoints starts several processes per file.
-_LOCAL_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    ),
-}
+
+def _local_settings(cores: int) -> dict[str, str]:
+    return {
+        "spark.sql.shuffle.partitions": str(cores),
+        # On a local disk, the default writer of stream checkpoints starts processes for each file.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
+    }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or return the running one. Leave ``master`` unset under spark-submit."""
-    builder = SparkSession.builder.appName("hoopline").config(map=RECOMMENDED_SETTINGS)
+    builder = SparkSession.builder.appName("hoopline")
     if master:
         builder = builder.master(master)
-        if master.startswith("local"):
-            builder = builder.config(map=_LOCAL_SETTINGS)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    if runs_in_one_process(spark):
+        chosen = spark.conf.getAll
+        for name, value in _local_settings(spark.sparkContext.defaultParallelism).items():
+            spark.conf.set(name, chosen.get(name, value))
+    return spark

@@ -28,7 +28,7 @@ class KeyedTable:
     """The table under ``root``, whose rows are replaced by their ``keys``.
 
     After ``compact_after`` merges a new snapshot is written, which bounds what a read must combine.
-    Older folders are left for the storage's retention rules to expire.
+    Nothing is ever deleted; ``superseded`` tells the table's owner which folders can go.
     """
 
     spark: SparkSession
@@ -81,6 +81,14 @@ class KeyedTable:
         if len(merges) >= self.compact_after:
             self._commit(self.read(), _SNAPSHOT, version)
 
+    def superseded(self) -> list[str]:
+        """The folders that neither the current state nor the one before it is read from."""
+        snapshot, _ = self._layers(self._next_version() - 2)
+        if snapshot is None:
+            return []
+        older = [folder for folder in self._folders() if folder[1] <= snapshot]
+        return sorted(self._path(*folder) for folder in older if folder != (_SNAPSHOT, snapshot))
+
     def _next_version(self) -> int:
         version = self.version()
         return 0 if version is None else version + 1

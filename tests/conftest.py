@@ -16,7 +16,9 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         # Short runs never repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")

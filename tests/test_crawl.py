@@ -76,7 +76,7 @@ def test_cut_off_and_reordered_rosters_are_no_change(spark, inputs, many_partiti
 def test_ingesting_twice_doubles_nothing(spark, inputs, output):
     kept = fetch(1, "/", "ü\r\n")
     log = [kept, kept, fetch(2, "/", None), fetch(3, "/x", ""), fetch(4, "/", "", html="<p>")]
-    data = inputs(site_pages=log)
+    data = inputs(site_pages=log + log[-1:] * 500)
     jobs.ingest_saved_pages(spark, data, output)
     counts = jobs.ingest_saved_pages(spark, data, output).select("outcome", "n_fetches")
     assert_rows(counts, [(name, 1) for name in ("archived", "failed", "unknown_kind", "no_body")])

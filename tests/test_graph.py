@@ -4,6 +4,8 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from hoopline.operators.graph import breadth_first_depths, connected_components
 from hoopline.rosters.jobs import transfer_groups
@@ -14,12 +16,12 @@ from tests.comparison import assert_matches_sql, assert_rows
 
 
 def test_depths_along_a_chain_with_a_shortcut_and_a_cycle(spark):
-    chain = [(node, node + 1) for node in range(11)]
-    pairs = [*chain, *chain, (0, 3), (9, 1), (5, 5), (1, 99), (99, 11), (20, 0)]
-    edges = local_table(spark, pairs, schema_of(source=LONG, target=LONG))
-    nodes = spark.range(21).toDF("node")
-    expected = [(0, 0), (1, 1), (2, 2)] + [(node, node - 2) for node in range(3, 12)]
-    assert_rows(breadth_first_depths(nodes, edges, nodes.where("node = 0")), expected)
+    chain = {node: [node + 1] for node in range(11)}
+    targets = chain | {0: [1, 1, 3], 1: [2, 99], 5: [5, 6], 9: [1, 10], 11: None, 20: [0]}
+    nodes = local_table(spark, targets.items(), schema_of(node=LONG, targets=ArrayType(LONG)))
+    depths = breadth_first_depths(nodes, "node", F.col("targets"), F.col("node") == 0)
+    expected = [(0, 0), (1, 1), (2, 2), (20, None)] + [(node, node - 2) for node in range(3, 12)]
+    assert_rows(depths.drop("targets"), expected)
 
 
 @pytest.mark.parametrize("batch_size", ["1", "200"])
