@@ -1 +1 @@
-"""Evaluating earlier experiments from their log of scored hold-out players."""
+"""Logging runs of the playoff model, and evaluating them from their scored hold-out players."""

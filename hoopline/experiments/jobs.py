@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopline.experiments import breakdowns, evaluation
+from hoopline.experiments import breakdowns, evaluation, register
+from hoopline.model.settings import DEFAULT_SETTINGS, ModelSettings
 from hoopline.sources.scratch import output_folder
 from hoopline.sources.tables import read_input, write_records
 
@@ -28,6 +29,22 @@ def experiment_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.leaderboard(runs, _log(spark, data_dir))
 
 
+def log_experiment(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_name: str | None = None,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Run the playoff model on ``player_stage``, log it, and rank it among the runs logged so far.
+
+    Runs gather in the folder ``experiments`` in ``output``, a ``data_dir`` for the other jobs here.
+    """
+    folder = f"{output_folder(spark, output)}/experiments"
+    register.record_run(read_input(spark, data_dir, "player_stage"), settings, folder, run_name)
+    return experiment_leaderboard(spark, folder)
+
+
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's precision and recall at every threshold, and its ROC area."""
     return evaluation.threshold_curve(_log(spark, data_dir))
