@@ -41,20 +41,32 @@ def _across_slices(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(_SLICE)
 
 
-def _with_corrections(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], corrections: Mapping[str, Column]
+def _corrections(
+    summary: DataFrame, keys: Sequence[str], columns: Mapping[str, Column]
 ) -> DataFrame:
-    """Attach ``corrections``, computed on a ``summary`` with one row per group and slice.
-
-    They are null in the rows of a group that lies within a single slice.
-    """
+    """``columns`` computed on a ``summary`` per group and slice, for the groups that were cut."""
     n_slices = F.count("*").over(_throughout(_across_slices(keys)))
-    cut_groups = (
-        summary.withColumns({**corrections, "_n_slices": n_slices})
+    return (
+        summary.withColumns({**columns, "_n_slices": n_slices})
         .where(F.col("_n_slices") > 1)
-        .select(*keys, _SLICE, *corrections)
+        .select(*keys, _SLICE, *columns)
     )
-    return lookup(rows, F.broadcast(cut_groups), [*keys, _SLICE], null_safe=True)
+
+
+def _attach(rows: DataFrame, corrections: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The corrections are null in the rows of a group that lies within a single slice."""
+    return lookup(rows, F.broadcast(corrections), [*keys, _SLICE], null_safe=True)
+
+
+def _sums_elsewhere(summary: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """For each of a slice's sums, what the group's earlier and all its other slices add to it."""
+    across = _across_slices(keys)
+    columns = {
+        f"{prefix}_{name}": F.sum(name).over(frame(across)) - F.col(name)
+        for prefix, frame in (("_earlier", _so_far), ("_other", _throughout))
+        for name in names
+    }
+    return _corrections(summary, keys, columns)
 
 
 def _or_zero(column: str) -> Column:
@@ -75,16 +87,17 @@ def running_totals(
     sliced = _slice(df, keys, order).withColumns(
         {name: F.coalesce(amount, F.lit(0)) for name, amount in amounts.items()}
     )
-    within, across = _within_slice(keys, order), _across_slices(keys)
-    local, corrections = {}, {}
+    within = _within_slice(keys, order)
+    local, totals = {}, []
     for name in amounts:
-        for column, frame in ((name, _so_far), (f"{name}_overall", _throughout)):
-            local[column] = F.sum(name).over(frame(within))
-            corrections[f"_add_{column}"] = F.sum(name).over(frame(across)) - F.col(name)
+        overall = f"{name}_overall"
+        local[name] = F.sum(name).over(_so_far(within))
+        local[overall] = F.sum(name).over(_throughout(within))
+        totals.append((F.col(name) + _or_zero(f"_earlier_{name}")).alias(name))
+        totals.append((F.col(overall) + _or_zero(f"_other_{name}")).alias(overall))
     summary = sliced.groupBy(*keys, _SLICE).agg(*[F.sum(name).alias(name) for name in amounts])
-    corrected = _with_corrections(sliced.withColumns(local), summary, keys, corrections)
-    totals = [(F.col(column) + _or_zero(f"_add_{column}")).alias(column) for column in local]
-    return corrected.select(*df.columns, *totals)
+    elsewhere = _sums_elsewhere(summary, keys, list(amounts))
+    return _attach(sliced.withColumns(local), elsewhere, keys).select(*df.columns, *totals)
 
 
 def number_rows(
@@ -109,6 +122,7 @@ def rank_rows(
     and ranked as one row, so a very common value is as cheap as any other.
     """
     order = [F.desc(column) if desc else F.asc(column) for column, desc in descending.items()]
+    df = materialize(df)
     ties = df.groupBy(*keys, *descending).agg(F.count("*").alias("_n_tied"))
     ranks = running_totals(ties, {"_through": F.col("_n_tied")}, order, keys).select(
         *keys, *descending, (F.col("_through") - F.col("_n_tied") + 1).alias(name)
@@ -128,9 +142,8 @@ def with_previous(
     summary = sliced.groupBy(*keys, _SLICE).agg(F.max_by(value, F.struct(*order)).alias("_last"))
     carried = {"_carried": F.lag("_last").over(_across_slices(keys))}
     previous = F.when(F.col("_opens_slice"), F.col("_carried")).otherwise(F.col(name))
-    return _with_corrections(local, summary, keys, carried).select(
-        *df.columns, previous.alias(name)
-    )
+    corrected = _attach(local, _corrections(summary, keys, carried), keys)
+    return corrected.select(*df.columns, previous.alias(name))
 
 
 def consecutive_runs(
@@ -155,6 +168,8 @@ def consecutive_runs(
             F.max(F.struct(*order)).alias("last"),
         )
     )
+
+    # A slice's first run goes on from the slice before if their values agree, and is then not new.
     summary = pieces.groupBy(*keys, _SLICE).agg(
         F.max("run").alias("_n_runs"),
         F.min_by("_value", "run").alias("_opening"),
@@ -164,7 +179,7 @@ def consecutive_runs(
     summary = summary.withColumn("_n_new", F.col("_n_runs") - continues)
     earlier_runs = {"_earlier": F.sum("_n_new").over(_so_far(across)) - F.col("_n_runs")}
     return (
-        _with_corrections(pieces, summary, keys, earlier_runs)
+        _attach(pieces, _corrections(summary, keys, earlier_runs), keys)
         .groupBy(*keys, (F.col("run") + _or_zero("_earlier")).alias("run"), "_value")
         .agg(
             F.sum("n_rows").alias("n_rows"),

@@ -24,16 +24,17 @@ def latest_lines(lines: DataFrame) -> DataFrame:
 def team_stints(lines: DataFrame) -> DataFrame:
     """Each player's stints with their teams. One lasts until the next begins; the last is open."""
     sightings = player_lines(lines).select(*PLAYER_KEY, *LINE_ORDER, "team").distinct()
-    stints = consecutive_runs(sightings, ["team"], LINE_ORDER, PLAYER_KEY).select(
-        *PLAYER_KEY,
-        F.col("run").cast("int").alias("stint"),
-        "team",
-        F.col("first.scraped_at").alias("valid_from"),
-        F.col("n_rows").alias("n_lines"),
-    )
-    endings = stints.select(
-        *PLAYER_KEY, (F.col("stint") - 1).alias("stint"), F.col("valid_from").alias("valid_to")
-    )
-    return stints.join(endings.where("stint > 0"), [*PLAYER_KEY, "stint"], "left").select(
-        *PLAYER_KEY, "stint", "team", "valid_from", "valid_to", "n_lines"
+    runs = consecutive_runs(sightings, ["team"], LINE_ORDER, PLAYER_KEY)
+    # Each run counts twice: as its own stint, and as the end of the stint before.
+    run, start = F.col("run").cast("int"), F.col("first.scraped_at")
+    is_own = F.col("stint") == run
+    return (
+        runs.withColumn("stint", F.explode(F.array_remove(F.array(run - 1, run), 0)))
+        .groupBy(*PLAYER_KEY, "stint")
+        .agg(
+            F.max(F.when(is_own, F.col("team"))).alias("team"),
+            F.max(F.when(is_own, start)).alias("valid_from"),
+            F.max(F.when(~is_own, start)).alias("valid_to"),
+            F.max(F.when(is_own, F.col("n_rows"))).alias("n_lines"),
+        )
     )

@@ -12,6 +12,7 @@ from hoopline.extract.standings import TEAM_READINGS
 from hoopline.model.jobs import scale_stats, split_train_test
 from hoopline.plans.stages import season_pages, team_table
 from hoopline.reports import jobs as reports
+from hoopline.reports.guarantees import leading_lines
 from hoopline.sources.tables import read_input
 from tests.builders import changed_settings
 from tests.comparison import final_plan
@@ -51,10 +52,13 @@ def test_the_wide_table_needs_only_equi_joins_and_no_broadcast(fetches):
 
 
 def test_the_top_ten_reads_few_columns_and_sorts_nothing_whole(spark, small_data):
-    plan = final_plan(reports.top_guaranteed(spark, small_data))
+    tables = [read_input(spark, small_data, name) for name in ("players", "current_career_result")]
+    plan = final_plan(leading_lines(*tables, k=10))
     assert "ReadSchema: struct<site:string,id:string,g:bigint>" in plan
     assert "TakeOrderedAndProject" in plan
     assert not re.search("rangepartitioning|SinglePartition", plan)
+    assert "GreaterThanOrEqual(guaranteed," in plan
+    assert re.search("BroadcastHashJoin .* LeftSemi", plan)
 
 
 @pytest.mark.parametrize("job", [reports.top_guaranteed_by_position, reports.scouting_targets])

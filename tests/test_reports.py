@@ -81,3 +81,12 @@ def test_a_player_with_more_career_rows_than_places(spark, inputs, job):
     careers = [key | {"g": games} for games in [None, *range(30, 0, -1), 1, 1]]
     data = inputs(players=[key | {"age": age} for age in (20, 21)], current_career_result=careers)
     assert_matches_sql(job(spark, data), job.__name__, data)
+
+
+@pytest.mark.parametrize("amount_of_the_rest", [5, 9])
+def test_the_top_ten_look_past_a_flood_of_best_paid_copies(spark, inputs, amount_of_the_rest):
+    keys = [{"site": "s", "id": f"p{n}", "name": f"n{n}"} for n in range(30)]
+    players = [keys[-1] | {"guaranteed": 9}] * 500
+    players += [key | {"guaranteed": amount_of_the_rest} for key in keys]
+    data = inputs(players=players, current_career_result=keys)
+    assert_matches_sql(reports.top_guaranteed(spark, data), "top_guaranteed", data)
