@@ -34,6 +34,16 @@ def breadth_first_depths(
     return union_by_name(unreached.withColumn("depth", F.lit(None).cast("int")), *levels)
 
 
+def lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For the nodes numbered from 0, the lowest one that the edges ``a``-``b`` connect each to."""
+    root = np.arange(n_nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _local_roots(batch: pa.RecordBatch) -> pa.RecordBatch:
     """For each node in a batch of edges, the lowest-ranked node that those edges connect it to."""
     nodes, first, ends = np.unique(
@@ -41,12 +51,7 @@ def _local_roots(batch: pa.RecordBatch) -> pa.RecordBatch:
     )
     ranks = np.concatenate([batch["rank_a"], batch["rank_b"]])[first]
     by_rank = np.argsort(ranks, kind="stable")
-    a, b = np.split(np.argsort(by_rank)[ends], 2)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
+    root = lowest_connected(len(nodes), *np.split(np.argsort(by_rank)[ends], 2))
     nodes, ranks = nodes[by_rank], ranks[by_rank]
     return pa.record_batch({"node": nodes, "root": nodes[root], "rank": ranks[root]})
 
