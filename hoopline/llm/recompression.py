@@ -18,6 +18,8 @@ from hoopline.llm.words import Words
 
 _UNDECIDED_SHARE = 0.4
 _ANCHOR_SHARE = 0.3
+_NUMBER_MASK = 2**32 - 1
+_NO_RANK = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,8 @@ def anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     of a window, which chance seldom repeats. A window takes the lowest name among those that its
     own words decide. The few windows that decide none are named as a whole.
 
-    Returns the name, the first window and the number of windows of each stretch with one name.
+    For each occurrence of a symbol that is taken, returns its name, the first window that takes it
+    and the number of those windows.
     """
     word_hashes, starts = words.hashes(), words.window_starts(window)
     symbols = recompress(word_hashes, _rounds_for(window))
@@ -103,13 +106,14 @@ def anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
     earliest = np.maximum(symbols.decided_to[stop - 1] - window, 0)
     n_deciding = np.maximum(symbols.decided_from[first] - earliest + 1, 0)
-    unnamed = np.iinfo(np.uint64).max
-    lowest = np.full(len(words), unnamed, np.uint64)
-    np.minimum.at(lowest, ranges(earliest, n_deciding), np.repeat(top_names, n_deciding))
-
-    names = lowest[starts]
-    bare = np.flatnonzero(names == unnamed)
-    names[bare] = SpanHasher(word_hashes)(starts[bare], starts[bare] + window)
-    text = np.repeat(np.arange(len(words.counts)), np.maximum(words.counts - window + 1, 0))
-    stretches = run_offsets(names, text)
-    return names[stretches[:-1]], starts[stretches[:-1]], np.diff(stretches)
+    # The low bits number the symbols, so that the leftmost of equal names wins.
+    ranks = top_names.view(np.int64) & ~_NUMBER_MASK | np.arange(len(top_names))
+    lowest = np.full(len(words), _NO_RANK)
+    np.minimum.at(lowest, ranges(earliest, n_deciding), np.repeat(ranks, n_deciding))
+
+    chosen = lowest[starts] & _NUMBER_MASK
+    bare = np.flatnonzero(lowest[starts] == _NO_RANK)
+    chosen[bare] = len(top_names) + np.arange(len(bare))
+    names = np.append(top_names, SpanHasher(word_hashes)(starts[bare], starts[bare] + window))
+    stretches = run_offsets(chosen)
+    return names[chosen[stretches[:-1]]], starts[stretches[:-1]], np.diff(stretches)
