@@ -73,14 +73,14 @@ def from_texts(kernel: Kernel, schema: str, *more: Column) -> Column:
     return once(F.col("text").cast("string"), *more)
 
 
-def store(df: DataFrame) -> DataFrame:
-    """Compute a large step into a compressed table in the shared folder, and scan that.
+def store(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute a step into a new compressed table, by default in the shared folder, and scan that.
 
     The table outlives any executor, so Spark is told to free the step's shuffle files at once.
     Otherwise those of all steps would fill the executors' disks together.
     """
     spark = df.sparkSession
-    path, before = fresh_folder(spark, "step"), spark.conf.get(_RELEASE_SHUFFLES)
+    path, before = path or fresh_folder(spark, "step"), spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         df.write.parquet(path, compression="zstd")

@@ -6,8 +6,22 @@ The reports hold counts and digests in place of texts, so that two runs are easy
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopline.llm import decontamination, hamming_search, sharding, simhash, substrings
+from hoopline.llm import (
+    decontamination,
+    hamming_search,
+    language,
+    packing,
+    pii,
+    quality,
+    sharding,
+    simhash,
+    substrings,
+    toxicity,
+)
+from hoopline.llm.pii_patterns import PATTERN_KINDS
+from hoopline.llm.sampling import is_held_out, training_rows
 from hoopline.llm.tables import read_corpus
+from hoopline.llm.tokenizing import read_vocabulary
 from hoopline.llm.words import BLANKS
 
 _QUERY_EVERY = 50
@@ -73,3 +87,53 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.sha2(F.coalesce(spaced, F.lit("")), 256).alias("kept_sha256")
     kept = substrings.remove_repeats(read_corpus(spark, data_dir))
     return kept.select("doc_id", "n_words", "n_removed", digest)
+
+
+def _with_fold(scored: DataFrame, *columns: str) -> DataFrame:
+    return scored.select("doc_id", is_held_out().alias("held_out"), *columns)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, after learning from labels outside the held-out quarter."""
+    docs = read_corpus(spark, data_dir)
+    model = quality.fit_quality(docs, training_rows(read_corpus(spark, data_dir, "labels")))
+    return _with_fold(quality.score_quality(docs, model), "score", "predicted")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts of the kinds that have a fixed form."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def written(spans: Column | str) -> Column:
+        return F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+
+    return pii.mark_personal_data(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS],
+        _list_digest(written(of_kinds(*PATTERN_KINDS))).alias("base_sha256"),
+        F.array_join(written("spans"), ",").alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, after learning from labels outside the held-out quarter."""
+    docs = read_corpus(spark, data_dir)
+    model = toxicity.fit_toxicity(docs, training_rows(read_corpus(spark, data_dir, "labels")))
+    return _with_fold(toxicity.score_toxicity(docs, model), "score", "predicted")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Pack all documents into training sequences and steps, and tell where each piece lies."""
+    sequences = packing.pack_sequences(read_corpus(spark, data_dir), read_vocabulary(tokenizer))
+    pieces = packing.pieces_of(sequences).drop("ids")
+    steps = packing.balance_steps(sequences)
+    return pieces.join(steps, "sequence_id").select(*pieces.columns, "step")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell every document's language, after learning from those outside the held-out quarter."""
+    docs = read_corpus(spark, data_dir)
+    identified = language.identify_language(docs, language.fit_languages(training_rows(docs)))
+    return _with_fold(identified, "lang_pred", "score", "rejected")

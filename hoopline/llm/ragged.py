@@ -87,3 +87,9 @@ class SpanHasher:
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return (self._prefixes[ends] - self._prefixes[starts]) * self._inverses[starts]
+
+
+def softmax(logits: np.ndarray) -> np.ndarray:
+    """Probabilities in proportion to the exponentials along the last axis."""
+    odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
+    return odds / odds.sum(axis=-1, keepdims=True)
