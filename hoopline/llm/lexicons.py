@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from hoopline.llm.frames import text_portions
 from hoopline.llm.ragged import offsets_of, owners, run_offsets, sums
 from hoopline.llm.words import Words, alphanumeric, between, cut_strings, string_bytes
 
@@ -91,8 +92,24 @@ def _log_odds(counts: np.ndarray, lift: float) -> np.ndarray:
 
 
 def _distinct_uses(term: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    uses = np.sort(term.astype(np.int64) << 32 | text)
-    return np.divmod(uses[run_offsets(uses)[:-1]], 1 << 32)
+    uses = term.astype(np.int64) << 32 | text
+    uses.sort()
+    uses = uses[run_offsets(uses)[:-1]]
+    return (uses >> 32).astype(np.int32), uses.astype(np.int32)
+
+
+def _word_uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct plain words, and the numbers of each word and text that uses it."""
+    used, users = [], []
+    for rows in list(text_portions(texts)) or [slice(0, 0)]:
+        words = split_words(texts[rows])
+        vocabulary, entries = words.vocabulary()
+        forms = plain_forms(vocabulary)[0].dictionary_encode()
+        word, text = _distinct_uses(forms.indices.to_numpy()[entries], owners(words.offsets))
+        used.append(pa.DictionaryArray.from_arrays(word, forms.dictionary))
+        users.append(text + rows.start)
+    merged = pa.chunked_array(used).combine_chunks()
+    return merged.dictionary, merged.indices.to_numpy(), np.concatenate(users)
 
 
 def learn_lexicons(
@@ -104,11 +121,8 @@ def learn_lexicons(
     chance, so a term's odds must exceed their number. A word with a toxic stem need only be likelier
     toxic than not.
     """
-    words = split_words(texts)
-    vocabulary, entries = words.vocabulary()
-    forms = plain_forms(vocabulary)[0].dictionary_encode()
-    plain, bar = forms.dictionary, np.log(len(forms.dictionary) + 1)
-    word, text = _distinct_uses(forms.indices.to_numpy()[entries], owners(words.offsets))
+    plain, word, text = _word_uses(texts)
+    bar = np.log(len(plain) + 1)
 
     def outside_each_fold(term: np.ndarray, text: np.ndarray, n_terms: int) -> np.ndarray:
         counts = np.zeros((n_folds + 1) * 2 * n_terms, np.int32)

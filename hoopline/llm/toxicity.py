@@ -25,7 +25,8 @@ _NEAR_WORDS = 4
 _BURST_WORDS = 200
 _SIGNATURE_WORDS = 3
 _FOLDS = 5
-_LEAF_EXAMPLES = 20
+_LEAF_EXAMPLES = 5
+_MIN_VARIANCE_EXPLAINED = 0.05
 _PRIOR_STEPS = 20
 
 
@@ -157,8 +158,9 @@ def fit_toxicity(
     weights = sample.class_weights[sample.labels]
     lexicon, table = _cross_fitted(sample.texts, is_toxic)
     n_rarer = int(np.bincount(is_toxic[table["fold"].to_numpy() > 0], minlength=2).min())
+    toxic_share = float(weights @ is_toxic / max(len(is_toxic), 1))
     if not n_rarer:
-        return ToxicityModel(lexicon, float(weights @ is_toxic / max(len(is_toxic), 1)))
+        return ToxicityModel(lexicon, toxic_share)
 
     table = table.append_column("label", [is_toxic]).append_column("weight", [weights])
     examples = docs.sparkSession.createDataFrame(table).coalesce(1)
@@ -171,6 +173,9 @@ def fit_toxicity(
         maxBins=128,
         stepSize=0.3,
         minInstancesPerNode=min(_LEAF_EXAMPLES, n_rarer // 2 + 1),
+        # The trees see the marks as -1 and 1, whose variance is 4 p (1 - p).
+        minInfoGain=_MIN_VARIANCE_EXPLAINED * 4 * toxic_share * (1 - toxic_share),
+        featureSubsetStrategy="0.5",
         seed=seed,
     )
     trees = boosting.fit(examples.where("fold > 0"))
