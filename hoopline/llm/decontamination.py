@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.llm.frames import from_texts, store, unused_name, with_fields
+from hoopline.llm.frames import from_texts, store, unused_name, valid_text, with_fields
 from hoopline.llm.ragged import SpanHasher, as_lists, covered, run_offsets, sums
 from hoopline.llm.spans import replace_spans
 from hoopline.llm.words import Words, alphanumeric
@@ -128,7 +128,7 @@ def _scan(index: Broadcast, texts: pa.Array, hit_before: pa.Array, items_before:
 
 def _instalments(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
     """The distinct items in lots that exceed ``max_bytes`` by less than one item."""
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
+    items = benchmark.select(F.col("item_id").cast("string"), valid_text())
     items = items.where(F.col("text").isNotNull()).distinct()
     size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
     n_lots = math.ceil((items.agg(F.sum(size)).first()[0] or 0) / max_bytes)

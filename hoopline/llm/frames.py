@@ -34,6 +34,11 @@ def document_key() -> list[Column]:
     return [ordinal.alias("id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("variant")]
 
 
+def valid_text() -> Column:
+    """The column ``text`` as Python can read it, with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it."""
     taken = {column.lower() for column in df.columns}
@@ -70,7 +75,7 @@ def from_texts(kernel: Kernel, schema: str, *more: Column) -> Column:
 
     # Unless so marked, the call is copied into every filter on its result, and runs twice.
     once = F.arrow_udf(compute, struct).asNondeterministic()
-    return once(F.col("text").cast("string"), *more)
+    return once(valid_text(), *more)
 
 
 def store(df: DataFrame, path: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hoopline.llm.frames import store, text_portions
+from hoopline.llm.frames import store, text_portions, valid_text
 from hoopline.llm.tokenizing import ID_BYTES, Encoder, pack_ids
 from hoopline.operators.ordered import running_totals
 
@@ -133,7 +133,7 @@ def pack_sequences(
     """
     schema = StructType.fromDDL(_SEQUENCES)
     pack = partial(_pack, vocabulary=vocabulary, settings=settings, schema=to_arrow_schema(schema))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text())
     return store(texts.mapInArrow(pack, schema))
 
 

@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopline.llm.frames import valid_text
 from hoopline.operators.joins import lookup
 
 _LOTS = 2**40
@@ -52,11 +53,12 @@ def training_rows(rows: DataFrame) -> DataFrame:
 
 
 def _text() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return F.coalesce(valid_text(), F.lit(""))
 
 
 def _described(docs: DataFrame, other: Column | str) -> DataFrame:
-    return docs.select(F.xxhash64(_text()).alias("lot"), F.octet_length(_text()).alias("size"), other)
+    lot, size = F.xxhash64(_text()).alias("lot"), F.octet_length(_text()).alias("size")
+    return docs.select(lot, size, other)
 
 
 def _draw(docs: DataFrame, examples: DataFrame, bounds: SampleBounds) -> Sample:

@@ -26,6 +26,7 @@ from hoopline.llm.ragged import owners, portions, ranges, run_offsets
 from hoopline.llm.words import words_of
 from hoopline.operators.graph import connected_components, lowest_connected
 from hoopline.operators.joins import lookup
+from hoopline.operators.reshape import repeat_rows
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -37,7 +38,7 @@ _PAIRS_AT_ONCE = 1 << 19
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Each document's key, ``doc_id`` and 64-bit ``fingerprint``.
+    """Each document's key, ``doc_id``, 64-bit ``fingerprint`` and ``n_rows`` in the input.
 
     A bit is set if it is set in the XXH64 of more than half the shingles, with A-Z in lower case. A
     text of too few words is one shingle, and a text of none has the fingerprint 0.
@@ -65,8 +66,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     fingerprint = reduce(lambda a, b: a.bitwiseOR(b), map(majority, range(64)))
     return (
         hashes.groupBy(*DOCUMENT_KEY, "doc_id")
-        .agg(F.count("*").alias("n_shingles"), *votes)
-        .select(*DOCUMENT_KEY, "doc_id", fingerprint.alias("fingerprint"))
+        .agg(F.count("*").alias("n_shingles"), F.count_if(start == 0).alias("n_rows"), *votes)
+        .select(*DOCUMENT_KEY, "doc_id", fingerprint.alias("fingerprint"), "n_rows")
     )
 
 
@@ -174,15 +175,16 @@ def fingerprint_components(
 def near_duplicate_classes(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Each document's ``doc_id``, ``fingerprint`` and ``component_id``, its class's smallest id.
+    """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, its class's smallest id.
 
-    Null, empty and blank texts have the fingerprint 0 and link like any other. Rows with the same
-    id and text give one row; different texts under one id give one each. A null id takes part, and
+    Null, empty and blank texts have the fingerprint 0 and link like any other. Repeated rows are
+    repeated in the result, and an id alone links nothing. A null id takes part, and
     is the ``component_id`` only of a class without any other. Further columns are ignored.
     """
     members = store(fingerprint_components(store(fingerprints(docs, shingle_words)), max_distance))
     smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return lookup(members, smallest, ["component"]).select("doc_id", "fingerprint", "component_id")
+    classes = lookup(members, smallest, ["component"])
+    return repeat_rows(classes.select("doc_id", "fingerprint", "component_id", "n_rows"), "n_rows")
 
 
 def drop_near_duplicates(

@@ -146,3 +146,9 @@ def test_masking_odd_rows(spark):
     assert_clashes_kept(marked := pii.mark_personal_data(docs).collect())
     assert marked[0].spans == [("email", 2, 23), ("name", 30, 35)]
     assert pii.mark_personal_data(table(spark, [])).collect() == []
+
+
+def test_bytes_that_are_no_utf8_count_as_one_character(spark):
+    # The text is corrupted on purpose.
+    docs = spark.sql("SELECT concat(CAST(X'FF' AS STRING), ' 192.0.2.1') AS text")
+    assert pii.mark_personal_data(docs).select("spans").first().spans == [("ip", 2, 11)]

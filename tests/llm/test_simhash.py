@@ -61,10 +61,10 @@ def test_crowded_blocks_and_long_chains_lose_no_link(spark, max_distance):
 
 def test_odd_rows_have_classes(spark):
     found = simhash.near_duplicate_classes(with_clashes(table(spark, ODD_ROWS), "fingerprint"))
-    smallest = [8, 8, 8, 5, 5, None, 6, 6, 3, 3]
+    smallest = [8, 8, 8, 5, 5, None, 6, 6, 3, 3, 3]
     expected = [
         (key, (plain_fingerprint(text) + 2**63) % 2**64 - 2**63, first)
-        for (key, text), first in zip(dict.fromkeys(ODD_ROWS), smallest, strict=True)
+        for (key, text), first in zip(ODD_ROWS, smallest, strict=True)
     ]
     assert_rows(found, expected)
 
