@@ -1,7 +1,9 @@
 """The label and the features that are taken from the wide player table, all chosen by name."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark.ml.feature import OneHotEncoder
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,16 +11,13 @@ from pyspark.sql import functions as F
 from hoopline.functions.missing import UNKNOWN_TEXT, finite_or_zero_array
 from hoopline.operators.joins import lookup
 from hoopline.operators.ordered import number_rows
-from hoopline.schemas import WIDE_STATS
+from hoopline.schemas import LONG, TEXT, WIDE_STATS, schema_of
+from hoopline.sources.scratch import materialize
 
 # The columns that reach the tree as they are, beside the position indicators and the components.
 BASE_FEATURES = ("is_eastern", "height", "weight", "birth", "age", "exp", "in_season", "guaranteed")
 INDICATOR_PREFIX = "is_"
-MAX_POSITIONS = 10_000
-
-
-class TooManyPositions(ValueError):
-    """The position column has too many different values to give each a feature."""
+POSITION_SLOTS = schema_of(pos=TEXT, slot=LONG)
 
 
 def label() -> Column:
@@ -65,12 +64,30 @@ def vector_to_columns(df: DataFrame, vector: str, names: Sequence[str], *keep: s
     return df.withColumn("_values", vector_to_array(vector)).selectExpr(*keep, *elements)
 
 
-def distinct_positions(entries: DataFrame, at_most: int = MAX_POSITIONS) -> list[str]:
-    """All positions in code point order. Raises ``TooManyPositions`` rather than omit any."""
-    found = entries.select(position()).distinct().take(at_most + 1)
-    if len(found) > at_most:
-        raise TooManyPositions(f"the entries have more than {at_most} different positions")
-    return sorted(row[0] for row in found)
+@dataclass(frozen=True)
+class Positions:
+    """A stored table of ``size`` positions, each ``pos`` with its ``slot`` from 1 by code point."""
+
+    table: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, entries: DataFrame) -> "Positions":
+        """All positions of the entries, however many there are."""
+        found = entries.select(position().alias("pos")).distinct()
+        table = materialize(number_rows(found, "slot", ["pos"]))
+        return cls(table, table.count())
+
+    def with_indicators(self, inputs: DataFrame) -> DataFrame:
+        """Add the sparse vector ``indicators``, which is all zeros for a position not listed."""
+        categories = {"ml_attr": {"type": "nominal", "num_vals": self.size + 1}}
+        index = F.coalesce(F.col("slot") - 1, F.lit(self.size)).alias("_index", metadata=categories)
+        indexed = lookup(inputs, self.table, ["pos"]).select(*inputs.columns, index)
+        encoder = OneHotEncoder(inputCol="_index", outputCol="indicators", dropLast=True)
+        # Declared as plain numbers, the indicators are split by threshold like all other features.
+        numbers = {"ml_attr": {"num_attrs": self.size}}
+        encoded = encoder.fit(indexed).transform(indexed)
+        return encoded.withMetadata("indicators", numbers).drop("_index")
 
 
 def one_hot_positions(entries: DataFrame, inline_up_to: int = 256) -> DataFrame:
@@ -79,13 +96,15 @@ def one_hot_positions(entries: DataFrame, inline_up_to: int = 256) -> DataFrame:
     Up to ``inline_up_to`` positions become a literal, which needs no shuffle. More are joined.
     """
     own = entries.select("entry_id", position().alias("pos"))
-    try:
-        categories = F.lit(distinct_positions(entries, inline_up_to)).cast("array<string>")
+    some = sorted(row.pos for row in own.select("pos").distinct().take(inline_up_to + 1))
+    if len(some) <= inline_up_to:
+        categories = F.lit(some).cast("array<string>")
         slots = own.select("*", F.posexplode(categories).alias("slot", "category"))
         slots = slots.withColumn("slot", F.col("slot") + 1)
-    except TooManyPositions:
-        numbered = number_rows(own.select("pos").distinct().toDF("category"), "slot", ["category"])
-        every_slot = F.explode(F.sequence(F.lit(1), F.lit(numbered.count())))
+    else:
+        positions = Positions.of(entries)
+        every_slot = F.explode(F.sequence(F.lit(1), F.lit(positions.size)))
+        numbered = positions.table.withColumnRenamed("pos", "category")
         slots = lookup(own.withColumn("slot", every_slot), numbered, ["slot"], "inner")
     return slots.select(
         "entry_id",

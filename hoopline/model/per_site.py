@@ -1,49 +1,46 @@
-"""A separate playoff model for every league.
+"""A separate playoff model for every league, all fitted together by aggregates keyed by site.
 
-Most leagues have a few hundred players. Each of those is fitted inside one task, all of them in a
-single job. A league above a checked size never goes into one task: it gets a distributed fit.
+Leagues of any size take the same steps: the split, covariances for scaling and components,
+quantiles for the bins, and one pass of counts for each level of the trees. No step needs a league's
+entries in one task, and the number of steps does not depend on the number of leagues.
 """
 
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopline.functions.missing import finite_or_zero_array
-from hoopline.model import in_task
 from hoopline.model.features import BASE_FEATURES, label, position
-from hoopline.model.playoff import Holdout
-from hoopline.model.settings import ModelSettings
+from hoopline.model.settings import MAX_BINS, MAX_DEPTH, ModelSettings
 from hoopline.model.split import draw
-from hoopline.operators.concurrency import run_concurrently
-from hoopline.operators.joins import broadcast_if_small, lookup
-from hoopline.schemas import LONG, TEXT, WIDE_STATS, schema_of
-from hoopline.sources.scratch import fresh_folder
-from hoopline.sources.tables import local_table, read_table, write_table
+from hoopline.operators.joins import lookup
+from hoopline.operators.ordered import running_totals
+from hoopline.schemas import WIDE_STATS
+from hoopline.sources.scratch import materialize
 
 MIN_TRAINING_ROWS = 11
-MAX_ENTRIES_IN_ONE_TASK = 100_000
-
-_COUNTS = schema_of(site=TEXT, n_train=LONG, n_test=LONG, n_positive=LONG, n_correct=LONG)
-
-
-def _fit_in_tasks(entries: DataFrame, settings: ModelSettings) -> DataFrame:
-    def fit_site(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["order", "entry_id"], na_position="last")
-        n_test = settings.held_out_size(len(rows))
-        n_train = len(rows) - n_test
-        place = np.arange(len(rows))
-        is_train = place >= n_test if settings.shuffle else place < n_train
-        labels = rows["label"].to_numpy(dtype=bool)
-        n_correct = None
-        if n_train >= MIN_TRAINING_ROWS:
-            components = in_task.project(np.stack(rows["stats"]), is_train, settings.n_components)
-            features = np.hstack([np.stack(rows["base"]), pd.get_dummies(rows["pos"]), components])
-            n_correct = (in_task.predict(features, labels, is_train) == labels)[~is_train].sum()
-        counts = [rows["site"].iloc[0], n_train, n_test, labels[~is_train].sum(), n_correct]
-        return pd.DataFrame([counts], columns=_COUNTS.names)
-
-    packed = entries.select(
+
+# Below this variance a component is rounding noise, on which no tree should split.
+_NO_VARIANCE = 1e-9
+# An entry's first bin stands for its position. Its indicators are tests for equality with that.
+_POSITION = 0
+
+
+def _by_site(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    return lookup(rows, table, ["site", *keys], null_safe=True)
+
+
+def _in_order(place: str, value: str) -> Column:
+    """An aggregate: the group's values as an array, by their place."""
+    return F.sort_array(F.collect_list(F.struct(place, value)))[value]
+
+
+def _split(entries: DataFrame, settings: ModelSettings) -> DataFrame:
+    """What the model reads of each entry, and whether it ``is_train`` in its site's own split."""
+    rows = entries.select(
         "site",
         "entry_id",
         (draw(settings.seed) if settings.shuffle else F.col("name")).alias("order"),
@@ -52,36 +49,133 @@ def _fit_in_tasks(entries: DataFrame, settings: ModelSettings) -> DataFrame:
         finite_or_zero_array(BASE_FEATURES).alias("base"),
         finite_or_zero_array(WIDE_STATS).alias("stats"),
     )
-    return packed.groupBy("site").applyInPandas(fit_site, _COUNTS)
+    order = [F.asc_nulls_last("order"), "entry_id"]
+    numbered = running_totals(rows, {"place": F.lit(1)}, order, ["site"])
+    place, n_entries = F.col("place"), F.col("place_overall")
+    n_test = F.ceil(n_entries * Decimal(str(settings.test_share)))
+    is_train = place > n_test if settings.shuffle else place <= n_entries - n_test
+    return numbered.select("site", "label", "pos", "base", "stats", is_train.alias("is_train"))
+
+
+def _weights(covariances: np.ndarray, n_components: int) -> list[list[float]]:
+    """For each component, what it multiplies the unscaled statistics by."""
+    spread = np.sqrt(np.diag(covariances))
+    factors = 1 / np.where(spread > 0, spread, np.inf)
+    variances, axes = np.linalg.eigh(covariances * np.outer(factors, factors))
+    axes = (axes * (variances > _NO_VARIANCE)).T[::-1][:n_components]
+    return (axes * np.copysign(1, axes.sum(axis=1, keepdims=True)) * factors).tolist()
+
+
+def _with_values(rows: DataFrame, n_components: int) -> DataFrame:
+    """Replace ``base`` and ``stats`` by ``values``: the base features and the site's components."""
+
+    @F.pandas_udf("array<array<double>>")
+    def weights(matrices: pd.Series) -> pd.Series:
+        return matrices.map(lambda matrix: _weights(np.stack(matrix), n_components))
+
+    covariances = ", ".join(f"covar_pop(value, stats[{n}])" for n in range(len(WIDE_STATS)))
+    axes = (
+        rows.where("is_train")
+        .select("site", "stats", F.posexplode("stats").alias("stat", "value"))
+        .groupBy("site", "stat")
+        .agg(F.expr(f"array({covariances})").alias("line"))
+        .groupBy("site")
+        .agg(_in_order("stat", "line").alias("matrix"))
+        .select("site", weights("matrix").alias("axes"))
+    )
+
+    def component(axis: Column) -> Column:
+        terms = F.zip_with(axis, "stats", lambda weight, value: weight * value)
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    values = F.concat("base", F.transform("axes", component)).alias("values")
+    return _by_site(rows, axes).select("site", "label", "pos", "is_train", values)
+
+
+def _with_bins(rows: DataFrame) -> DataFrame:
+    """Replace ``pos`` and ``values`` by ``bins``, cut at exact quantiles of the training rows."""
+    counted = (
+        rows.where("is_train")
+        .select("site", F.posexplode("values").alias("feature", "value"))
+        .groupBy("site", "feature", "value")
+        .count()
+    )
+    amounts = {"through": F.col("count"), "rank": F.lit(1)}
+    ends_bin = (
+        f"rank_overall <= {MAX_BINS} OR through * {MAX_BINS} div through_overall"
+        f" > (through - count) * {MAX_BINS} div through_overall"
+    )
+    edges = (
+        running_totals(counted, amounts, ["value"], ["site", "feature"])
+        .where(ends_bin)
+        .groupBy("site", "feature")
+        .agg(F.collect_list("value").alias("edges"))
+        .groupBy("site")
+        .agg(_in_order("feature", "edges").alias("edges"))
+    )
 
+    def bin_of(value: Column, edges: Column) -> Column:
+        return F.size(F.filter(edges, lambda edge: edge < value)).cast("long")
 
-def _fit_distributed(entries: DataFrame, settings: ModelSettings) -> tuple:
-    holdout = Holdout.of(entries, settings)
-    if holdout.n_train < MIN_TRAINING_ROWS:
-        return holdout.n_train, *holdout.test.agg(F.count("*"), F.sum("label")).first(), None
-    counts = holdout.scores(holdout.fit(settings)).first()
-    return counts.n_train, counts.n_test, counts.n_positive, counts.tp + counts.tn
+    bins = F.concat(F.array(F.xxhash64("pos")), F.zip_with("values", "edges", bin_of))
+    return _by_site(rows, edges).select("site", "label", "is_train", bins.alias("bins"))
 
 
-def _fit_large_sites(entries: DataFrame, large: DataFrame, settings: ModelSettings) -> DataFrame:
-    """Each large site's entries go to a folder of their own, so that its fit reads no others."""
-    spark, folder = entries.sparkSession, fresh_folder(entries.sparkSession, "large-sites")
-    write_table(lookup(entries, large, ["site"], "inner"), folder, ["site_no"])
+def _impurity(size: Column, positives: Column) -> Column:
+    return positives * ((size - positives) / F.greatest(size, F.lit(1)))
 
-    def fit_site(site) -> tuple:
-        own = read_table(spark, f"{folder}/site_no={site.site_no}", entries.schema)
-        return site.site, *_fit_distributed(own, settings)
 
-    return local_table(spark, run_concurrently(spark, fit_site, large.toLocalIterator()), _COUNTS)
+def _best_splits(rows: DataFrame) -> DataFrame:
+    """For each site and node, the ``feature`` and ``bin`` that lower the Gini impurity most."""
+    counts = (
+        rows.where("is_train")
+        .select("site", "node", "label", F.posexplode("bins").alias("feature", "bin"))
+        .groupBy("site", "node", "feature", "bin")
+        .agg(F.count("*").alias("size"), F.sum("label").alias("positives"))
+    )
+    feature = Window.partitionBy("site", "node", "feature")
+    is_position = F.col("feature") == _POSITION
+    whole, left = [], []
+    for count in map(F.col, ("size", "positives")):
+        whole.append(F.sum(count).over(feature))
+        left.append(F.when(is_position, count).otherwise(F.sum(count).over(feature.orderBy("bin"))))
+    after = _impurity(*left) + _impurity(whole[0] - left[0], whole[1] - left[1])
+    return (
+        counts.withColumns({"before": _impurity(*whole), "after": after})
+        .where("after < before")
+        .groupBy("site", "node")
+        .agg(F.min(F.struct("after", "feature", "bin")).alias("best"))
+        .select("site", "node", "best.feature", "best.bin")
+    )
+
+
+def _with_leaves(rows: DataFrame) -> DataFrame:
+    """Grow all trees a level at a time, and add the ``node`` in which each entry ends up."""
+    own_bin, cut = F.col("bins")[F.col("feature")], F.col("bin")
+    goes_right = F.when(F.col("feature") == _POSITION, own_bin != cut).otherwise(own_bin > cut)
+    child = 2 * F.col("node") + F.coalesce(goes_right.cast("int"), F.lit(0))
+    rows = rows.withColumn("node", F.lit(1))
+    for _ in range(MAX_DEPTH):
+        rows = materialize(rows)
+        split = _by_site(rows, _best_splits(rows), "node")
+        rows = split.withColumn("node", child).select(*rows.columns)
+    return rows
 
 
-def scores_per_site(
-    entries: DataFrame, settings: ModelSettings, max_in_one_task: int = MAX_ENTRIES_IN_ONE_TASK
-) -> DataFrame:
+def scores_per_site(entries: DataFrame, settings: ModelSettings) -> DataFrame:
     """Each site's split sizes and test accuracy; null where it has too few rows for a model."""
-    sizes = entries.groupBy("site").agg(F.count("*").alias("n"), F.min("entry_id").alias("site_no"))
-    large = broadcast_if_small(sizes.where(F.col("n") > max_in_one_task).drop("n"))
-    counts = _fit_in_tasks(lookup(entries, large, ["site"], "left_anti"), settings)
-    if not large.isEmpty():
-        counts = counts.unionByName(_fit_large_sites(entries, large, settings))
+    rows = materialize(_split(entries, settings))
+    rows = _with_leaves(_with_bins(materialize(_with_values(rows, settings.n_components))))
+    is_train, is_positive = F.col("is_train"), F.col("label") == 1
+    leaves = rows.groupBy("site", "node").agg(
+        F.count_if(is_train).alias("n_train"),
+        F.count_if(~is_train).alias("n_test"),
+        F.count_if(~is_train & is_positive).alias("n_positive"),
+        (2 * F.count_if(is_train & is_positive) > F.count_if(is_train)).alias("says_yes"),
+    )
+    n_correct = F.sum(F.expr("IF(says_yes, n_positive, n_test - n_positive)"))
+    counts = leaves.groupBy("site").agg(
+        *[F.sum(name).alias(name) for name in ("n_train", "n_test", "n_positive")],
+        F.when(F.sum("n_train") >= MIN_TRAINING_ROWS, n_correct).alias("n_correct"),
+    )
     return counts.withColumn("accuracy", F.col("n_correct") / F.col("n_test"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.model.components import variance_shares
-from hoopline.model.features import distinct_positions, model_inputs
+from hoopline.model.features import Positions, model_inputs
 from hoopline.model.playoff import Holdout, fit_model, training_layout
 from hoopline.model.settings import ModelSettings
 from hoopline.operators.concurrency import run_concurrently
@@ -76,7 +76,7 @@ def cross_validate(entries: DataFrame, n_folds: int, settings: ModelSettings) ->
     """
     if n_folds < 2:
         raise ValueError("cross-validation needs at least two folds")
-    positions = distinct_positions(entries)
+    positions = Positions.of(entries)
     fold_of_team = team_folds(entries, n_folds, settings.seed).alias("fold")
     inputs = model_inputs(entries, "site", "team", fold_of_team)
 
@@ -85,7 +85,7 @@ def cross_validate(entries: DataFrame, n_folds: int, settings: ModelSettings) ->
         if train.isEmpty():
             predicted = test.withColumn("prediction", F.lit(0))
         else:
-            predicted = fit_model(train, positions, settings).predict(test)
+            predicted = fit_model(train, positions, settings).predict(test.select(*inputs.columns))
         return materialize(
             predicted.groupBy("site", "team", "fold").agg(
                 F.count("*").alias("n_entries"),
@@ -94,7 +94,7 @@ def cross_validate(entries: DataFrame, n_folds: int, settings: ModelSettings) ->
             )
         )
 
-    with training_layout(inputs, entries.count()) as cached:
+    with training_layout(inputs, positions, entries.count()) as cached:
         folds = range(1, n_folds + 1)
         results = run_concurrently(entries.sparkSession, lambda n: validate(cached, n), folds)
     return union_by_name(*results)

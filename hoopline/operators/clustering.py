@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hoopline.operators.concurrency import run_concurrently
+from hoopline.operators.layout import fixed_layout
 from hoopline.sources.scratch import materialize
 
-_RESTARTS = 3
-_POINTS_PER_RESTART = 50_000
+_RESTARTS = 8
 _MAX_SHARE_MISPLACED = 0.02
+_MAX_SHARE_TO_GAIN = 0.001
 
 
 def _squared_distances(centres: Sequence[Sequence[float]]) -> Column:
@@ -30,22 +31,15 @@ def _nearest(distances: Column) -> Column:
 
 
 def _starting_centres(points: DataFrame, n_points: int, k: int, seed: int) -> list[list[float]]:
-    """The best of several MLlib runs on a sample, which is enough to find where to start.
+    """The centres of the cheapest of several MLlib runs, each seeded and fitted on all points."""
+    vectors = points.select("id", array_to_vector("point").alias("features"))
+    with fixed_layout(vectors, "id", n_points) as arranged:
 
-    The sample and its arrangement follow from the ids, so a rerun starts from the same centres.
-    """
-    drawn = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n_points)) < _POINTS_PER_RESTART
-    sample = points.where(drawn).repartition(2, "id").sortWithinPartitions("id")
-    sample = sample.select(array_to_vector("point").alias("features")).persist()
-
-    def fit(restart: int) -> KMeansModel:
-        # The block solver fails when there are fewer than k distinct points.
-        return KMeans(k=k, seed=seed + restart, solver="row").fit(sample)
+        def fit(restart: int) -> KMeansModel:
+            # The block solver fails when there are fewer than k distinct points.
+            return KMeans(k=k, seed=seed + restart, solver="row").fit(arranged)
 
-    try:
         models = run_concurrently(points.sparkSession, fit, range(_RESTARTS))
-    finally:
-        sample.unpersist()
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 
@@ -61,8 +55,9 @@ def _extra_centre(groups: Sequence[Row]) -> list[float] | None:
 def k_means(points: DataFrame, k: int, seed: int) -> DataFrame:
     """Give each ``id`` and ``point`` a ``group`` and its ``distance`` to that group's mean.
 
-    Lloyd steps run over all points until hardly any would change group. Groups are numbered from 1
-    by falling size, and there are fewer than ``k`` only with fewer distinct points.
+    Lloyd steps go on until hardly any point would change group and the cost would hardly fall.
+    Groups are numbered from 1 by falling size, and there are fewer than ``k`` only with fewer
+    distinct points.
     """
     points = materialize(points)
     n_points = points.count()
@@ -85,7 +80,10 @@ def k_means(points: DataFrame, k: int, seed: int) -> DataFrame:
             continue
         number = F.array_position(F.lit([group.centre for group in groups]), F.col("centre"))
         numbered = assigned.withColumn("group", number.cast("int")).drop("centre")
-        to_means = _squared_distances(centres)
-        n_misplaced = numbered.agg(F.count_if(_nearest(to_means) != F.col("group"))).first()[0]
-        if n_misplaced <= _MAX_SHARE_MISPLACED * n_points:
-            return numbered.withColumn("distance", F.sqrt(F.element_at(to_means, F.col("group"))))
+        numbered = numbered.withColumn("to_means", _squared_distances(centres))
+        own, least = F.element_at("to_means", F.col("group")), F.array_min("to_means")
+        is_settled = (F.count_if(own > least) <= _MAX_SHARE_MISPLACED * n_points) & (
+            F.sum(own - least) <= _MAX_SHARE_TO_GAIN * F.sum(own)
+        )
+        if numbered.agg(is_settled).first()[0]:
+            return numbered.withColumn("distance", F.sqrt(own)).drop("to_means")

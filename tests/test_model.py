@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hoopline.model import jobs, per_site
 from hoopline.model.features import model_inputs
@@ -86,7 +87,7 @@ def test_the_rules_reproduce_their_counts(spark, model, league):
 def test_importances_are_shares_of_the_fall_in_impurity(spark, model):
     nodes = {node.path: node for node in tree_rules(spark, model).collect()}
     cost = {path: plain_model.impurity(n.n_rows, n.n_positive) for path, n in nodes.items()}
-    falls = dict.fromkeys(model.feature_names, 0.0)
+    falls = dict.fromkeys(model.feature_names(range(model.tree.numFeatures)).values(), 0.0)
     for path, node in nodes.items():
         if node.feature:
             falls[node.feature] += cost[path] - cost[path + "L"] - cost[path + "R"]
@@ -122,6 +123,20 @@ def test_a_planted_label_is_recovered(spark, inputs):
     assert (first, second) == ((1, "is_C", 1.0), (2, "age", 0.0))
 
 
+def test_every_one_of_very_many_positions_is_a_feature(spark, inputs):
+    rare = [{"entry_id": n, "name": "b", "pos": f"P{n}", "playoff": 0} for n in range(10_000)]
+    last = [{"entry_id": -n, "name": "a", "pos": "Z", "playoff": 1} for n in range(1, 21)]
+    settings = ModelSettings(test_share=0.95, shuffle=False)
+    ranked = jobs.feature_importance(spark, inputs(player_stage=rare + last), settings).collect()
+    assert ranked[0] == (1, "is_Z", 1.0)
+    assert [row.feature for row in ranked[-3:]] == ["is_P0", "is_P1", "is_P10"]
+
+
+def test_a_single_entry_is_predicted_without_a_tree(spark, inputs):
+    scores = jobs.playoff_model(spark, inputs(player_stage=[{"entry_id": 1, "playoff": 1}])).first()
+    assert scores[:8] == (0, 1, 1, 0, 0, 1, 0, 0.0)
+
+
 def test_one_class_and_an_unseen_position_can_be_scored(spark, inputs):
     rows = [row | {"playoff": 0} for row in planted_entries(20)]
     stage = read_input(spark, inputs(player_stage=rows), "player_stage")
@@ -167,12 +182,20 @@ def test_models_per_site_match_brute_force(spark, medium_data, entries):
 
 
 @pytest.mark.parametrize("shuffle", [True, False])
-def test_a_large_site_gets_the_same_model_from_a_distributed_fit(spark, inputs, shuffle):
+def test_sites_of_all_sizes_get_their_own_models(spark, inputs, many_partitions, shuffle):
     rows = planted_entries(300, "large/../site") + planted_entries(13, "tiny", 300)
     rows += [row | {"playoff": 1} for row in planted_entries(14, "winners", 400)]
+    rows += planted_entries(1, "alone", 500)
     stage = read_input(spark, inputs(player_stage=rows), "player_stage")
-    settings = ModelSettings(shuffle=shuffle)
-    in_tasks = per_site.scores_per_site(stage, settings)
+    scores = per_site.scores_per_site(stage, ModelSettings(shuffle=shuffle))
     expected = [("large/../site", 240, 1.0), ("tiny", 10, None), ("winners", 11, 1.0)]
-    assert_rows(in_tasks.select("site", "n_train", "accuracy"), expected)
-    assert_rows(per_site.scores_per_site(stage, settings, max_in_one_task=100), in_tasks)
+    assert_rows(scores.select("site", "n_train", "accuracy"), [*expected, ("alone", 0, None)])
+
+
+def test_a_hot_site_spread_over_tasks_matches_brute_force(spark, medium_data, many_partitions):
+    stage = read_input(spark, medium_data, "player_stage")
+    twice = stage.withColumn("site", F.explode(F.lit(["hot", "twin"])))
+    hot, twin = per_site.scores_per_site(twice, DEFAULT_SETTINGS).collect()
+    expected = plain_model.held_out_hits(plain_model.prepare(plain_model.read_entries(medium_data)))
+    assert hot[1:] == twin[1:]
+    assert hot.accuracy == pytest.approx(expected.mean(), abs=ACCURACY_TOLERANCE)

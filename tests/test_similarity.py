@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql.types import ArrayType
 
 from hoopline.model import jobs
-from hoopline.operators import clustering
 from hoopline.operators.clustering import k_means
 from hoopline.operators.neighbours import nearest_neighbours
 from hoopline.schemas import DOUBLE, LONG, schema_of
@@ -75,11 +74,11 @@ def test_every_distinct_point_can_fill_a_group(spark, n_distinct):
     assert np.allclose(groups.distance, 0)
 
 
-def test_points_outside_the_starting_sample_still_get_their_groups(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "_POINTS_PER_RESTART", 20)
-    points = [[0, 0]] * 3000 + [[50, 0], [52, 0], [-70, 1]]
-    groups = k_means(as_table(spark, points), 3, seed=1).where("id >= 2999").drop("point")
-    assert sorted(groups.collect()) == [(2999, 1, 0), (3000, 2, 1), (3001, 2, 1), (3002, 3, 0)]
+def test_rare_far_points_among_very_many_get_their_own_groups(spark):
+    cloud = np.random.default_rng(0).normal(size=(60_000, 2))
+    points = np.vstack([cloud, [[5000, 0], [5002, 0], [-7000, 1]]])
+    groups = k_means(as_table(spark, points), 3, seed=1).where("group > 1").drop("point")
+    assert sorted(groups.collect()) == [(60_000, 2, 1), (60_001, 2, 1), (60_002, 3, 0)]
 
 
 def test_a_single_point_forms_a_group(spark):
