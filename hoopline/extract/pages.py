@@ -5,7 +5,7 @@ fetch. The log dwarfs everything derived from it, so it is scanned once however
 wanted, and pages are reduced to those readings before versions are compared.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property
 
@@ -83,6 +83,23 @@ def with_address(df: DataFrame) -> DataFrame:
     return df.withColumns(_address())
 
 
+def _kinds(readings: Sequence[Reading]) -> list[str]:
+    """The kinds of page that have any of the readings; none if that is all kinds."""
+    limited = all(reading.kinds for reading in readings)
+    return sorted({kind for reading in readings for kind in reading.kinds}) if limited else []
+
+
+def read_versions(fetches: DataFrame, *readings: Reading) -> DataFrame:
+    """Like ``read_current``, but with a row for every good fetch."""
+    pages = with_address(good_fetches(fetches, *_kinds(readings)))
+    values = [
+        (F.when(F.col("kind").isin(*r.kinds), r.value) if r.kinds else r.value).alias(r.column)
+        for r in readings
+    ]
+    pages = pages.withColumn("_body", markup.body(F.col("html")))
+    return pages.select("url", "kind", *FETCH_ORDER, *values)
+
+
 def read_current(fetches: DataFrame, *readings: Reading) -> DataFrame:
     """One row per current page: ``url``, ``kind``, ``fetched_at``, ``fetch_id`` and the readings.
 
@@ -90,8 +107,6 @@ def read_current(fetches: DataFrame, *readings: Reading) -> DataFrame:
     are taken early, in the scan, and no markup is shuffled. A standings page is polled and can have
     any number of versions. Each task keeps only its latest, and the winner alone is read, late.
     """
-    limited = all(reading.kinds for reading in readings)
-    kinds = sorted({kind for reading in readings for kind in reading.kinds}) if limited else []
     kind, html = F.col("kind"), F.col("html")
     polled, body = kind == urls.STANDINGS, markup.body(html)
 
@@ -107,7 +122,7 @@ def read_current(fetches: DataFrame, *readings: Reading) -> DataFrame:
         early["html"] = F.when(polled, html)
 
     versions = (
-        with_address(good_fetches(fetches, *kinds))
+        with_address(good_fetches(fetches, *_kinds(readings)))
         .withColumn("_body", F.when(~polled, body))
         .withColumns(early)
         .select("url", "kind", *FETCH_ORDER, *early)

@@ -20,8 +20,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file rather than a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isFile()
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def has_marker(spark: SparkSession, path: str) -> bool:
-    """Whether a file exists at ``path``."""
+    """Whether a file or folder exists at ``path``."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 

@@ -5,6 +5,7 @@ midway therefore leaves the previous state readable. A ``snapshot`` folder holds
 a ``changes`` folder only the keys that one merge touched. One writer at a time is assumed.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,10 +15,11 @@ from pyspark.sql.types import StructType
 
 from hoopline.operators.joins import lookup
 from hoopline.schemas import BOOLEAN, LONG, schema_of
-from hoopline.sources.files import marked_folders, write_marker
+from hoopline.sources.files import marked_folders, read_marker, write_marker
 from hoopline.sources.tables import local_table, read_table
 
 _COMMITTED = "_COMMITTED"
+_RECENT = "_RECENT"
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 _CHANGE_FIELDS = schema_of(_removed=BOOLEAN, _version=LONG).fields
@@ -28,7 +30,8 @@ class KeyedTable:
     """The table under ``root``, whose rows are replaced by their ``keys``.
 
     After ``compact_after`` merges a new snapshot is written, which bounds what a read must combine.
-    Nothing is ever deleted; ``superseded`` tells the table's owner which folders can go.
+    Nothing is ever deleted; ``superseded`` tells the table's owner which folders can go. Files
+    are ordered by the column ``sorted_by``, if any, so that a filter on it skips most of each.
     """
 
     spark: SparkSession
@@ -36,10 +39,11 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     compact_after: int = 16
+    sorted_by: str | None = None
 
     def version(self) -> int | None:
         """The number of the last finished write, or None if there has been none."""
-        return max((version for _, version in self._folders()), default=None)
+        return max((version for _, version in self._recent()), default=None)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows now, or as they were after version ``as_of``."""
@@ -100,9 +104,22 @@ class KeyedTable:
         names = [name.split("-") for name in marked_folders(self.spark, self.root, _COMMITTED)]
         return [(kind, int(version)) for kind, version in names]
 
+    def _recent(self) -> list[tuple[str, int]]:
+        """The last folders, oldest first, from a note that saves listing them all.
+
+        The note is blank while a write is being committed, so it is never out of date.
+        """
+        try:
+            return json.loads(read_marker(self.spark, f"{self.root}/{_RECENT}") or "")
+        except json.JSONDecodeError:
+            return sorted(self._folders(), key=lambda folder: folder[::-1])
+
     def _layers(self, as_of: int | None) -> tuple[int | None, list[int]]:
         """The version of the latest snapshot, and those of the merges since."""
-        visible = [(kind, n) for kind, n in self._folders() if as_of is None or n <= as_of]
+        folders = self._recent()
+        if folders and as_of is not None and as_of < folders[-1][1] - 1:
+            folders = self._folders()
+        visible = [(kind, n) for kind, n in folders if as_of is None or n <= as_of]
         snapshot = max((n for kind, n in visible if kind == _SNAPSHOT), default=None)
         return snapshot, sorted(n for _, n in visible if snapshot is None or n > snapshot)
 
@@ -112,6 +129,12 @@ class KeyedTable:
         return read_table(self.spark, self._path(_SNAPSHOT, version), self.schema)
 
     def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
-        path = self._path(kind, version)
+        path, note = self._path(kind, version), f"{self.root}/{_RECENT}"
+        if self.sorted_by:
+            rows = rows.repartition(self.sorted_by).sortWithinPartitions(self.sorted_by)
         rows.write.parquet(path, mode="overwrite")
+        folders = [*self._recent(), (kind, version)]
+        oldest = max((n for each, n in folders if each == _SNAPSHOT and n < version), default=0)
+        write_marker(self.spark, note)
         write_marker(self.spark, f"{path}/{_COMMITTED}")
+        write_marker(self.spark, note, json.dumps([each for each in folders if each[1] >= oldest]))

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current while pages, lines and scores arrive.
 
 Rows can come days late, twice or out of order, and none may be dropped. So there are no watermarks,
-and every result is the same however the input is batched. State holds one small record per key; use
-the RocksDB state store when there are many.
+and every result is the same however the input is batched. State therefore keeps every key for
+good, with figures but never markup, and lives in RocksDB unless the session names another store.
 """

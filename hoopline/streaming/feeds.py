@@ -1,18 +1,31 @@
 """Where streams come from, and how their updates reach a stored table."""
 
+import hashlib
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from hoopline.sources.files import has_marker, write_marker
+from hoopline.sources.files import has_marker, is_file, read_marker, size_in_bytes, write_marker
 from hoopline.sources.keyed_table import KeyedTable
-from hoopline.sources.scratch import materialize
 from hoopline.sources.tables import input_path, read_input, read_table
 
+_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+
+# State grows with the keys, so it lives on the executors' disks and not on their heaps.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -28,13 +41,28 @@ class LiveTable:
 
 
 def follow_folder(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType, bytes_per_batch: float = math.inf
 ) -> DataFrame:
-    """A stream of the Parquet files that are in ``folder`` or land there later."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """A stream of the Parquet files that are in ``folder`` or land there later.
+
+    A batch has whole files: up to ``bytes_per_batch``, and never more than suits the cluster.
+    """
+    most = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.option("maxBytesPerTrigger", int(min(bytes_per_batch, most)) or 1)
+    return reader.schema(schema).parquet(folder)
+
+
+def _land(spark: SparkSession, file: str, schema: StructType, landing: str, n_pieces: int) -> None:
+    """Cut a file into pieces in a folder of its own, unless that was done before."""
+    folder = f"{landing}/{hashlib.sha256(file.encode()).hexdigest()}"
+    size, landed_size = str(size_in_bytes(spark, file)), read_marker(spark, f"{folder}/_LANDED")
+    if not landed_size:
+        rows = read_table(spark, file, schema)
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_pieces))
+        writer.parquet(folder, "overwrite")
+        write_marker(spark, f"{folder}/_LANDED", size)
+    elif landed_size != size:
+        raise ValueError(f"{file} has changed since it was streamed; new rows need new files")
 
 
 def replay(
@@ -45,19 +73,43 @@ def replay(
     batches: int,
     files_per_batch: int = 1,
 ) -> DataFrame:
-    """An input table as a stream of about ``batches`` batches.
+    """An input table as a stream of about ``batches`` batches, or more if those would be too large.
 
-    A file source cannot divide a file between batches. A table of too few files is therefore cut
-    into smaller ones under ``landing``, once. Any other table is streamed from where it lies.
+    A folder is followed where it lies. A file source can neither follow nor divide a single file,
+    so that is cut into pieces under ``landing``. A checkpoint keeps one source for life: a stream
+    that began with the landing folder gets all later files through it too.
     """
-    table, folder = read_input(spark, data_dir, name), input_path(data_dir, name)
-    if len(table.inputFiles()) < max(batches, 2):
-        if not has_marker(spark, f"{landing}/_LANDED"):
-            rows_per_file = math.ceil(table.count() / (batches * files_per_batch))
-            table.write.option("maxRecordsPerFile", rows_per_file).parquet(landing, "overwrite")
-            write_marker(spark, f"{landing}/_LANDED")
-        table, folder = read_table(spark, landing, table.schema), landing
-    return follow_folder(spark, folder, table.schema, math.ceil(len(table.inputFiles()) / batches))
+    table, source = read_input(spark, data_dir, name), input_path(data_dir, name)
+    schema, files, size = table.schema, table.inputFiles(), size_in_bytes(spark, source)
+    if is_file(spark, source) or has_marker(spark, landing):
+        for file in files:
+            _land(spark, unquote(file), schema, landing, batches * files_per_batch)
+        source, size = f"{landing}/*", size_in_bytes(spark, landing)
+        files = read_table(spark, source, schema).inputFiles()
+    half_a_file = size / max(2 * len(files), 1)
+    return follow_folder(spark, source, schema, size / batches + half_a_file)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a batch reads more than once, and leave nothing behind."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts. Those that the caller made prevail."""
+    missing = _STATE_STORE.keys() - spark.conf.getAll.keys()
+    try:
+        for name in missing:
+            spark.conf.set(name, _STATE_STORE[name])
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
 
 
 def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
@@ -75,11 +127,20 @@ def start_updates(
 ) -> StreamingQuery:
     """Hand the changed rows of a streaming aggregate to ``apply``, batch by batch.
 
-    Each batch is stored first. Spark commits a batch's state only as its rows are read, and
+    Each batch is cached whole first. Spark commits a batch's state only as its rows are read, and
     ``apply`` may read them twice, or not at all when the batch is a replay.
     """
-    writer = updates.writeStream.outputMode("update")
-    return start(writer.foreachBatch(lambda rows, n: apply(materialize(rows), n)), folder, every)
+
+    def apply_to_cached(batch: DataFrame, batch_id: int) -> None:
+        # Spark fails to plan a write from a cached batch that still carries the state's sort order.
+        n_partitions = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        with cached(batch.coalesce(n_partitions)) as rows:
+            rows.write.save(format="noop", mode="append")
+            apply(rows, batch_id)
+
+    writer = updates.writeStream.outputMode("update").foreachBatch(apply_to_cached)
+    with _state_on_disk(updates.sparkSession):
+        return start(writer, folder, every)
 
 
 def upsert_updates(

@@ -1,6 +1,7 @@
 """Jobs that stream an input table in ``batches`` and return the table that they maintain.
 
-Run again with the same ``output``, a job resumes from its checkpoint.
+Run again with the same ``output``, a job resumes from its checkpoint and takes in the files that
+have been added to the table since.
 """
 
 from pyspark.sql import DataFrame, SparkSession

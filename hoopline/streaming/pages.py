@@ -6,17 +6,16 @@ from pyspark.sql.types import StructType
 
 from hoopline.extract.pages import (
     FETCH_ORDER,
-    good_fetches,
     is_good_fetch,
     of_seasons,
     read_current,
+    read_versions,
 )
 from hoopline.extract.player_pages import season_readings, season_stats
 from hoopline.extract.standings import TEAM_READINGS, teams_with_playoff_flag
 from hoopline.functions import urls
 from hoopline.schemas import TEAM_STAGE, TIMESTAMP, schema_of
 from hoopline.sources.keyed_table import KeyedTable
-from hoopline.sources.scratch import materialize
 from hoopline.streaming.feeds import LiveTable, start_updates, upsert_updates
 
 _DATED_TEAMS = StructType(TEAM_STAGE.fields + schema_of(as_of=TIMESTAMP).fields)
@@ -27,22 +26,20 @@ def follow_teams(
 ) -> LiveTable:
     """Keep the team table current.
 
-    The state holds each site's current standings page and playoffs page. Whichever of the two
-    arrives, the site's teams are rebuilt from both and replace its stored ones.
+    The state holds the lines of each site's current standings page and playoffs page. Whichever of
+    the two arrives, the site's teams are rebuilt from both and replace its stored ones.
     """
+    versions = read_versions(of_seasons(fetches, season), *TEAM_READINGS)
+    page, order = F.struct(*versions.columns), F.struct(*FETCH_ORDER)
     kinds = (urls.STANDINGS, urls.PLAYOFFS)
-    url, fetch = F.col("url"), F.struct(*fetches.columns)
-    latest = [F.max_by(fetch, F.when(urls.is_kind(url, k), F.struct(*FETCH_ORDER))) for k in kinds]
-    sites = (
-        good_fetches(of_seasons(fetches, season), *kinds)
-        .groupBy(urls.site_of(url).alias("site"))
-        .agg(F.array(*latest).alias("pages"))
-    )
+    latest = [F.max_by(page, F.when(F.col("kind") == kind, order)) for kind in kinds]
+    site = urls.site_of(F.col("url")).alias("site")
+    sites = versions.groupBy(site).agg(F.array(*latest).alias("pages"))
     table = KeyedTable(fetches.sparkSession, f"{folder}/table", _DATED_TEAMS, ["site"])
 
     def rebuild(changed: DataFrame, batch_id: int) -> None:
-        pages = materialize(read_current(changed.select(F.inline("pages")), *TEAM_READINGS))
-        table.merge(teams_with_playoff_flag(pages, season), removed=changed, version=batch_id)
+        teams = teams_with_playoff_flag(changed.select(F.inline("pages")), season)
+        table.merge(teams, removed=changed, version=batch_id)
 
     return LiveTable(start_updates(sites, rebuild, folder, every), table.read)
 

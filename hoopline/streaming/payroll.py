@@ -1,6 +1,6 @@
 """Team payrolls that follow the roster feed while players move."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.functions import markup
@@ -10,10 +10,11 @@ from hoopline.operators.selection import last_per_key
 from hoopline.rosters.lines import LINE_ORDER, PLAYER_KEY, player_lines
 from hoopline.schemas import LONG, TEXT, schema_of
 from hoopline.sources.keyed_table import KeyedTable
-from hoopline.sources.scratch import materialize
-from hoopline.streaming.feeds import LiveTable, start_updates
+from hoopline.streaming.feeds import LiveTable, cached, start_updates
 
+_BUCKETS = 4096
 _TEAM_KEY = ("site", "team")
+_PLAYERS = schema_of(site=TEXT, link=TEXT, team=TEXT, guaranteed=LONG, bucket=LONG)
 _PAYROLLS = schema_of(site=TEXT, team=TEXT, n_players=LONG, payroll=LONG)
 
 
@@ -27,24 +28,35 @@ def _per_team(figures: DataFrame) -> DataFrame:
     return figures.groupBy(*_TEAM_KEY).agg(*sums)
 
 
+def _in_buckets_of(players: DataFrame) -> Column:
+    """A filter that reaches the Parquet scan. Its list is never longer than ``_BUCKETS``."""
+    buckets = players.agg(F.collect_set("bucket")).first()[0]
+    return F.expr(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+
+
 def follow_payrolls(lines: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep each team's head count and payroll current, counting every player's last line.
 
     A batch takes back what its players contributed before and adds what they contribute now, so no
     team is summed afresh. It reads both tables as of the batch before, which makes a replay safe.
+    Players are stored in the order of a hash bucket, and only the batch's buckets are read.
     """
+    spark = lines.sparkSession
     amount = parse_money(markup.text(F.col("guaranteed"))).alias("guaranteed")
     narrow = player_lines(lines).select(*PLAYER_KEY, *LINE_ORDER, "team", amount)
     latest = last_per_key(narrow, PLAYER_KEY, LINE_ORDER).drop(*LINE_ORDER)
-    players = KeyedTable(lines.sparkSession, f"{folder}/players", latest.schema, PLAYER_KEY)
-    payrolls = KeyedTable(lines.sparkSession, f"{folder}/table", _PAYROLLS, _TEAM_KEY)
+    players = KeyedTable(spark, f"{folder}/players", _PLAYERS, PLAYER_KEY, sorted_by="bucket")
+    payrolls = KeyedTable(spark, f"{folder}/table", _PAYROLLS, _TEAM_KEY)
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        before = lookup(players.read(batch_id - 1), changed, PLAYER_KEY, "left_semi")
-        shifts = materialize(_per_team(_contribution(changed, 1).union(_contribution(before, -1))))
-        stored = lookup(payrolls.read(batch_id - 1), shifts, _TEAM_KEY, "left_semi")
-        staffed = _per_team(stored.unionByName(shifts)).where(F.col("n_players") > 0)
-        payrolls.merge(staffed, removed=shifts, version=batch_id)
+        changed = changed.withColumn("bucket", F.pmod(F.xxhash64(*PLAYER_KEY), F.lit(_BUCKETS)))
+        nearby = players.read(batch_id - 1).where(_in_buckets_of(changed))
+        before = lookup(nearby, changed, PLAYER_KEY, "left_semi")
+        shifts = _per_team(_contribution(changed, 1).union(_contribution(before, -1)))
+        with cached(shifts):
+            stored = lookup(payrolls.read(batch_id - 1), shifts, _TEAM_KEY, "left_semi")
+            staffed = _per_team(stored.unionByName(shifts)).where(F.col("n_players") > 0)
+            payrolls.merge(staffed, removed=shifts, version=batch_id)
         players.merge(changed, version=batch_id)
 
     return LiveTable(start_updates(latest, apply, folder, every), payrolls.read)

@@ -2,14 +2,19 @@
 
 import itertools
 import math
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hoopline.model.features import model_inputs
 from hoopline.model.playoff import PlayoffModel
 from hoopline.schemas import INPUT_TABLES
+from hoopline.sources import keyed_table
 from hoopline.sources.keyed_table import KeyedTable
+from hoopline.sources.scratch import shared_folder
 from hoopline.sources.tables import read_input
 from hoopline.streaming import jobs, pages, payroll, scoring
 from hoopline.streaming.feeds import follow_folder
@@ -24,7 +29,7 @@ from tests.builders import (
     standings_row,
     write_file,
 )
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_sql, assert_rows
 
 
 @pytest.fixture
@@ -125,3 +130,57 @@ def test_a_table_of_many_files_is_streamed_in_place(spark, tmp_path, output):
         write_file(path, "roster_lines", [line(number, "doe", f"T{number}", guaranteed="1")])
     assert_rows(jobs.stream_team_payroll(spark, str(tmp_path), output, 2), [(SITE, "T3", 1, 1)])
     assert not list(tmp_path.rglob("landing"))
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (jobs.stream_teams, "site_pages"),
+        (jobs.stream_season_stats, "site_pages"),
+        (jobs.stream_fetch_health, "site_pages"),
+        (jobs.stream_team_payroll, "roster_lines"),
+        (jobs.stream_model_scores, "holdout_log"),
+        (jobs.stream_predict_playoff, "player_stage"),
+    ],
+)
+def test_a_job_keeps_up_with_a_growing_table(spark, small_data, tmp_path, output, job, table):
+    rows, data = pq.read_table(f"{small_data}/{table}.parquet").to_pylist(), str(tmp_path)
+    for delivery in ([0], [1], [2, 3]):
+        for number in delivery:
+            write_file(tmp_path / f"{table}.parquet" / f"{number}.parquet", table, rows[number::4])
+        streamed = job(spark, data, output, 2)
+        if job is jobs.stream_predict_playoff:
+            model = PlayoffModel.load(f"{output}/live_predictions/model")
+            batch = model.predict(model_inputs(read_input(spark, data, table)))
+            assert_rows(streamed, batch.select(*streamed.columns))
+        else:
+            assert_matches_sql(streamed, job.__name__, data)
+
+
+def test_a_stream_of_a_single_file_never_misses_rows_silently(spark, tmp_path, output):
+    table, lines = tmp_path / "in put" / "roster_lines.parquet", [line(1, "doe", "AAA")]
+    write_file(table, "roster_lines", lines)
+    jobs.stream_team_payroll(spark, str(table.parent), output)
+    write_file(table, "roster_lines", [*lines, line(2, "poe", "AAA")])
+    with pytest.raises(ValueError, match="has changed"):
+        jobs.stream_team_payroll(spark, str(table.parent), output)
+    table.unlink()
+    write_file(table / "later.parquet", "roster_lines", [line(2, "poe", "AAA")])
+    assert_rows(jobs.stream_team_payroll(spark, str(table.parent), output), [(SITE, "AAA", 2, 0)])
+
+
+def test_many_batches_leave_no_scratch_and_keep_state_on_disk(spark, tmp_path, output, monkeypatch):
+    listed, list_folders = [], keyed_table.marked_folders
+    monkeypatch.setattr(
+        keyed_table, "marked_folders", lambda *at: listed.append(list_folders(*at)) or listed[-1]
+    )
+    for number in range(20):
+        write_file(tmp_path / "log" / f"{number}.parquet", "site_pages", [fetch(number, "/", "")])
+    scratch = Path(urlparse(shared_folder(spark)).path)
+    before = set(scratch.iterdir())
+    fetches = follow_folder(spark, str(tmp_path / "log"), INPUT_TABLES["site_pages"], 1)
+    live = pages.follow_fetch_health(fetches, output)
+    assert_rows(live.finished().select("n_good"), [(20,)])
+    assert live.query.lastProgress.batchId == 19 and not any(listed)
+    assert set(scratch.iterdir()) == before
+    assert "RocksDBStateStoreProvider" in Path(output, "checkpoint", "offsets", "19").read_text()
