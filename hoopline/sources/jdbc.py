@@ -1,7 +1,7 @@
 """A relational database reached over JDBC. Connection settings always come from the caller."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -16,14 +16,27 @@ SETTINGS_PREFIX = "spark.hoopline.jdbc."
 _DERBY_DROPPED = "08006"
 
 
+def _rows(result, *columns: str) -> list[tuple]:
+    return [tuple(map(result.getString, columns)) for _ in iter(result.next, False)]
+
+
 @dataclass(frozen=True)
 class Database:
-    """The database at ``url``, used through at most ``max_connections`` at a time."""
+    """The database at ``url``, used through at most ``max_connections`` at a time.
+
+    Tables lie in the ``schema`` of exactly that name, or else in the connection's own.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 16
+    schema: str | None = None
+
+    @property
+    def prefix(self) -> str:
+        """What goes before a table's name in SQL."""
+        return '"' + self.schema.replace('"', '""') + '".' if self.schema else ""
 
     @property
     def is_derby(self) -> bool:
@@ -41,29 +54,35 @@ class Database:
             finally:
                 connection.rollback()
 
-    def has_table(self, table: str) -> bool:
-        """Whether the connection's schema has a table of that unquoted name."""
+    def create_schema(self) -> None:
+        """Create the named schema, unless it exists."""
+        with self._connection() as connection:
+            schemas = _rows(connection.getMetaData().getSchemas(), "TABLE_SCHEM")
+        if self.schema and (self.schema,) not in schemas:
+            self.execute(f"CREATE SCHEMA {self.prefix[:-1]}")
+
+    def columns(self, table: str) -> list[str]:
+        """The column names of the table with that unquoted name; none if there is no such table."""
         with self._connection() as connection:
-            metadata = connection.getMetaData()
+            metadata, schema = connection.getMetaData(), self.schema or connection.getSchema()
             stored = table.upper() if metadata.storesUpperCaseIdentifiers() else table
-            return metadata.getTables(None, connection.getSchema(), stored, None).next()
+            found = metadata.getColumns(None, schema, stored, None)
+            rows = _rows(found, "TABLE_SCHEM", "TABLE_NAME", "COLUMN_NAME")
+        return [column for *owner, column in rows if owner == [schema, stored]]
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert ``rows`` from the executors, in batches and with one transaction per task."""
         writer = rows.write.options(numPartitions=self.max_connections, batchsize=10_000)
-        writer.jdbc(self.url, table, "append", dict(self.properties))
+        writer.jdbc(self.url, self.prefix + table, "append", dict(self.properties))
 
-    def read(self, table: str, split_by: str, sql: str | None = None) -> DataFrame:
-        """Read a table, or only the result of ``sql``, which the database runs itself.
+    def read(self, sql: str, conditions: Sequence[str]) -> DataFrame:
+        """The result of ``sql``, which the database runs itself.
 
-        Each task asks for one range of ``split_by``, a numeric column of both table and result.
+        Each task asks for the rows that meet one of the ``conditions``, and each row must meet one.
         """
-        bounds = f'SELECT MIN("{split_by}"), MAX("{split_by}") FROM {table}'
-        low, high = (int(bound or 0) for bound in self.first_row(bounds))
-        tasks = min(self.max_connections, self.spark.sparkContext.defaultParallelism)
-        source = f"({sql}) answer" if sql else table
-        properties = {"fetchsize": "10000", **self.properties}
-        return self.spark.read.jdbc(self.url, source, split_by, low, high, tasks, None, properties)
+        options = {"fetchsize": "10000", **self.properties}
+        source = f"({sql}) answer"
+        return self.spark.read.jdbc(self.url, source, predicates=conditions, properties=options)
 
     def first_row(self, sql: str) -> list:
         """The single row of an aggregate query, fetched without a Spark job."""
@@ -75,7 +94,7 @@ class Database:
 
     def count(self, table: str) -> int:
         """The number of rows in the table."""
-        return self.first_row(f"SELECT COUNT(*) FROM {table}")[0]
+        return self.first_row(f"SELECT COUNT(*) FROM {self.prefix}{table}")[0]
 
     @contextmanager
     def _connection(self):
@@ -95,14 +114,16 @@ class Database:
 def configured_database(spark: SparkSession) -> Database | None:
     """The database named by ``spark.hoopline.jdbc.url``, if that is set.
 
-    Other settings with the same prefix, such as ``user``, become connection properties.
+    The setting ``schema`` with the same prefix names its schema. Any others, such as ``user``,
+    become connection properties.
     """
     settings = {
         name.removeprefix(SETTINGS_PREFIX): value
         for name, value in spark.conf.getAll.items()
         if name.startswith(SETTINGS_PREFIX)
     }
-    return Database(spark, settings.pop("url"), settings) if "url" in settings else None
+    url, schema = settings.pop("url", None), settings.pop("schema", None)
+    return Database(spark, url, settings, schema=schema) if url else None
 
 
 @contextmanager

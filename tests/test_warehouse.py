@@ -2,9 +2,11 @@
 
 import math
 import os
+from dataclasses import replace
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from hoopline.sources import catalog
 from hoopline.sources.jdbc import Database, configured_database, in_process_database
@@ -113,6 +115,37 @@ def test_a_database_that_holds_rows_is_left_alone(spark, leagues):
         assert target.count("players") == 4
 
 
+def test_the_database_report_takes_text_of_any_length(spark, inputs):
+    names = {"a": "x" * 40_000, "b": "x" * 40_000, "c": "x" * 39_999 + "y", "d": "short"}
+    data = inputs(
+        teams=[team("s", "AAA")],
+        players=[player("s", key, name=name) for key, name in names.items()],
+        current_season_result=[],
+        current_career_result=[result("s", key) for key in "aabcd"],
+    )
+    report = jobs.database_guarantee_report(spark, data)
+    assert_rows(report.select("name"), [(name,) for name in set(names.values())])
+
+
+def test_a_named_schema_can_be_replaced_and_is_read_in_even_shares(spark, inputs):
+    keys = [str(number) for number in range(600)]
+    data = inputs(
+        teams=[team("s", "AAA")],
+        players=[player("s", key, name=key, guaranteed=10**9 * (key == "7")) for key in keys],
+        current_season_result=[],
+        current_career_result=[result("s", key) for key in keys],
+    )
+    with in_process_database(spark) as default:
+        target = replace(default, schema='odd "league"')
+        for _ in range(2):
+            report = jobs.database_guarantee_report(spark, data, database=target, replace=True)
+        assert_matches_sql(report, "database_guarantee_report", data)
+        assert target.count("players") == 600 and not default.columns("players")
+        for rows in (report, database.read_by_bucket(target, "SELECT * FROM {prefix}players")):
+            shares = dict(rows.groupBy(F.spark_partition_id()).count().collect())
+            assert len(shares) > 1 and max(shares.values()) < 1.5 * 600 / len(shares)
+
+
 def test_a_task_that_commits_twice_doubles_no_rows(spark, leagues, monkeypatch):
     append, tables = Database.append, []
 
@@ -151,10 +184,11 @@ def test_connection_settings_are_not_printed(spark):
 def test_the_standard_definition_enforces_the_keys():
     connection = duckdb.connect()
     for layout in LOAD_ORDER:
-        connection.execute(*database.table_definition(layout))
+        connection.execute(";".join(database.table_definition(layout)))
     connection.execute("INSERT INTO players (site, id, name) VALUES ('s', 'a', 'Doe')")
     connection.execute("INSERT INTO current_career_result (site, id) VALUES ('s', 'a'), ('s', 'a')")
-    assert connection.execute(database.GUARANTEE_REPORT).fetchall() == [("s", "Doe", *[None] * 5)]
+    report = connection.execute(database.GUARANTEE_REPORT.format(prefix=""))
+    assert report.fetchall() == [("s", "Doe", *[None] * 6)]
     for values in ("'s', 'a', NULL", "'s', NULL, NULL", "'s', 'b', 'AAA'"):
         with pytest.raises(duckdb.ConstraintException):
             connection.execute(f"INSERT INTO players (site, id, team_code) VALUES ({values})")
