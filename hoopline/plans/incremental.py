@@ -8,7 +8,7 @@ new standings or contracts page can change players on any of its teams.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopline.extract.pages import FETCH_ORDER
+from hoopline.extract.pages import FETCH_ORDER, Reading, of_seasons, read_versions
 from hoopline.extract.players import ENTRY_KEY, player_readings, wide_players
 from hoopline.extract.standings import TEAM_READINGS
 from hoopline.functions import urls
@@ -52,11 +52,35 @@ def _change_report(differences: DataFrame) -> DataFrame:
     return differences.select(*ENTRY_KEY, change.alias("change"), *values)
 
 
+def _readings(season: int) -> tuple[Reading, ...]:
+    return tuple(dict.fromkeys((*TEAM_READINGS, *player_readings(season))))
+
+
 def _read_pages(fetches: DataFrame, folder: str, season: int) -> tuple[DataFrame, KeyedTable]:
     """The readings of the fetches' latest pages, and the table in which readings are kept."""
-    pages = season_pages(fetches, season, *TEAM_READINGS, *player_readings(season))
+    pages = season_pages(fetches, season, *_readings(season))
     pages = pages.withColumn("site", urls.site_of(F.col("url")))
-    return pages, KeyedTable(fetches.sparkSession, f"{folder}/readings", pages.schema, ["url"])
+    return pages, _stored_readings(pages, folder)
+
+
+def _stored_readings(like: DataFrame, folder: str) -> KeyedTable:
+    return KeyedTable(like.sparkSession, f"{folder}/readings", like.schema, ["url"])
+
+
+def unread_fetches(fetches: DataFrame, folder: str, season: int) -> DataFrame:
+    """The fetches that are newer than the stored version of their page, whenever they were made.
+
+    Versions are compared on narrow columns, and no page is parsed for it.
+    """
+    version = ["url", *FETCH_ORDER]
+    offered = read_versions(of_seasons(fetches, season), *_readings(season)).select(*version)
+    stored = _stored_readings(offered, folder).read().withColumn("stored", F.lit(True))
+    both = stored.unionByName(offered.withColumn("stored", F.lit(False)))
+    latest = last_per_key(both, ["url"], [*FETCH_ORDER, "stored"])
+    unread = broadcast_if_small(latest.where(~F.col("stored")).select("fetch_id"))
+    # The log is in order of arrival, so this bound lets the scan skip the files read before.
+    first = unread.agg(F.min("fetch_id")).first()[0]
+    return fetches.where(F.col("fetch_id") >= first).join(unread, "fetch_id", "left_semi")
 
 
 def create_players(fetches: DataFrame, folder: str, season: int) -> None:

@@ -13,7 +13,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopline.schemas import LONG, PAGES, TEXT, schema_of
+from hoopline.schemas import LONG, PAGES, TEXT, TIMESTAMP, schema_of
 from hoopline.sources.files import absolute_path, make_folder
 from hoopline.sources.tables import read_table, write_table
 
@@ -61,3 +61,17 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     files = read_html_files(spark, f"{folder}/html").withColumn("page_id", page_id)
     index = read_table(spark, f"{folder}/index", _INDEX)
     return files.join(index, "page_id", "left").select(*PAGES.names)
+
+
+def files_as_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages of ``read_page_files`` in the form of the crawler's log, ready for extraction.
+
+    Each is a good fetch of unknown time. Of several files for one URL, the highest id is current.
+    """
+    return read_page_files(spark, folder).select(
+        F.col("page_id").alias("fetch_id"),
+        "url",
+        F.lit(None).cast(TIMESTAMP).alias("fetched_at"),
+        F.lit(200).alias("status"),
+        "html",
+    )

@@ -25,15 +25,17 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, input_path(data_dir, name), INPUT_TABLES[name])
 
 
-def read_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_fetches(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
     """Scan the crawler's log for parsing.
 
     Pages compress so well that a log of a few MB is seconds of parsing in a single file split.
-    Such a log is dealt out to all cores first. Any log with a split per core is parsed in place.
+    With ``spread``, such a log is dealt out to all cores first. Any log with a split per core is
+    parsed in place.
     """
     fetches = read_input(spark, data_dir, "site_pages")
     cores = spark.sparkContext.defaultParallelism
-    return fetches.repartition(cores) if 2 * fetches.rdd.getNumPartitions() <= cores else fetches
+    is_small = spread and 2 * fetches.rdd.getNumPartitions() <= cores
+    return fetches.repartition(cores) if is_small else fetches
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -6,12 +6,16 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from hoopline.check_sql import check_sql
 from hoopline.model.settings import ModelSettings
-from hoopline.plans import incremental, jobs
+from hoopline.plans import incremental, jobs, stages
 from hoopline.plans.refresh import Refresh, StageNotReady
+from hoopline.sources.jdbc import in_process_database
 from hoopline.sources.keyed_table import KeyedTable
+from hoopline.sources.page_files import write_page_files
 from hoopline.sources.tables import read_input
 from hoopline.warehouse import normalize
 from tests.builders import contract_row, day, fetch, small_league, standings_row
@@ -45,6 +49,12 @@ def test_a_refresh_redoes_only_what_is_unfinished_or_stale(spark, inputs, output
     assert_matches_sql(refresh.report(), "full_refresh", data)
     assert refresh.report().count() == 3
 
+    with in_process_database(spark) as target:
+        extended = replace(refresh, database=target, replace=True)
+        assert extended.run("database") == ["database"] and extended.run("database") == []
+        assert extended.run("database", force=True) == ["database"]
+        assert target.count("players") == 3
+
 
 def test_the_change_report_is_the_difference_of_two_full_builds(spark, small_data, inputs, output):
     def built_from(data_dir):
@@ -92,3 +102,31 @@ def test_league_pages_change_players_even_across_a_stop(spark, inputs, output, m
     incremental.absorb_fetches(log(news), output, 2022)
     stored = incremental.stored_players(spark, output).read()
     assert_rows(stored.select("name", "guaranteed"), [("Doe", 0), ("Poe", 9)])
+
+
+def test_a_fetch_that_is_delivered_late_still_changes_a_kept_table(spark, inputs, output):
+    jobs.incremental_player_refresh(spark, inputs(site_pages=small_league()), output)
+    late = fetch(0, "/contracts/BBB.html", contract_row("roe", "$9"), at=30)
+    data = inputs(site_pages=[*small_league(), late])
+    changes = jobs.incremental_player_refresh(spark, data, output)
+    assert_rows(changes.select("team", "old_guaranteed", "new_guaranteed"), [("BBB", 5000, 9)])
+    stored = incremental.stored_players(spark, f"{output}/live_players_2022").read()
+    assert_matches_sql(stored, "build_players", data)
+
+
+def test_the_tables_can_be_built_from_saved_page_files(spark, inputs, output):
+    log = [*small_league(), fetch(20, "/contracts/BBB.html", contract_row("roe", "$9"))]
+    data = inputs(site_pages=log, pages=[row | {"page_id": row["fetch_id"]} for row in log])
+    write_page_files(read_input(spark, data, "pages"), output)
+    for job in (jobs.build_teams, jobs.build_players):
+        assert_matches_sql(job(spark, output, loose=True), job.__name__, data)
+
+
+def test_a_failed_rebuild_keeps_the_season(spark, inputs, output, monkeypatch):
+    fetches = read_input(spark, inputs(site_pages=small_league()), "site_pages")
+    rosters = stages.write_roster_seasons(fetches, output)
+    failing = rosters.withColumn("age", F.expr("age div (ord - 2)"))
+    monkeypatch.setattr(stages, "labelled_rosters", lambda pages: failing)
+    with pytest.raises(PySparkException):
+        stages.write_roster_seasons(fetches, output, [2022])
+    assert spark.read.parquet(output).count() == 3
