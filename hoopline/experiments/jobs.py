@@ -38,11 +38,14 @@ def log_experiment(
 ) -> DataFrame:
     """Run the playoff model on ``player_stage``, log it, and rank it among the runs logged so far.
 
-    Runs gather in the folder ``experiments`` in ``output``, a ``data_dir`` for the other jobs here.
+    Those are the runs in ``data_dir``, which is only read, and the new ones. New runs gather in the
+    folder ``experiments`` in ``output``, a ``data_dir`` for the other jobs here.
     """
     folder = f"{output_folder(spark, output)}/experiments"
-    register.record_run(read_input(spark, data_dir, "player_stage"), settings, folder, run_name)
-    return experiment_leaderboard(spark, folder)
+    entries = read_input(spark, data_dir, "player_stage")
+    register.record_run(entries, settings, folder, run_name, earlier=[data_dir])
+    runs = register.recorded(spark, [data_dir, folder], "experiment_runs")
+    return evaluation.leaderboard(runs, register.recorded(spark, [data_dir, folder], "holdout_log"))
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """Putting a new run of the playoff model on record, in the tables that the evaluation reads."""
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.model.playoff import Holdout
 from hoopline.model.settings import ModelSettings
-from hoopline.operators.reshape import conform_schema
+from hoopline.operators.reshape import conform_schema, union_by_name
 from hoopline.schemas import EXPERIMENT_RUNS, HOLDOUT_LOG, TIMESTAMP
-from hoopline.sources.files import make_folder
+from hoopline.sources.files import has_marker, make_folder
 from hoopline.sources.tables import input_path, local_table, read_input, write_table
 
 
@@ -17,19 +18,29 @@ def _next_id(table: DataFrame, column: str) -> int:
     return (table.agg(F.max(column)).first()[0] or 0) + 1
 
 
+def recorded(spark: SparkSession, folders: Sequence[str], table: str) -> DataFrame:
+    """The rows of ``table`` in all of the folders that have it."""
+    having = [each for each in dict.fromkeys(folders) if has_marker(spark, input_path(each, table))]
+    return union_by_name(*[read_input(spark, each, table) for each in having])
+
+
 def record_run(
-    entries: DataFrame, settings: ModelSettings, folder: str, run_name: str | None = None
+    entries: DataFrame,
+    settings: ModelSettings,
+    folder: str,
+    run_name: str | None = None,
+    earlier: Sequence[str] = (),
 ) -> None:
     """Fit the model, and add the run to ``experiment_runs`` and ``holdout_log`` in ``folder``.
 
     Both tables are divided by run. The run is registered last, so what a stopped run has logged is
-    overwritten by the next one.
+    overwritten by the next one. Ids also go on from those in the ``earlier`` folders.
     """
     spark, started_at = entries.sparkSession, datetime.now(timezone.utc).replace(tzinfo=None)
     for table in ("experiment_runs", "holdout_log"):
         make_folder(spark, input_path(folder, table))
-    run_id = _next_id(read_input(spark, folder, "experiment_runs"), "run_id")
-    first_log_id = _next_id(read_input(spark, folder, "holdout_log"), "log_id")
+    run_id = _next_id(recorded(spark, [*earlier, folder], "experiment_runs"), "run_id")
+    first_log_id = _next_id(recorded(spark, [*earlier, folder], "holdout_log"), "log_id")
 
     def add(rows: DataFrame, table: str) -> None:
         write_table(rows.drop("run_id"), f"{input_path(folder, table)}/run_id={run_id}")

@@ -12,12 +12,17 @@ def test_logged_runs_join_the_leaderboard_with_the_models_scores(spark, small_da
     settings = ModelSettings(test_share=0.3, shuffle=False, n_components=3)
     jobs.log_experiment(spark, small_data, output)
     board = jobs.log_experiment(spark, small_data, output, "few components", settings)
-    first, second = sorted(board.collect())
-    assert first[:5] == (1, "run-1", 0.2, True, 10)
-    assert second[:5] == (2, "few components", 0.3, False, 3)
+    *given, first, second = runs = sorted(board.collect())
+    before = sorted(jobs.experiment_leaderboard(spark, small_data).collect())
+    assert len(given) == 10 and [run[:7] for run in given] == [run[:7] for run in before]
+    assert first[:5] == (11, "run-11", 0.2, True, 10)
+    assert second[:5] == (12, "few components", 0.3, False, 3)
+    for new in (first, second):
+        assert new.place == 1 + sum((run.accuracy or 0) > new.accuracy for run in runs)
 
     direct = playoff_model(spark, small_data, settings=settings).first()
     assert (second.n, second.accuracy, second.f1) == (direct.n_test, direct.accuracy, direct.f1)
-    assert second.gain == pytest.approx(second.accuracy - first.accuracy)
+    assert second.gain - first.gain == pytest.approx(second.accuracy - first.accuracy)
     log = read_input(spark, f"{output}/experiments", "holdout_log")
     assert log.select("log_id").distinct().count() == first.n + second.n
+    assert log.join(read_input(spark, small_data, "holdout_log"), "log_id").isEmpty()
