@@ -48,6 +48,11 @@ def first_match(markup: Column, pattern: str, group: int = 1) -> Column:
     return first_or_default(matches(markup, pattern, group))
 
 
+def _through_last_link(markup: Column) -> Column:
+    """Cut off what follows the last closing tag, or each unclosed link would search all of it."""
+    return F.regexp_extract(markup, r"(?s)\A.*</a\s*>", 0)
+
+
 def has_body(html: Column) -> Column:
     """Whether at least the start of a body arrived."""
     return html.contains(_BODY_START)
@@ -137,7 +142,7 @@ def cell_attribute(row_cells: Column, name: str, attribute_name: str) -> Column:
 
 def cell_link(row_cells: Column, name: str) -> Column:
     """The first link element in the cell called ``name``; null if there is none."""
-    return first_match(cell(row_cells, name), _LINK, _WHOLE)
+    return first_or_default(links(cell(row_cells, name)))
 
 
 def attribute(element: Column, name: str) -> Column:
@@ -147,12 +152,12 @@ def attribute(element: Column, name: str) -> Column:
 
 def links(markup: Column) -> Column:
     """Every closed ``a`` element that has an ``href``."""
-    return matches(markup, _LINK, _WHOLE)
+    return matches(_through_last_link(markup), _LINK, _WHOLE)
 
 
 def link_targets(markup: Column) -> Column:
     """The ``href`` of every link."""
-    return matches(markup, _LINK, _VALUE)
+    return matches(_through_last_link(markup), _LINK, _VALUE)
 
 
 def link_text(link: Column) -> Column:

@@ -1,37 +1,84 @@
-"""Graph searches as repeated joins, with each pass stored and no limit on their number."""
+"""Graph searches in stored passes, with no limit on their number.
+
+Within a pass, each task follows whole paths through its own bounded part of the graph.
+"""
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.operators.joins import lookup
-from hoopline.operators.reshape import union_by_name
+from hoopline.operators.ordered import running_totals
 from hoopline.sources.scratch import materialize
 
-_PRUNE_EVERY = 4
+BLOCK_EDGES = 200_000
+
+_UNREACHED = 2**31 - 1
 _ROOTS = "node long, root long, rank long"
 
 
+def _relax(block: pa.Table) -> pa.Table:
+    """Spread the depths of a block's open nodes through it, and offer depths to nodes outside."""
+    nodes, targets = (block[name].combine_chunks() for name in ("node", "targets"))
+    places = pa.ListArray.from_arrays(targets.offsets, pc.index_in(targets.values, nodes))
+    depths, is_changed = (np.array(block[name]) for name in ("depth", "is_open"))
+    frontier = np.flatnonzero(is_changed)
+    while len(frontier):
+        led_to = places.take(frontier)
+        offers = np.repeat(depths[frontier] + 1, led_to.value_lengths())
+        inside = led_to.flatten().fill_null(-1).to_numpy()
+        is_better = (inside >= 0) & (offers < depths[inside])
+        np.minimum.at(depths, inside[is_better], offers[is_better])
+        frontier = np.unique(inside[is_better])
+        is_changed[frontier] = True
+
+    sources = pc.list_parent_indices(targets).to_numpy()
+    leaves_block = is_changed[sources] & np.array(places.flatten().is_null())
+    return pa.table(
+        {
+            "node": pa.concat_arrays(
+                [nodes.filter(is_changed), targets.flatten().filter(leaves_block)]
+            ),
+            "depth": np.append(depths[is_changed], depths[sources[leaves_block]] + 1),
+            "is_open": np.repeat([False, True], [is_changed.sum(), leaves_block.sum()]),
+        }
+    )
+
+
 def breadth_first_depths(
-    nodes: DataFrame, key: str, targets: Column, is_start: Column
+    nodes: DataFrame, key: str, targets: Column, is_start: Column, block_edges: int = BLOCK_EDGES
 ) -> DataFrame:
     """Add each node's ``depth``: the fewest steps from a start, or null if it is never reached.
 
-    There is one row per ``key``, and ``targets`` is the array of keys that it leads to. A node's
-    edges are expanded only once, when it is reached. Every few levels the unreached nodes are
-    stored anew, so a long thin tail of the graph costs little per level.
+    There is one row per ``key``, and ``targets`` is the array of keys that it leads to. Nodes are
+    cut by key into blocks of about ``block_edges``. A pass takes only the blocks in which a depth
+    was lowered from outside, so passes follow how often paths change block, not how long they are.
     """
-    frontier, unreached = nodes.where(is_start), nodes.where(~is_start)
-    levels = []
-    while not frontier.isEmpty():
-        levels.append(frontier.withColumn("depth", F.lit(len(levels))))
-        led_to = frontier.select(F.explode(targets).alias(key)).distinct()
-        frontier = materialize(unreached.join(led_to, key, "left_semi"))
-        unreached = unreached.join(frontier, key, "left_anti")
-        if len(levels) % _PRUNE_EVERY == 0:
-            unreached = materialize(unreached)
-    return union_by_name(unreached.withColumn("depth", F.lit(None).cast("int")), *levels)
+    graph = nodes.select(
+        F.col(key).alias("node"),
+        F.coalesce(targets, F.array()).alias("targets"),
+        F.when(is_start, 0).otherwise(_UNREACHED).alias("depth"),
+    )
+    sized = running_totals(graph, {"through": F.size("targets") + 1}, ["node"])
+    graph = materialize(sized.selectExpr(*graph.columns, f"through div {block_edges} AS block"))
+    state = graph.select("node", "block", "depth", (F.col("depth") == 0).alias("is_open"))
+    while not (active := state.where("is_open")).isEmpty():
+        best = (
+            graph.drop("depth")
+            .join(active.select("block").distinct(), "block", "left_semi")
+            .join(state.drop("block"), "node")
+            .groupBy("block")
+            .applyInArrow(_relax, state.drop("block").schema.toNullable())
+            .groupBy("node")
+            .agg(F.min(F.struct("depth", "is_open")).alias("best"))
+        )
+        settled = F.struct("depth", F.lit(False).alias("is_open"))
+        merged = state.join(best, "node", "left").withColumn("best", F.least(settled, "best"))
+        state = materialize(merged.select("node", "block", "best.*"))
+    depth = F.nullif(F.col("depth"), F.lit(_UNREACHED)).alias("depth")
+    return nodes.join(state.select(F.col("node").alias(key), depth), key, "left")
 
 
 def lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

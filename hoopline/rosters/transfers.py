@@ -1,9 +1,11 @@
 """Teams that are tied together by players who were listed with more than one of them.
 
-A player listed with n teams ties n² pairs of them. Those pairs are never formed.
+A player listed with n teams ties n² pairs of them. Groups need only n edges for that. Partners are
+counted on bitmaps, and those of widely listed players are combined once for all teams that have the
+same such players.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.operators.graph import connected_components
@@ -12,6 +14,8 @@ from hoopline.operators.ordered import with_ascending_id
 from hoopline.rosters.lines import PLAYER_KEY, player_lines
 from hoopline.sources.scratch import materialize
 
+_WORD_BITS = 64
+
 
 def _listings(lines: DataFrame, teams: DataFrame) -> DataFrame:
     """Each team ``node`` of every player with several, beside their ``n_teams`` and first team."""
@@ -23,32 +27,69 @@ def _listings(lines: DataFrame, teams: DataFrame) -> DataFrame:
     return materialize(lookup(listed, movers.where("n_teams > 1"), PLAYER_KEY, "inner"))
 
 
+def _bitmaps(listings: DataFrame) -> DataFrame:
+    """Each player's teams, packed into the ``bits`` of numbered words."""
+    place = (F.col("node") % _WORD_BITS).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    word = F.expr(f"node div {_WORD_BITS}").alias("word")
+    return listings.groupBy(*PLAYER_KEY, word).agg(F.bit_or(bit).alias("bits"))
+
+
+def _circles(listings: DataFrame) -> DataFrame:
+    """Each team's most widely listed player, and the ``head`` of its circle.
+
+    A circle is all teams with the same widest player and the same further *wide* players, those
+    with more teams than fit a word. Such sets are told apart by a 128-bit digest.
+    """
+    is_wide = F.col("n_teams") > _WORD_BITS
+    digest = [F.bit_xor(F.when(is_wide, F.xxhash64(F.lit(half), "link"))) for half in range(2)]
+    teams = (
+        listings.groupBy("site", "node")
+        .agg(F.max(F.struct("n_teams", "link")).alias("widest"), F.array(*digest).alias("wide"))
+        .select("site", "node", "widest.*", "wide")
+    )
+    circle = [*PLAYER_KEY, "wide"]
+    heads = teams.groupBy(*circle).agg(F.min("node").alias("head"))
+    return materialize(lookup(teams, heads, circle, "inner").drop("wide"))
+
+
+def _further_reach(listings: DataFrame, circles: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The bitmap words of a team's other players: the narrow ones, and for a head the wide ones."""
+    others = listings.join(circles.select("node", "head", F.col("link").alias("widest")), "node")
+    others = others.withColumn("is_wide", F.col("n_teams") > _WORD_BITS)
+    expanded = others.where("link != widest AND (node = head OR NOT is_wide)")
+    return lookup(expanded, bitmaps, PLAYER_KEY, "inner")
+
+
 def _partner_counts(listings: DataFrame) -> DataFrame:
     """The number of other teams that share a player with each team.
 
-    A team's most widely listed player is counted by size alone, so a player listed everywhere is
-    never expanded. Its other players add what that one lacks, their teams packed 64 to a word.
+    The widest player is counted by size alone. The circle's wide players add what that one lacks,
+    and the team's narrow players what both lack.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("node") % 64).cast("int"))
-    words = listings.groupBy(*PLAYER_KEY, F.shiftright("node", 6).alias("word")).agg(
-        F.bit_or(bit).alias("bits")
-    )
-    widest = (
-        listings.groupBy("site", "node")
-        .agg(F.max(F.struct("n_teams", "link")).alias("widest"))
-        .select("site", "node", "widest.*")
+
+    def without(bits: str, known: str) -> Column:
+        return F.col(bits).bitwiseAND(F.bitwise_not(F.coalesce(known, F.lit(0))))
+
+    def n_bits(words: DataFrame, key: str, bits: Column | str, name: str) -> DataFrame:
+        return words.groupBy(key).agg(F.sum(F.bit_count(bits)).alias(name))
+
+    bitmaps, circles = _bitmaps(listings), _circles(listings)
+    reached = (
+        _further_reach(listings, circles, bitmaps)
+        .groupBy("site", F.col("widest").alias("link"), "node", "head", "is_wide", "word")
+        .agg(F.bit_or("bits").alias("new"))
     )
-    others = listings.join(widest, [*PLAYER_KEY, "node"], "left_anti")
-    reached = lookup(others, words, PLAYER_KEY, "inner").groupBy("node", "word")
-    reached = lookup(reached.agg(F.bit_or("bits").alias("reached")), widest, ["node"], "inner")
-    new_bits = F.col("reached").bitwiseAND(F.bitwise_not(F.coalesce("bits", F.lit(0))))
-    added = (
-        lookup(reached, words, [*PLAYER_KEY, "word"])
-        .groupBy("node")
-        .agg(F.sum(F.bit_count(new_bits)).alias("n_added"))
+    reached = lookup(reached, bitmaps, [*PLAYER_KEY, "word"])
+    reached = materialize(reached.withColumn("new", without("new", "bits")))
+    shared = reached.where("is_wide").select("head", "word", F.col("new").alias("shared"))
+    own = lookup(reached.where("NOT is_wide"), shared, ["head", "word"])
+    return (
+        lookup(circles, n_bits(shared, "head", "shared", "n_shared"), ["head"])
+        .join(n_bits(own, "node", without("new", "shared"), "n_own"), "node", "left")
+        .fillna(0)
+        .selectExpr("node", "n_teams - 1 + n_shared + n_own AS n_partners")
     )
-    n_partners = F.col("n_teams") - 1 + F.coalesce("n_added", F.lit(0))
-    return widest.join(added, "node", "left").select("node", n_partners.alias("n_partners"))
 
 
 def transfer_groups(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Column expressions on single values. The malformed values are made up for the tests."""
 
 import math
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,6 +128,12 @@ def test_links_need_an_href_and_a_closing_tag(check):
     check(markup.link_code, {"/contracts/AAA.html": "AAA", "/": "", "ab": "ab"})
 
 
+def test_a_page_of_unclosed_links_takes_linear_time(check):
+    page, started = '<a href="/x">y</a>' + '<a href="/cut">' * 27_000, time.perf_counter()
+    check(markup.link_targets, {page: ["/x"]})
+    assert time.perf_counter() - started < 10
+
+
 def test_very_long_elements_are_read_whole(check):
     filler = "<i>word</i> " * 100_000
     page = f'<body><tr><td data-stat="note">{filler}</td><td data-stat="g">7</td></tr></body>'

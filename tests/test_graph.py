@@ -7,23 +7,40 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from hoopline.operators import graph
 from hoopline.operators.graph import breadth_first_depths, connected_components
+from hoopline.rosters import transfers
 from hoopline.rosters.jobs import transfer_groups
 from hoopline.schemas import LONG, schema_of
+from hoopline.sources.scratch import materialize
 from hoopline.sources.tables import local_table
 from tests.builders import changed_settings, line
 from tests.comparison import assert_matches_sql, assert_rows
 
+NODES = schema_of(node=LONG, targets=ArrayType(LONG))
 
-def test_depths_along_a_chain_with_a_shortcut_and_a_cycle(spark):
+
+@pytest.mark.parametrize("block_edges", [5, 1000])
+def test_depths_along_a_chain_with_a_shortcut_and_a_cycle(spark, block_edges):
     chain = {node: [node + 1] for node in range(11)}
     targets = chain | {0: [1, 1, 3], 1: [2, 99], 5: [5, 6], 9: [1, 10], 11: None, 20: [0]}
-    nodes = local_table(spark, targets.items(), schema_of(node=LONG, targets=ArrayType(LONG)))
-    depths = breadth_first_depths(nodes, "node", F.col("targets"), F.col("node") == 0)
+    nodes = local_table(spark, targets.items(), NODES)
+    depths = breadth_first_depths(nodes, "node", F.col("targets"), F.col("node") == 0, block_edges)
     expected = [(0, 0), (1, 1), (2, 2), (20, None)] + [(node, node - 2) for node in range(3, 12)]
     assert_rows(depths.drop("targets"), expected)
 
 
+def test_a_long_chain_takes_few_passes_and_a_late_shortcut_corrects_it(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(graph, "materialize", lambda df: stored.append(df) or materialize(df))
+    targets = {node: [node + 1] for node in range(500)} | {0: [1, 999], 999: [100]}
+    nodes = local_table(spark, targets.items(), NODES)
+    depths = breadth_first_depths(nodes, "node", F.col("targets"), F.col("node") == 0, 400)
+    expected = [(node, node if node < 100 else node - 98) for node in range(500)]
+    assert_rows(depths.drop("targets"), [*expected, (999, 1)])
+    assert len(stored) <= 6
+
+
 @pytest.mark.parametrize("batch_size", ["1", "200"])
 def test_components_of_long_chains_with_scattered_numbers(spark, batch_size):
     nodes = random.Random(3).sample(range(-500, 500), 400)
@@ -41,9 +58,19 @@ def test_players_who_were_listed_with_very_many_teams(spark, inputs, many_partit
     rng = random.Random(5)
     listings = [("everywhere", team) for team in range(150)]
     listings += [("elsewhere", team) for team in range(100, 190, 2)]
+    listings += [(f"wide{n}", team) for n in range(3) for team in range(40 * n, 40 * n + 120)]
     listings += [(f"mover{n % 40}", rng.randrange(260)) for n in range(90)]
     listings += [(None, 300), (None, 301)]
     lines = [line(n, link, f"T{team}") for n, (link, team) in enumerate(listings)]
     lines.append(line(999, "everywhere", "T1", site="other.example"))
     data = inputs(roster_lines=lines + lines[:5])
     assert_matches_sql(transfer_groups(spark, data), "transfer_groups", data)
+
+
+def test_several_players_on_the_same_teams_expand_to_few_rows(spark):
+    n_teams = 50_000
+    players = [(f"'wide{n}'", n_teams) for n in range(4)] + [("concat('pair', id div 2)", 2)]
+    listed = ", ".join(f"named_struct('link', {link}, 'n_teams', {n})" for link, n in players)
+    listings = spark.range(n_teams).selectExpr("'s' site", "id node", f"inline(array({listed}))")
+    circles, bitmaps = transfers._circles(listings), transfers._bitmaps(listings)
+    assert transfers._further_reach(listings, circles, bitmaps).count() < 1.1 * n_teams
