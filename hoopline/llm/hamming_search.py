@@ -40,7 +40,7 @@ def sign_code(vector: Column) -> Column:
 
     def with_bit(code: Column, bit: Column) -> Column:
         places = F.sequence(bit, F.greatest(F.size(vector) - 1, bit), F.lit(BITS))
-        total = F.aggregate(places, F.lit(0.0), lambda so_far, at: so_far + _finite(vector, at))
+        total = F.aggregate(places, F.lit(0.0), lambda so_far, at: so_far + _part(vector, at))
         is_set = (F.nanvl(total, F.lit(0.0)) > 0).cast("long")
         return code.bitwiseOR(F.call_function("shiftleft", is_set, bit))
 
@@ -48,13 +48,13 @@ def sign_code(vector: Column) -> Column:
     return F.when(vector.isNotNull(), code)
 
 
-def _finite(vector: Column, at: Column) -> Column:
+def _part(vector: Column, at: Column) -> Column:
     return F.coalesce(F.nanvl(F.get(vector, at).cast("double"), F.lit(0.0)), F.lit(0.0))
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """Segment s has the bits from ``edges[s]`` up to ``edges[s + 1]``; its highest name the cell."""
+    """Segment s has the bits ``edges[s]`` up to ``edges[s + 1]``. Its highest name the cell."""
 
     edges: list[int]
     cell_bits: int
@@ -100,7 +100,7 @@ def _in_blocks(rows: DataFrame, name: str, cell_rows: int) -> DataFrame:
 def _probe_cell(
     entries: pa.StructArray, probes: pa.StructArray, shift: int, width: int, k: int
 ) -> Iterator[pa.RecordBatch]:
-    """Look up the buckets exactly ``n_flips`` bits from each query's own, and verify their codes."""
+    """Look up the buckets exactly ``n_flips`` bits from each query's own, and verify the finds."""
     ids, codes = (entries.field(name).to_numpy() for name in ("id", "code"))
     queries, bounds, n_flips = (probes.field(n).to_numpy() for n in ("query", "bound", "n_flips"))
     buckets, homes = ((values >> shift) & ((1 << width) - 1) for values in (codes, queries))
@@ -169,8 +169,8 @@ def nearest_codes(
 
     Both tables have the longs ``id`` and ``code``; further columns are ignored. Ties go to the
     smaller id, and a query that is among the rows finds itself. Repeated rows count once, and rows
-    with a null id or code take no part. With fewer than ``k`` rows, all are returned, and with none,
-    nothing is. ``cell_rows`` bounds the work of one step and has no effect on the result.
+    with a null id or code take no part. With fewer than ``k`` rows, all are returned, and with
+    none, nothing is. ``cell_rows`` bounds the work of one step and has no effect on the result.
 
     Only the ``k`` smallest ids of one code can be anyone's neighbours, and equal queries have equal
     answers, so a large group of copies costs no more than a small one.

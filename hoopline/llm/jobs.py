@@ -94,7 +94,7 @@ def _with_fold(scored: DataFrame, *columns: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for quality, after learning from labels outside the held-out quarter."""
+    """Score every document for quality, learning from labels outside the held-out quarter."""
     docs = read_corpus(spark, data_dir)
     model = quality.fit_quality(docs, training_rows(read_corpus(spark, data_dir, "labels")))
     return _with_fold(quality.score_quality(docs, model), "score", "predicted")
@@ -118,7 +118,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for toxicity, after learning from labels outside the held-out quarter."""
+    """Score every document for toxicity, learning from labels outside the held-out quarter."""
     docs = read_corpus(spark, data_dir)
     model = toxicity.fit_toxicity(docs, training_rows(read_corpus(spark, data_dir, "labels")))
     return _with_fold(toxicity.score_toxicity(docs, model), "score", "predicted")
@@ -133,7 +133,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = No
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell every document's language, after learning from those outside the held-out quarter."""
+    """Tell every document's language, learning from those outside the held-out quarter."""
     docs = read_corpus(spark, data_dir)
     identified = language.identify_language(docs, language.fit_languages(training_rows(docs)))
     return _with_fold(identified, "lang_pred", "score", "rejected")

@@ -118,8 +118,8 @@ def learn_lexicons(
     """For each fold the lexicon of the texts outside it, and last the lexicon of all texts.
 
     A text counts once for each different word that it uses. Among so many words some look toxic by
-    chance, so a term's odds must exceed their number. A word with a toxic stem need only be likelier
-    toxic than not.
+    chance, so a term's odds must exceed their number. A word with a toxic stem need only be
+    likelier toxic than not.
     """
     plain, word, text = _word_uses(texts)
     bar = np.log(len(plain) + 1)

@@ -69,7 +69,7 @@ def _all_spans(text: str, tagged: list[Span]) -> list[Span]:
 def _masked(text: str, spans: list[Span]) -> str:
     """Two numbers side by side can fail as one match, so the patterns see the masked text too."""
     while spans:
-        text = replace_spans(text, [(start, end, f"[{kind.upper()}]") for kind, start, end in spans])
+        text = replace_spans(text, [(*extent, f"[{kind.upper()}]") for kind, *extent in spans])
         spans = pattern_spans(text)
     return text
 

@@ -62,7 +62,7 @@ def _described(docs: DataFrame, other: Column | str) -> DataFrame:
 
 
 def _draw(docs: DataFrame, examples: DataFrame, bounds: SampleBounds) -> Sample:
-    """Choose among narrow ``examples`` by the hash of their text, and then fetch only those texts."""
+    """Choose among narrow ``examples`` by the hash of their text, and fetch only those texts."""
     usable = F.col("label").isNotNull() & (F.col("size") <= bounds.max_bytes // 8)
     examples = examples.where(usable).select("lot", "size", "label").distinct().persist()
     try:

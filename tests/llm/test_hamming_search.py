@@ -33,8 +33,8 @@ def test_many_cells_with_copies_near_copies_and_ties(spark):
     codes += [hot ^ 1 << lot.randrange(64) ^ 1 << lot.randrange(64) for _ in range(400)]
     lot.shuffle(codes)
     rows = [(key - 100, code - 2**63) for key, code in enumerate(codes)]
-    found = nearest_codes(table(spark, rows, CODES), table(spark, rows[::7], CODES), 5, cell_rows=40)
-    assert_rows(found, brute_force(rows, rows[::7], 5))
+    stored, queries = table(spark, rows, CODES), table(spark, rows[::7], CODES)
+    assert_rows(nearest_codes(stored, queries, 5, cell_rows=40), brute_force(rows, rows[::7], 5))
 
 
 def test_fewer_rows_than_wanted_are_found_however_far(spark):
