@@ -34,8 +34,9 @@ def _element(tag: str, attribute: str, value: str = "[^>]*?") -> str:
     return rf"(?s){_start_tag(tag, attribute, value)}(.*?)</\1\s*>"
 
 
-_CELL = _element("t[dh]", "data-stat")
 _LINK = _element("a", "href")
+# Like an `_element`, but its group 2 runs from the name's opening quote to the end of the content.
+_CELL = r"""(?s)<(t[dh])(?=\s)[^>]*?\sdata-stat\s*=\s*((?:"[^">]*+"|'[^'>]*+')[^>]*+>.*?)</\1\s*>"""
 
 
 def matches(markup: Column, pattern: str, group: int = 1) -> Column:
@@ -109,7 +110,18 @@ def read_rows(markup: Column, read: Callable[[Column], Column]) -> Column:
 
 def cells(row: Column) -> Column:
     """A struct of the ``row`` and the map ``contents``, from each name to its first cell."""
-    contents = map_of_firsts(matches(row, _CELL, _VALUE), matches(row, _CELL, _CONTENT))
+
+    def name(found: Column) -> Column:
+        quote = F.left(found, F.lit(1))
+        return F.call_function("substring_index", F.substr(found, F.lit(2)), quote, F.lit(1))
+
+    def content(found: Column) -> Column:
+        return F.substr(found, F.instr(found, ">") + 1)
+
+    contents = let(
+        matches(row, _CELL, 2),
+        lambda found: map_of_firsts(F.transform(found, name), F.transform(found, content)),
+    )
     return F.struct(row.alias("row"), contents.alias("contents"))
 
 
