@@ -1,7 +1,9 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
+import codecs
 import json
 import os
+import re
 import struct
 from pathlib import Path
 
@@ -19,6 +21,13 @@ _BYTES_PER_ENTRY = 150
 # The first bytes in UTF-8 of all white space beyond ASCII.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _OPENS_NO_SPACE = np.array([byte > 0x20 and byte not in _SPACE_LEADS for byte in range(256)])
+# Byte-level models spell the visible bytes of Latin-1 as themselves, the others from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = "".join(
+    chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
+# Latin, Greek and Cyrillic letters, on which all versions of Unicode agree.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſΑ-ΡΣ-ώЀ-џ]+")
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -34,6 +43,7 @@ def _cuts_at_words(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and definition["normalizer"] is None
+        and not any(_PLAIN_WORD.fullmatch(token["content"]) for token in definition["added_tokens"])
     )
 
 
@@ -52,6 +62,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
@@ -80,15 +91,19 @@ class Encoder:
     def _look_up(self, distinct: pa.Array) -> list[bytes]:
         if self._known_bytes > _MAX_REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
-        chunks = distinct.to_numpy(zero_copy_only=False)
-        found = list(map(self._known.get, chunks))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        new = chunks[missing].tolist()
-        encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        for place, chunk, encoding in zip(missing, new, encodings):
-            ids = found[place] = self._known[chunk] = pack_ids(encoding.ids)
-            self._known_bytes += len(chunk) + len(ids) + _BYTES_PER_ENTRY
-        return found
+        known = self._known.get
+        return [known(chunk) or self._learn(chunk) for chunk in distinct.to_numpy(False)]
+
+    def _learn(self, chunk: str) -> bytes:
+        """Encode a new chunk. A plain word needs no splitting, and goes straight to the model."""
+        if self._cuts_at_words and _PLAIN_WORD.fullmatch(chunk):
+            spelled, _ = codecs.charmap_decode(chunk.encode(), "strict", _BYTE_LETTERS)
+            ids = [token.id for token in self._model.tokenize(spelled)]
+        else:
+            ids = self._tokenizer.encode(chunk, add_special_tokens=False).ids
+        packed = self._known[chunk] = pack_ids(ids)
+        self._known_bytes += len(chunk) + len(packed) + _BYTES_PER_ENTRY
+        return packed
 
 
 def pack_ids(ids: list[int]) -> bytes:

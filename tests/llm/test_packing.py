@@ -27,7 +27,7 @@ def ids_of():
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_chunks_give_the_ids_of_whole_texts(file):
     vocabulary, lot = read_vocabulary(f"{os.environ['TOKENIZER_DIR']}/{file}"), random.Random(0)
-    parts = [*"  \n\t\r'.,!-1\x00\x1c\x7f\x85\xa0 　é語😀", "the", "The", "s", "'ll", "re"]
+    parts = [*"  \n\t\r'.,!-1\x00\x1c\x7f\x85\xa0 　éíßЖω×語😀", "the", "The", "s", "'ll", "re"]
     texts = ["".join(lot.choices(parts, k=lot.randrange(30))) for _ in range(4000)]
     texts += ["a <|endoftext|> b", None]
     tokenizer, encoder = Tokenizer.from_str(vocabulary), Encoder(vocabulary)
