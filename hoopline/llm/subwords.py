@@ -15,6 +15,7 @@ from hoopline.llm.ragged import mix, offsets_of, ranges, softmax, sums
 from hoopline.llm.words import Words, enclosed, string_bytes
 
 _NO_FEATURE = 0
+_FIRST_SQUARE = 1e-5
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,8 @@ class SubwordSettings:
     dimensions: int = 8
     epochs: int = 5
     min_steps: int = 5000
-    learning_rate: float = 0.2
+    vector_rate: float = 10.0
+    softmax_rate: float = 0.005
     seed: int = 42
 
 
@@ -120,8 +122,8 @@ def fit_subwords(
 ) -> SubwordModel:
     """Learn vectors and softmax together, one text per step, at a linearly falling rate.
 
-    A step on the vectors is scaled to move the text's mean equally far however many features it
-    has. Otherwise long texts, whose features each have a tiny share, would teach nothing.
+    Each vector's steps are scaled by its past gradients (AdaGrad). Otherwise common features, such
+    as single letters, would drown the telling ones in noise.
     """
     bags = []
     for rows in text_portions(texts):
@@ -130,6 +132,7 @@ def fit_subwords(
     vectors = np.zeros((1 << settings.bucket_bits, settings.dimensions), np.float32)
     weights = random.normal(0, 0.5, (settings.dimensions, n_classes)).astype(np.float32)
     biases = np.zeros(n_classes, np.float32)
+    squares = np.full(len(vectors), _FIRST_SQUARE, np.float32)
     n_steps = max(settings.epochs * len(bags), settings.min_steps) if bags else 0
     for step in range(n_steps):
         if step % len(bags) == 0:
@@ -140,8 +143,10 @@ def fit_subwords(
         mean = shares @ rows
         error = softmax(mean @ weights + biases)
         error[labels[example]] -= 1
-        error *= settings.learning_rate * (1 - step / n_steps)
-        vectors[buckets] = rows - np.outer(shares / (shares @ shares), weights @ error)
-        weights -= np.outer(mean, error) / (1 + mean @ mean)
-        biases -= error
+        gradient, decay = weights @ error, 1 - step / n_steps
+        squares[buckets] += shares**2 * (gradient @ gradient)
+        steps = settings.vector_rate * decay * shares / np.sqrt(squares[buckets])
+        vectors[buckets] = rows - np.outer(steps, gradient)
+        weights -= settings.softmax_rate * decay * np.outer(mean, error)
+        biases -= settings.softmax_rate * decay * error
     return SubwordModel(settings, vectors, weights, biases)

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -32,8 +33,10 @@ def marks(spark, name: str, values: list):
     return with_clashes(table(spark, [*enumerate(values), *odd], f"doc_id long, {name} int"))
 
 
-def test_quality_of_held_out_documents(spark, medium_data):
-    found = held_out(jobs.quality_scores(spark, medium_data), medium_data, "labels")
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_quality_of_held_out_documents(spark, medium_data, size):
+    data = str(Path(medium_data).with_name(size))
+    found = held_out(jobs.quality_scores(spark, data), data, "labels")
     assert (found.predicted == (found.score >= 0.7)).all()
     assert (found.predicted == found.quality).groupby(found.quality).mean().min() >= 0.9
 
