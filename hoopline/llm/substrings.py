@@ -3,8 +3,9 @@
 1. Recompression gives each window of words an *anchor*, a high-level symbol that equal windows
    share. Neighbouring windows mostly have the same one, and are shuffled as one row.
 2. A window whose anchor occurs nowhere else cannot be a repeat. That settles most of the corpus.
-3. The others are verified by their words, first as whole stretches and then one by one, to find the
-   first occurrence of each. Names only propose, so a hash collision cannot remove a word.
+3. The others are verified by their words, to find the first occurrence of each: first as maximal
+   *passages*, then as the *stretches* of one anchor, and last one by one. Names only propose, so a
+   hash collision cannot remove a word.
 4. Every window with a shared anchor that is not a first occurrence is cut out.
 """
 
@@ -13,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopline.llm.frames import (
@@ -26,16 +27,17 @@ from hoopline.llm.frames import (
     unused_name,
     with_fields,
 )
-from hoopline.llm.ragged import covered, offsets_of, ranges, sums
+from hoopline.llm.ragged import as_lists, covered, offsets_of, ranges, sums
 from hoopline.llm.recompression import anchors
 from hoopline.llm.words import Words, cut_strings, words_of
 from hoopline.operators.joins import lookup
 
 WINDOW = 20
-MAX_VARIANTS = 1000
+MAX_STRETCHES = 1000
 
 _ANCHORS = "id long, variant long, name long, start int, n_windows int, nth int, recurs boolean"
-_PLAN = ("start", "n_windows", "firsts")
+_PASSAGE_ANCHORS = "anchors array<struct<name: long, shift: long, n_windows: long>>"
+_PLAN = ("starts", "ends", "firsts")
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -62,57 +64,85 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         )
 
 
-def _shared_anchors(texts: DataFrame, window: int) -> DataFrame:
-    """For each document that has any, the ``anchors`` that also occur elsewhere.
+def _shared_ranges(texts: DataFrame, window: int) -> DataFrame:
+    """For each document, the ``starts`` and ``ends`` of its ranges of windows with shared anchors.
 
     A batch sends one occurrence of a name to meet those of other batches. Its further occurrences
     are known to be shared already and spread out by ``nth``, so a frequent name is no hot key.
     """
     meetings = F.count("*").over(Window.partitionBy("name", "nth"))
+    starts, ends = F.collect_list("start"), F.collect_list(F.col("start") + F.col("n_windows"))
     return (
         texts.mapInArrow(partial(_anchor_rows, window=window), _ANCHORS)
         .withColumn("shared", F.col("recurs") | (meetings > 1))
         .where("shared")
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.collect_set(F.struct("name", "start", "n_windows")).alias("anchors"))
+        .agg(
+            F.sort_array(F.array_except(starts, ends)).alias("starts"),
+            F.sort_array(F.array_except(ends, starts)).alias("ends"),
+        )
     )
 
 
-def _distinct_stretches(texts: DataFrame, shared: DataFrame, window: int) -> DataFrame:
-    """The different ``words`` that each shared anchor stands in, and the first ``place`` of each."""
-    stretch = F.slice("words", F.col("start") + 1, F.col("n_windows") + window - 1)
+def _anchor_lists(texts: pa.Array, window: int) -> dict:
+    words = Words.of(texts)
+    names, first, n_windows = anchors(words, window)
+    text = words.text_of(first)
+    fields = [names.view(np.int64), first - words.offsets[text], n_windows]
+    found = pa.StructArray.from_arrays(fields, ["name", "shift", "n_windows"])
+    return {"anchors": as_lists(found, text, len(texts))}
+
+
+def _excerpts(rows: DataFrame, parts: Column, window: int, *keep: str) -> DataFrame:
+    """The ``text`` and ``place`` of each of a row's ``parts``, given as shift and window count."""
+    shift, size = F.col("shift").cast("int"), (F.col("n_windows") + window - 1).cast("int")
     return (
-        lookup(texts, shared, DOCUMENT_KEY, "inner")
-        .withColumn("words", words_of(F.col("text")))
-        .select(*DOCUMENT_KEY, "words", F.inline("anchors"))
-        .groupBy("name", F.concat_ws(" ", stretch).alias("words"))
-        .agg(F.min(F.struct(*DOCUMENT_KEY, "start")).alias("place"))
+        rows.withColumn("words", words_of(F.col("text")))
+        .select("*", F.inline(parts))
+        .select(
+            F.concat_ws(" ", F.slice("words", shift + 1, size)).alias("text"),
+            F.col("place").withField("start", F.col("place.start") + shift).alias("place"),
+            *keep,
+        )
     )
 
 
-def _first_places(stretches: DataFrame, window: int) -> DataFrame:
-    shift = F.col("shift")
-    place = F.col("place").withField("start", F.col("place.start") + shift)
-    return (
-        stretches.withColumn("words", F.split("words", " "))
-        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("words") - window)))
-        .groupBy("name", F.concat_ws(" ", F.slice("words", shift + 1, window)))
-        .agg(F.min(place).alias("place"))
-        .select("place.*")
+def _earliest(excerpts: DataFrame, *keys: str) -> DataFrame:
+    return excerpts.groupBy(*keys, "text").agg(F.min("place").alias("place"))
+
+
+def _distinct_passages(texts: DataFrame, shared: DataFrame, window: int) -> DataFrame:
+    """Each different ``text`` of the shared ranges, with its first ``place`` and ``anchors``."""
+    located = lookup(texts, shared, DOCUMENT_KEY, "inner").withColumn(
+        "place", F.struct(*DOCUMENT_KEY, F.lit(0).alias("start"))
+    )
+    parts = F.zip_with(
+        "starts", "ends", lambda a, b: F.struct(a.alias("shift"), (b - a).alias("n_windows"))
     )
+    found = from_texts(partial(_anchor_lists, window=window), _PASSAGE_ANCHORS)
+    return with_fields(_earliest(_excerpts(located, parts, window)), found)
 
 
-def _first_occurrences(stretches: DataFrame, window: int, max_variants: int) -> DataFrame:
-    """For each document, the windows of the stretches that occur there for the first time.
+def _first_occurrences(passages: DataFrame, window: int, max_stretches: int) -> DataFrame:
+    """For each document, the windows of the passages that occur there for the first time.
 
-    Equal windows have the same anchor, so an anchor's stretches are brought together and their
-    windows compared on the spot. Only those of a crowded anchor are shuffled one by one.
+    Equal windows have the same anchor, so an anchor's stretches are brought together and compared
+    on the spot. Only those of a crowded anchor are shuffled by their words, at each step anew.
     """
-    crowded = crowded_keys(stretches, ["name"], max_variants)
-    together = lookup(stretches, crowded, ["name"], "left_anti").repartition("name")
-    apart = lookup(stretches, crowded, ["name"], "left_semi")
-    places = _first_places(together, window).unionByName(_first_places(apart, window))
-    return places.groupBy(*DOCUMENT_KEY).agg(F.collect_list("start").alias("firsts"))
+    stretches = _excerpts(passages, F.col("anchors"), window, "name", "n_windows")
+    crowded = crowded_keys(stretches, ["name"], max_stretches)
+    each_window = F.transform(
+        F.sequence(F.lit(0), F.col("size") - 1),
+        lambda shift: F.struct(shift.alias("shift"), F.lit(1).alias("n_windows")),
+    )
+
+    def first_places(some: DataFrame) -> DataFrame:
+        distinct = _earliest(some, "name", "n_windows").withColumnRenamed("n_windows", "size")
+        return _earliest(_excerpts(distinct, each_window, window, "name"), "name").select("place.*")
+
+    together = first_places(lookup(stretches, crowded, ["name"], "left_anti").repartition("name"))
+    apart = first_places(lookup(stretches, crowded, ["name"], "left_semi"))
+    return together.union(apart).groupBy(*DOCUMENT_KEY).agg(F.collect_list("start").alias("firsts"))
 
 
 def _word_numbers(words: Words, starts: pa.ListArray) -> np.ndarray:
@@ -120,13 +150,10 @@ def _word_numbers(words: Words, starts: pa.ListArray) -> np.ndarray:
     return origins + starts.flatten().to_numpy()
 
 
-def _cut(
-    texts: pa.Array, starts: pa.Array, n_windows: pa.Array, firsts: pa.Array, window: int
-) -> dict:
+def _cut(texts: pa.Array, starts: pa.Array, ends: pa.Array, firsts: pa.Array, window: int) -> dict:
     """Remove each word of a repeated window, together with the white space after it."""
     words = Words.of(texts)
-    is_repeat = np.zeros(len(words), bool)
-    is_repeat[ranges(_word_numbers(words, starts), n_windows.flatten().to_numpy())] = True
+    is_repeat = covered(len(words), _word_numbers(words, starts), _word_numbers(words, ends))
     is_repeat[_word_numbers(words, firsts)] = False
     repeats = np.flatnonzero(is_repeat)
     removed = np.flatnonzero(covered(len(words), repeats, repeats + window))
@@ -146,7 +173,7 @@ def _cut(
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = WINDOW, max_variants: int = MAX_VARIANTS
+    docs: DataFrame, window: int = WINDOW, max_stretches: int = MAX_STRETCHES
 ) -> DataFrame:
     """Add ``n_words``, ``n_removed`` and ``kept_text``, the text without its repeated passages.
 
@@ -156,21 +183,19 @@ def remove_repeats(
 
     A null text stays null, and like any text of too few words loses nothing. Rows with the same id
     and text are one document, and each gets its result. Different texts under one id are ordered
-    by their hash, and null ids come last. ``max_variants`` bounds the stretches of one anchor that
+    by their hash, and null ids come last. ``max_stretches`` bounds the stretches of one anchor that
     meet in a task, and has no effect on the result.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
     texts = docs.select(*document_key(), F.col("text").cast("string"))
-    shared = store(_shared_anchors(texts, window))
-    stretches = store(_distinct_stretches(texts, shared, window))
-    firsts = store(_first_occurrences(stretches, window, max_variants))
+    shared = store(_shared_ranges(texts, window))
+    passages = store(_distinct_passages(texts, shared, window))
+    firsts = store(_first_occurrences(passages, window, max_stretches))
 
     key, plan = unused_name(docs, "key"), unused_name(docs, "plan")
-    plans = (
-        shared.select(*DOCUMENT_KEY, "anchors.start", "anchors.n_windows")
-        .join(firsts, list(DOCUMENT_KEY), "left")
-        .select(F.struct(*DOCUMENT_KEY).alias(key), F.struct(*_PLAN).alias(plan))
+    plans = shared.join(firsts, list(DOCUMENT_KEY), "left").select(
+        F.struct(*DOCUMENT_KEY).alias(key), F.struct(*_PLAN).alias(plan)
     )
     planned = docs.withColumn(key, F.struct(*document_key())).join(plans, key, "left")
     cut = from_texts(
