@@ -15,7 +15,8 @@ from hoopline.llm.ragged import mix, offsets_of, ranges, softmax, sums
 from hoopline.llm.words import Words, enclosed, string_bytes
 
 _NO_FEATURE = 0
-_FIRST_SQUARE = 1e-5
+# Damps the first steps of rare features, which would otherwise learn each text by heart.
+_FIRST_SQUARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,7 @@ class SubwordSettings:
     dimensions: int = 8
     epochs: int = 5
     min_steps: int = 5000
-    vector_rate: float = 10.0
+    vector_rate: float = 100.0
     softmax_rate: float = 0.005
     seed: int = 42
 
