@@ -1,23 +1,26 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import codecs
-import json
 import os
-import re
 import struct
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
+from hoopline.llm.ragged import offsets_of
 from hoopline.llm.words import alphanumeric, between, cut_strings, string_bytes
 
 ID_BYTES = 4
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
-_MAX_REMEMBERED_BYTES = 128 * 1024 * 1024
-_BYTES_PER_ENTRY = 150
+_MAX_REMEMBERED_BYTES = 32 * 1024 * 1024
+_KNOWN = pa.schema({"chunk": pa.large_string(), "ids": pa.large_binary()})
 # The first bytes in UTF-8 of all white space beyond ASCII.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _OPENS_NO_SPACE = np.array([byte > 0x20 and byte not in _SPACE_LEADS for byte in range(256)])
@@ -26,8 +29,9 @@ _INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_LETTERS = "".join(
     chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
 )
-# Latin, Greek and Cyrillic letters, on which all versions of Unicode agree.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſΑ-ΡΣ-ώЀ-џ]+")
+# A space and Latin, Greek or Cyrillic letters, on which all versions of Unicode agree.
+_PLAIN_WORD = r"\A [A-Za-zÀ-ÖØ-öø-ſΑ-ΡΣ-ώЀ-џ]+\z"
+_WORDS_AT_ONCE = 64
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -35,15 +39,16 @@ def read_vocabulary(path: str | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], _DEFAULT_FILE)).read_text("utf-8")
 
 
-def _cuts_at_words(definition: dict) -> bool:
+def _cuts_at_words(tokenizer: Tokenizer) -> bool:
     """Whether no token, and no step before the model, reaches across the start or end of a word."""
-    splitter = definition["pre_tokenizer"] or {}
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and definition["normalizer"] is None
-        and not any(_PLAIN_WORD.fullmatch(token["content"]) for token in definition["added_tokens"])
+        isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and isinstance(model, BPE)
+        and not (model.ignore_merges or model.end_of_word_suffix or model.continuing_subword_prefix)
     )
 
 
@@ -56,22 +61,22 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: str):
-        definition = json.loads(vocabulary)
-        self._cuts_at_words = _cuts_at_words(definition)
-        self._specials = [token["content"] for token in definition["added_tokens"]]
-        self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._tokenizer = tokenizer = Tokenizer.from_str(vocabulary)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._bare = Tokenizer(tokenizer.model)
+        tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        self._token_bytes = np.array([len(token or "") for token in tokens])
+        self._specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._cuts_at_words = _cuts_at_words(tokenizer)
+        self._known = _KNOWN.empty_table()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers; none for a null text."""
         data, offsets = string_bytes(texts.fill_null(""))
         cuts = self._cuts(data, offsets)
         chunks = cut_strings(data, cuts).dictionary_encode()
-        ids = pa.array(self._look_up(chunks.dictionary), pa.large_binary()).take(chunks.indices)
+        ids = self._look_up(chunks.dictionary).take(chunks.indices)
         id_bytes, id_offsets = string_bytes(ids.view(pa.large_string()))
         bounds = id_offsets[np.searchsorted(cuts, offsets)]
         return [id_bytes[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
@@ -88,22 +93,42 @@ class Encoder:
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _look_up(self, distinct: pa.Array) -> list[bytes]:
-        if self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known.get
-        return [known(chunk) or self._learn(chunk) for chunk in distinct.to_numpy(False)]
-
-    def _learn(self, chunk: str) -> bytes:
-        """Encode a new chunk. A plain word needs no splitting, and goes straight to the model."""
-        if self._cuts_at_words and _PLAIN_WORD.fullmatch(chunk):
-            spelled, _ = codecs.charmap_decode(chunk.encode(), "strict", _BYTE_LETTERS)
-            ids = [token.id for token in self._model.tokenize(spelled)]
-        else:
-            ids = self._tokenizer.encode(chunk, add_special_tokens=False).ids
-        packed = self._known[chunk] = pack_ids(ids)
-        self._known_bytes += len(chunk) + len(packed) + _BYTES_PER_ENTRY
-        return packed
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each chunk. Remembered ones are kept in Arrow, at a third of a dict's size."""
+        if self._known.nbytes > _MAX_REMEMBERED_BYTES:
+            self._known = _KNOWN.empty_table()
+        places = pc.index_in(self._known["chunk"], distinct)
+        old, old_ids = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        new = np.setdiff1d(np.arange(len(distinct)), old, assume_unique=True)
+        is_word = np.array(pc.match_substring_regex(distinct.take(new), _PLAIN_WORD))
+        words, others = new[is_word], new[~is_word]
+        fresh = [self._encode_words(distinct.take(words)), self._encode_each(distinct.take(others))]
+        learned = [distinct.take(np.append(words, others)), pa.concat_arrays(fresh)]
+        self._known = pa.concat_tables([self._known, pa.table(learned, schema=_KNOWN)])
+        order = np.argsort(np.concatenate([old, words, others]))
+        return pa.concat_arrays([*old_ids.chunks, *fresh]).take(order)
+
+    def _encode_each(self, chunks: pa.Array) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(chunks.to_pylist(), add_special_tokens=False)
+        return pa.array([pack_ids(each.ids) for each in encodings], pa.large_binary())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Plain words need no splitting, so the bare model takes many of them end to end.
+
+        Unless a token then spans two words, which is checked, none has affected another.
+        """
+        if not self._cuts_at_words:
+            return self._encode_each(words)
+        data, offsets = string_bytes(words)
+        spelled, _ = codecs.charmap_decode(data, "strict", _BYTE_LETTERS)
+        cuts = [*offsets[:-1:_WORDS_AT_ONCE], offsets[-1]]
+        encodings = self._bare.encode_batch_fast([spelled[a:b] for a, b in zip(cuts, cuts[1:])])
+        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), "<u4")
+        token_offsets = offsets_of(self._token_bytes[ids])
+        places = np.searchsorted(token_offsets, offsets)
+        if not np.array_equal(token_offsets.take(places, mode="clip"), offsets):
+            return self._encode_each(words)
+        return cut_strings(ids.view(np.uint8), ID_BYTES * places).view(pa.large_binary())
 
 
 def pack_ids(ids: list[int]) -> bytes:

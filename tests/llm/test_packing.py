@@ -10,6 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from hoopline.llm import packing
 from hoopline.llm.jobs import packed_pieces
@@ -36,6 +38,12 @@ def test_remembered_chunks_give_the_ids_of_whole_texts(file):
         assert encoder.encode(pa.array(texts)) == list(map(pack_ids, expected))
 
 
+def test_a_merge_across_words_is_noticed():
+    tokenizer = Tokenizer(BPE({"a": 0, "b": 1, "Ġ": 2, "aĠ": 3}, [("a", "Ġ")]))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    assert Encoder(tokenizer.to_str()).encode(pa.array([" a b"])) == [pack_ids([2, 0, 2, 1])]
+
+
 def test_gaps_are_filled_from_shorter_tiers_before_anything_is_cut():
     assert list(packing.plan_pool([21, 3, 3, 2, 1, 2], [2, 4, 8])) == [
         (8, [(8, 0, 0)]),
