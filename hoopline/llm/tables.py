@@ -1,17 +1,20 @@
 """The corpus tables, each read from ``<data_dir>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hoopline.sources.tables import input_path
 
 CORPUS_TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
-    "benchmark": "item_id long, text string",
+    "benchmark": "item_id string, text string",
     "embeddings": "vec_id long, embedding array<float>",
 }
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Scan one of ``CORPUS_TABLES``. Any further columns in its files are left out."""
-    return spark.read.schema(CORPUS_TABLES[name]).parquet(input_path(data_dir, name))
+    """Scan one of ``CORPUS_TABLES``, in the types given there. Further columns stay as they are."""
+    table = spark.read.parquet(input_path(data_dir, name))
+    known = [each for each in StructType.fromDDL(CORPUS_TABLES[name]) if each.name in table.columns]
+    return table.withColumns({each.name: table[each.name].cast(each.dataType) for each in known})
