@@ -195,7 +195,7 @@ def drop_near_duplicates(
     It has the class's smallest id, null counting as largest. A tie goes to the lower text hash.
     """
     members = fingerprint_components(store(fingerprints(docs, shingle_words)), max_distance)
-    key = unused_name(docs, "key")
-    keepers = members.groupBy("component").agg(F.min(F.struct(*DOCUMENT_KEY)).alias(key))
-    single = docs.withColumn(key, F.struct(*document_key())).dropDuplicates([key])
-    return single.join(keepers, key, "left_semi").drop(key)
+    key = [unused_name(docs, name) for name in DOCUMENT_KEY]
+    firsts = members.groupBy("component").agg(F.min(F.struct(*DOCUMENT_KEY)).alias("first"))
+    single = docs.withColumns(dict(zip(key, document_key()))).dropDuplicates(key)
+    return single.join(firsts.select("first.*").toDF(*key), key).drop(*key)

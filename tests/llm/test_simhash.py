@@ -10,7 +10,7 @@ import xxhash
 from hoopline.llm import simhash
 from hoopline.llm.jobs import near_duplicates
 from tests.builders import changed_settings
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, final_plan
 from tests.llm.corpus import assert_clashes_kept, prose, read_rows, table, with_clashes
 
 LONG = prose(1, 60_000)
@@ -73,6 +73,8 @@ def test_exactly_one_row_of_each_class_stays(spark):
     docs = with_clashes(table(spark, ODD_ROWS + ODD_ROWS[-1:]))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert final_plan(kept).count("Exchange hashpartitioning(id_") == 2
     assert_clashes_kept(rows := kept.collect())
     expected = {(8, ""), (5, "two\x0bwords "), (None, "alone"), (6, "É"), (6, "é"), ODD_ROWS[-1]}
     assert len(rows) == 6 and {row[:2] for row in rows} == expected
