@@ -1,11 +1,12 @@
-"""Sorting the crawler's log into an archive of usable pages and a quarantine."""
+"""Sorting the crawler's log into an archive and a quarantine, or reducing it to a snapshot."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.extract.pages import is_good_fetch
+from hoopline.extract.pages import FETCH_ORDER, good_fetches, is_good_fetch
 from hoopline.functions import markup, urls
 from hoopline.operators.joins import broadcast_if_small, lookup
+from hoopline.operators.selection import last_per_key
 from hoopline.sources.tables import write_table
 
 _ARCHIVED = "archived"
@@ -59,3 +60,13 @@ def archive_fetches(fetches: DataFrame, archive_path: str, quarantine_path: str)
         .groupBy("day", "kind", "outcome")
         .agg(F.count("*").alias("n_fetches"), F.count_distinct("url").alias("n_urls"))
     )
+
+
+def snapshot(fetches: DataFrame) -> DataFrame:
+    """Each URL's current page without the details of its fetch: ``page_id``, ``url``, ``html``.
+
+    Pages are numbered in URL order within each task, so a repeated task gives the same ids.
+    """
+    versions = good_fetches(fetches).select("url", *FETCH_ORDER, "html")
+    current = last_per_key(versions, ["url"], FETCH_ORDER).sortWithinPartitions("url")
+    return current.select(F.monotonically_increasing_id().alias("page_id"), "url", "html")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopline.crawl import archive, coverage, history, profile
 from hoopline.schemas import DEFAULT_SEASON
 from hoopline.sources import page_files
-from hoopline.sources.scratch import fresh_folder, output_folder
+from hoopline.sources.scratch import output_folder
 from hoopline.sources.tables import input_path, read_fetches, read_input
 
 
@@ -50,8 +50,17 @@ def ingest_saved_pages(spark: SparkSession, data_dir: str, output: str | None =
     return archive.archive_fetches(fetches, archive_path, f"{output}/page_quarantine")
 
 
+def export_current_pages(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Save each URL's current page as an HTML file in ``output``, and list the files' ids and URLs.
+
+    The folder is a snapshot of the crawl that ``build_from_page_files`` can use without the log.
+    """
+    pages = archive.snapshot(read_input(spark, data_dir, "site_pages"))
+    return page_files.write_page_files(pages, output_folder(spark, output))
+
+
 def read_page_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the table ``pages`` to a fresh folder of HTML files, and read that folder."""
-    folder = fresh_folder(spark, "page-files")
-    page_files.write_page_files(read_input(spark, data_dir, "pages"), folder)
-    return page_files.read_page_files(spark, folder)
+    """Read the saved HTML files in the folder ``data_dir`` into a table, each file whole."""
+    return page_files.open_pages(page_files.read_index(spark, data_dir), data_dir)

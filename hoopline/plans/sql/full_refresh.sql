@@ -1,5 +1,4 @@
--- uses: build_teams, build_players
--- Extraction leaves no null key and no orphan, so only repeats and large values refuse a site.
+-- uses: build_players, accepted_site
 SELECT DISTINCT
     site,
     name,
@@ -9,10 +8,4 @@ SELECT DISTINCT
     age::INTEGER AS age,
     guaranteed::INTEGER AS guaranteed
 FROM build_players
-WHERE site IN (
-    SELECT site
-    FROM build_players
-    JOIN build_teams USING (site, team)
-    GROUP BY site
-    HAVING count(*) = count(DISTINCT link) AND max(greatest(guaranteed, win, loss)) <= 2147483647
-)
+JOIN accepted_site USING (site)

@@ -1,14 +1,14 @@
 """A relational database reached over JDBC. Connection settings always come from the caller."""
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopline.sources.scratch import runs_in_one_process
+from hoopline.sources.scratch import materialize, runs_in_one_process
 
 SETTINGS_PREFIX = "spark.hoopline.jdbc."
 
@@ -16,10 +16,16 @@ SETTINGS_PREFIX = "spark.hoopline.jdbc."
 _DERBY_DROPPED = "08006"
 
 
-def _rows(result, *columns: str) -> list[tuple]:
+def result_rows(result, *columns: str) -> list[tuple]:
+    """The named columns of a small JDBC result set, as text."""
     return [tuple(map(result.getString, columns)) for _ in iter(result.next, False)]
 
 
+def quoted(*parts: str) -> str:
+    """A dotted SQL name whose parts count exactly as written."""
+    return ".".join('"' + part.replace('"', '""') + '"' for part in parts)
+
+
 @dataclass(frozen=True)
 class Database:
     """The database at ``url``, used through at most ``max_connections`` at a time.
@@ -36,30 +42,40 @@ class Database:
     @property
     def prefix(self) -> str:
         """What goes before a table's name in SQL."""
-        return '"' + self.schema.replace('"', '""') + '".' if self.schema else ""
+        return f"{quoted(self.schema)}." if self.schema else ""
 
     @property
     def is_derby(self) -> bool:
         """Whether this is Apache Derby, whose text types need special care."""
         return self.url.startswith("jdbc:derby:")
 
-    def execute(self, *statements: str) -> None:
-        """Run statements that return no rows, in one transaction."""
+    @contextmanager
+    def transaction(self):
+        """A JDBC connection whose work is committed if the block ends without an error."""
         with self._connection() as connection:
             connection.setAutoCommit(False)
             try:
-                for statement in statements:
-                    connection.createStatement().execute(statement)
+                yield connection
                 connection.commit()
             finally:
                 connection.rollback()
 
+    def execute(self, *statements: str) -> None:
+        """Run statements that return no rows, in one transaction."""
+        with self.transaction() as connection:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+
+    def has_schema(self) -> bool:
+        """Whether the named schema exists."""
+        with self._connection() as connection:
+            schemas = result_rows(connection.getMetaData().getSchemas(), "TABLE_SCHEM")
+        return (self.schema,) in schemas
+
     def create_schema(self) -> None:
         """Create the named schema, unless it exists."""
-        with self._connection() as connection:
-            schemas = _rows(connection.getMetaData().getSchemas(), "TABLE_SCHEM")
-        if self.schema and (self.schema,) not in schemas:
-            self.execute(f"CREATE SCHEMA {self.prefix[:-1]}")
+        if self.schema and not self.has_schema():
+            self.execute(f"CREATE SCHEMA {quoted(self.schema)}")
 
     def columns(self, table: str) -> list[str]:
         """The column names of the table with that unquoted name; none if there is no such table."""
@@ -67,7 +83,7 @@ class Database:
             metadata, schema = connection.getMetaData(), self.schema or connection.getSchema()
             stored = table.upper() if metadata.storesUpperCaseIdentifiers() else table
             found = metadata.getColumns(None, schema, stored, None)
-            rows = _rows(found, "TABLE_SCHEM", "TABLE_NAME", "COLUMN_NAME")
+            rows = result_rows(found, "TABLE_SCHEM", "TABLE_NAME", "COLUMN_NAME")
         return [column for *owner, column in rows if owner == [schema, stored]]
 
     def append(self, rows: DataFrame, table: str) -> None:
@@ -79,8 +95,10 @@ class Database:
         """The result of ``sql``, which the database runs itself.
 
         Each task asks for the rows that meet one of the ``conditions``, and each row must meet one.
+        Later filters are not sent to Derby, which compares text inexactly or not at all.
         """
-        options = {"fetchsize": "10000", **self.properties}
+        push_filters = str(not self.is_derby).lower()
+        options = {"fetchsize": "10000", "pushDownPredicate": push_filters, **self.properties}
         source = f"({sql}) answer"
         return self.spark.read.jdbc(self.url, source, predicates=conditions, properties=options)
 
@@ -145,3 +163,19 @@ def in_process_database(spark: SparkSession) -> Iterator[Database]:
         except Py4JJavaError as error:
             if error.java_exception.getSQLState() != _DERBY_DROPPED:
                 raise
+
+
+def run_on_database(
+    spark: SparkSession,
+    work: Callable[[Database], DataFrame],
+    database: Database | None = None,
+    schema: str | None = None,
+) -> DataFrame:
+    """Do ``work`` on the given or else the configured database, in ``schema`` if that is named.
+
+    With neither, it is a trial in an in-process database, and its result is stored to outlive it.
+    """
+    if target := database or configured_database(spark):
+        return work(replace(target, schema=schema or target.schema))
+    with in_process_database(spark) as trial:
+        return materialize(work(replace(trial, schema=schema or f"trial_{uuid.uuid4().hex}")))

@@ -1,7 +1,9 @@
 """Pages as loose HTML files, the form in which browsers and simple crawlers save them.
 
 A folder holds ``html/<thousand>/<page_id>.html`` for each page. URLs can be too long for a file
-name, so they are kept in the Parquet table ``index`` beside the files.
+name, or differ only in case, so they are kept in the Parquet table ``index`` beside the files.
+Tasks open the files that their share of the index names. The folder is thus never listed, and no
+HTML is shuffled to meet its URL.
 """
 
 import uuid
@@ -14,61 +16,89 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.schemas import LONG, PAGES, TEXT, TIMESTAMP, schema_of
-from hoopline.sources.files import absolute_path, make_folder
+from hoopline.sources.files import absolute_path
 from hoopline.sources.tables import read_table, write_table
 
 _INDEX = schema_of(page_id=LONG, url=TEXT)
 _FILES_PER_FOLDER = 1000
+_FILES_PER_TASK = 5000
+_BATCH_BYTES = 8 * 1024 * 1024
 
 
-def write_page_files(pages: DataFrame, folder: str) -> None:
-    """Save each page that has some HTML as one UTF-8 file, from the tasks that hold the pages.
+def _html_uri(spark: SparkSession, folder: str) -> str:
+    root = absolute_path(spark, f"{folder}/html")
+    return quote(root.replace("s3a://", "s3://", 1), safe=":/@")
 
-    A file gets its name only once it is whole, so a lost or repeated task does no harm.
+
+def write_page_files(pages: DataFrame, folder: str) -> DataFrame:
+    """Save each page whose ``html`` is not null as one UTF-8 file, and return the stored index.
+
+    The tasks that hold the pages write them. A file gets its name only once it is whole, so a lost
+    or repeated task does no harm.
     """
-    root = absolute_path(pages.sparkSession, f"{folder}/html")
-    uri = quote(root.replace("s3a://", "s3://", 1), safe=":/@")
+    uri = _html_uri(pages.sparkSession, folder)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = pyarrow.fs.FileSystem.from_uri(uri)
         attempt, made = uuid.uuid4().hex, set()
         for batch in batches:
-            for page in batch.to_pylist():
-                parent = f"{base}/{page['page_id'] // _FILES_PER_FOLDER}"
+            for page_id, html in zip(batch["page_id"].to_pylist(), batch["html"]):
+                parent = f"{base}/{page_id // _FILES_PER_FOLDER}"
                 if parent not in made:
                     file_system.create_dir(parent)
                     made.add(parent)
                 with file_system.open_output_stream(f"{parent}/.{attempt}") as file:
-                    file.write(page["html"].encode())
-                file_system.move(f"{parent}/.{attempt}", f"{parent}/{page['page_id']}.html")
-            yield batch.select(["page_id"])
+                    file.write(html.as_buffer())
+                file_system.move(f"{parent}/.{attempt}", f"{parent}/{page_id}.html")
+            yield batch.select(["page_id", "url"])
 
-    make_folder(pages.sparkSession, root)
-    pages = pages.where(F.col("html") != "")
-    pages.select("page_id", "html").mapInArrow(save, "page_id long").count()
-    write_table(pages.select(*_INDEX.names), f"{folder}/index")
+    present = pages.where(F.col("html").isNotNull()).select(*PAGES.names)
+    return write_table(present.mapInArrow(save, _INDEX), f"{folder}/index")
 
 
-def read_html_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``.html`` file at any depth of ``folder``, whole and unchanged: ``path``, ``html``."""
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.html", recursiveFileLookup=True)
-    return files.select("path", F.col("content").cast("string").alias("html"))
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``page_id`` and ``url`` of the pages that were saved in the folder."""
+    return read_table(spark, f"{folder}/index", _INDEX)
 
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The pages in a folder made by ``write_page_files``: ``page_id``, ``url``, ``html``."""
-    page_id = F.regexp_extract("path", r"/(-?[0-9]+)\.html\z", 1).cast(LONG)
-    files = read_html_files(spark, f"{folder}/html").withColumn("page_id", page_id)
-    index = read_table(spark, f"{folder}/index", _INDEX)
-    return files.join(index, "page_id", "left").select(*PAGES.names)
+def open_pages(index: DataFrame, folder: str) -> DataFrame:
+    """Add the ``html`` of each file, whole and unchanged, to rows of the folder's index.
 
+    An empty file gives empty text, and a file that is gone gives no row.
+    """
+    spark = index.sparkSession
+    uri = _html_uri(spark, folder)
+    layout = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.binary()})
 
-def files_as_fetches(spark: SparkSession, folder: str) -> DataFrame:
-    """The pages of ``read_page_files`` in the form of the crawler's log, ready for extraction.
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = pyarrow.fs.FileSystem.from_uri(uri)
+        pages, size = [], 0
+        for entry in (entry for batch in batches for entry in batch.to_pylist()):
+            path = f"{base}/{entry['page_id'] // _FILES_PER_FOLDER}/{entry['page_id']}.html"
+            try:
+                with file_system.open_input_stream(path) as file:
+                    html = file.read()
+            except FileNotFoundError:
+                continue
+            pages.append(entry | {"html": html})
+            size += len(html)
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(pages, layout)
+                pages, size = [], 0
+        yield pa.RecordBatch.from_pylist(pages, layout)
+
+    tasks = max(spark.sparkContext.defaultParallelism, index.count() // _FILES_PER_TASK)
+    shares = index.select(*_INDEX.names).repartition(tasks, "page_id")
+    files = shares.mapInArrow(read, "page_id long, url string, html binary")
+    return files.withColumn("html", F.col("html").cast(TEXT))
+
+
+def as_fetches(pages: DataFrame) -> DataFrame:
+    """Saved pages in the form of the crawler's log, ready for extraction.
 
     Each is a good fetch of unknown time. Of several files for one URL, the highest id is current.
     """
-    return read_page_files(spark, folder).select(
+    return pages.select(
         F.col("page_id").alias("fetch_id"),
         "url",
         F.lit(None).cast(TIMESTAMP).alias("fetched_at"),

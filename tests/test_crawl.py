@@ -100,9 +100,10 @@ def test_page_files_hold_exactly_their_html(spark, inputs, tmp_path):
         (2, "https://s/?q=" + "x" * 5000, "同じ\x00"),
         (3000, "https://s/", "同じ\x00"),
     ]
-    rows = [*saved, (4, "https://s/", ""), (5, "https://s/", None)]
+    saved += [(4, "https://s/", "")]
+    rows = [*saved, (5, "https://s/", None)]
     data = inputs(pages=[dict(zip(("page_id", "url", "html"), row)) for row in rows])
     page_files.write_page_files(read_input(spark, data, "pages"), output)
-    assert_rows(page_files.read_page_files(spark, output), saved)
+    assert_rows(jobs.read_page_files(spark, output), saved)
     on_disk = {int(path.stem): path.read_bytes() for path in Path(output).rglob("*.html")}
     assert on_disk == {page_id: html.encode() for page_id, _, html in saved}

@@ -118,8 +118,9 @@ def test_the_tables_can_be_built_from_saved_page_files(spark, inputs, output):
     log = [*small_league(), fetch(20, "/contracts/BBB.html", contract_row("roe", "$9"))]
     data = inputs(site_pages=log, pages=[row | {"page_id": row["fetch_id"]} for row in log])
     write_page_files(read_input(spark, data, "pages"), output)
-    for job in (jobs.build_teams, jobs.build_players):
-        assert_matches_sql(job(spark, output, loose=True), job.__name__, data)
+    tables = f"{output}/tables"
+    assert_matches_sql(jobs.build_from_page_files(spark, output, tables), "build_players", data)
+    assert_matches_sql(read_input(spark, tables, "team_stage"), "build_teams", data)
 
 
 def test_a_failed_rebuild_keeps_the_season(spark, inputs, output, monkeypatch):

@@ -146,6 +146,22 @@ def test_a_named_schema_can_be_replaced_and_is_read_in_even_shares(spark, inputs
             assert len(shares) > 1 and max(shares.values()) < 1.5 * 600 / len(shares)
 
 
+def test_a_reload_replaces_a_half_loaded_schema_with_every_sound_row(spark, leagues, output):
+    with in_process_database(spark) as default:
+        target = replace(default, schema="league")
+        target.execute(*database.table_definition(LOAD_ORDER[0], True, target.prefix))
+        target.execute("""INSERT INTO "league".teams ("site", "team_code") VALUES ('old', 'OLD')""")
+        rows = jobs.reload_database_schema(spark, leagues, output, default, "league")
+        assert_matches_sql(rows, "reload_database_schema", leagues)
+        players = rows.where("table_name = 'players'").select("site", "id", "position", "exp")
+        positions = {"a": "C", "a ": None, "b": "C ", "c": "C"}
+        expected = [("sound", *player, None) for player in positions.items()]
+        assert_rows(players, [*expected, ("copies", "a", None, None)])
+        assert_rows(players.where("id = 'a '"), [("sound", "a ", None, None)])
+        assert players.where("site = 'sound '").isEmpty()
+    assert spark.read.parquet(f"{output}/quarantine").count() == 10
+
+
 def test_a_task_that_commits_twice_doubles_no_rows(spark, leagues, monkeypatch):
     append, tables = Database.append, []
 
