@@ -6,8 +6,12 @@ reach the guaranteed count are verified by their bit distance.
 
 A single posting list holds a 256th of the corpus, so the index is divided before it is read: a
 *block* is the intersection of the lists of a pair's first few shared bytes, and holds the posting
-lists of the later positions. No link is lost by that. Equal fingerprints are indexed once, crowded
-blocks are cut into tiles, and a task emits a spanning forest of its links instead of all of them.
+lists of the later positions. No link is lost by that. Equal fingerprints are indexed once, and a
+task emits a spanning forest of its links instead of all of them.
+
+A large group of near copies crowds its blocks, which are therefore searched in bounded *tiles*, in
+two passes. The first links neighbours in sorted order, and so joins most of the group. The second
+searches every pair that is left, except those within the block's largest class, which are joined.
 """
 
 import math
@@ -21,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.llm.frames import DOCUMENT_KEY, document_key, store, unused_name, with_parts
+from hoopline.llm.frames import DOCUMENT_KEY, crowded_keys, document_key, store, unused_name
 from hoopline.llm.ragged import owners, portions, ranges, run_offsets
 from hoopline.llm.words import words_of
 from hoopline.operators.graph import connected_components, lowest_connected
@@ -33,8 +37,10 @@ MAX_DISTANCE = 4
 TILE_ROWS = 256
 
 _BYTES = 8
-_TILE_KEY = ("positions", "bytes", "low_part", "high_part")
+_BLOCK_KEY = ("bytes", "positions")
+_TILE_KEY = (*_BLOCK_KEY, "tile")
 _PAIRS_AT_ONCE = 1 << 19
+_SORTING_MASKS = 4
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -87,14 +93,44 @@ def _blocks(distinct: DataFrame, min_matches: int, tile_rows: int) -> DataFrame:
     return distinct.select("fingerprint", F.inline(F.array(*entries)))
 
 
-def _tiles(blocks: DataFrame, tile_rows: int) -> DataFrame:
-    """Cut crowded blocks into parts, and let every two parts meet in a tile of their own."""
-    return (
-        with_parts(blocks, ["positions", "bytes"], tile_rows)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-        .withColumn("low_part", F.least("part", "other"))
-        .withColumn("high_part", F.greatest("part", "other"))
-        .select(*_TILE_KEY, "fingerprint")
+def _gathered(tiles: DataFrame) -> DataFrame:
+    return tiles.repartition(*_TILE_KEY).sortWithinPartitions(*_TILE_KEY)
+
+
+def _neighbour_tiles(blocks: DataFrame, tile_rows: int) -> DataFrame:
+    """Cut blocks into runs in sorted order, whose fingerprints share further bits.
+
+    Each block sorts by other bits first, so that its runs tie together those of the other blocks.
+    """
+    masks = [F.xxhash64(*_BLOCK_KEY, F.lit(number)) for number in range(_SORTING_MASKS)]
+    order = (*_BLOCK_KEY, *map(F.col("fingerprint").bitwiseAND, masks), "fingerprint")
+    ordered = blocks.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn("tile", F.expr(f"monotonically_increasing_id() div {tile_rows}"))
+
+
+def _remaining_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
+    """Tiles in which any two members of a block meet, unless both are of its main ``component``.
+
+    The rest of a block is dealt into the first parts, and the main component into the later ones.
+    Each of the first parts shares a tile with every part.
+    """
+    size, part, other = F.col("count"), F.col("part"), F.col("other")
+    sizes = members.groupBy(*_BLOCK_KEY, "component").count()
+    blocks = sizes.groupBy(*_BLOCK_KEY).agg(
+        F.max(F.struct(size, "component"))["component"].alias("main"),
+        F.ceil(F.max(size) / tile_rows).alias("n_main"),
+        F.ceil((F.sum(size) - F.max(size)) / tile_rows).alias("n_rest"),
+    )
+    is_main, lot = F.col("component") == F.col("main"), F.xxhash64("fingerprint")
+    n_main, n_rest = F.col("n_main"), F.col("n_rest")
+    own_part = F.when(is_main, n_rest + F.pmod(lot, n_main)).otherwise(F.pmod(lot, n_rest))
+    n_met = F.when(is_main, n_rest).otherwise(n_rest + n_main)
+    tile = F.shiftleft(F.least(part, other), 32) + F.greatest(part, other)
+    return _gathered(
+        lookup(members, blocks.where(n_rest > 0), _BLOCK_KEY, "inner")
+        .withColumn("part", own_part)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
+        .select(*_BLOCK_KEY, tile.alias("tile"), "fingerprint")
     )
 
 
@@ -149,6 +185,16 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterato
         yield from _forests(rows, max_distance)
 
 
+def _links(tiles: DataFrame, max_distance: int) -> DataFrame:
+    return tiles.mapInArrow(partial(_link_tiles, max_distance=max_distance), "a long, b long")
+
+
+def _labelled(rows: DataFrame, node: str, labels: DataFrame, name: str = "component") -> DataFrame:
+    """Set the column ``name`` to the label of each row's ``node``, or else to that node itself."""
+    joined = lookup(rows, labels.toDF(node, "_label"), [node])
+    return joined.withColumn(name, F.coalesce("_label", node)).drop("_label")
+
+
 def fingerprint_components(
     prints: DataFrame, max_distance: int = MAX_DISTANCE, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -160,16 +206,19 @@ def fingerprint_components(
     if not 0 <= max_distance < _BYTES:
         raise ValueError("a shared byte is guaranteed only for distances from 0 to 7")
     distinct = store(prints.select("fingerprint").distinct())
-    edges = store(
-        _tiles(_blocks(distinct, _BYTES - max_distance, tile_rows), tile_rows)
-        .repartition(*_TILE_KEY)
-        .sortWithinPartitions("bytes", "positions", "low_part", "high_part")
-        .mapInArrow(partial(_link_tiles, max_distance=max_distance), "a long, b long")
-        .distinct()
-    )
-    labels = connected_components(edges).toDF("fingerprint", "component")
-    labelled = lookup(prints, labels, ["fingerprint"])
-    return labelled.withColumn("component", F.coalesce("component", "fingerprint"))
+    blocks = _blocks(distinct, _BYTES - max_distance, tile_rows)
+    crowded_blocks = crowded_keys(blocks, _BLOCK_KEY, tile_rows)
+    whole = lookup(blocks, crowded_blocks, _BLOCK_KEY, "left_anti").withColumn("tile", F.lit(0))
+    crowded = lookup(blocks, crowded_blocks, _BLOCK_KEY, "left_semi")
+    edges = _links(_gathered(whole), max_distance)
+    edges = edges.union(_links(_neighbour_tiles(crowded, tile_rows), max_distance))
+    labels = store(connected_components(store(edges.distinct())))
+
+    members = store(_labelled(crowded, "fingerprint", labels))
+    edges = _links(_remaining_tiles(members, tile_rows), max_distance).distinct()
+    edges = _labelled(_labelled(edges, "a", labels, "a"), "b", labels, "b")
+    merges = connected_components(store(edges.where("a != b").distinct()))
+    return _labelled(_labelled(prints, "fingerprint", labels), "component", merges)
 
 
 def near_duplicate_classes(

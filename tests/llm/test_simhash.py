@@ -59,6 +59,23 @@ def test_crowded_blocks_and_long_chains_lose_no_link(spark, max_distance):
     assert classes == set(plain_classes(values, max_distance).values())
 
 
+def test_a_large_group_of_near_copies_is_not_searched_pair_by_pair(spark, monkeypatch):
+    group, stray, stranger = list(range(2**12)), 0b1111 << 56 | 77, 0b11111 << 40
+    prints = table(spark, [(value,) for value in (*group, stray, stranger)], "fingerprint long")
+    remaining_tiles, n_entries = simhash._remaining_tiles, []
+
+    def counted(members, tile_rows):
+        tiles = remaining_tiles(members, tile_rows)
+        n_entries.extend([members.count(), tiles.count()])
+        return tiles
+
+    monkeypatch.setattr(simhash, "_remaining_tiles", counted)
+    found = simhash.fingerprint_components(prints, tile_rows=16).toPandas()
+    classes = set(found.groupby("component").fingerprint.agg(frozenset))
+    assert classes == {frozenset([*group, stray]), frozenset([stranger])}
+    assert len(group) < n_entries[1] < 1.5 * n_entries[0]
+
+
 def test_odd_rows_have_classes(spark):
     found = simhash.near_duplicate_classes(with_clashes(table(spark, ODD_ROWS), "fingerprint"))
     smallest = [8, 8, 8, 5, 5, None, 6, 6, 3, 3, 3]
