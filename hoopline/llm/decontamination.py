@@ -6,7 +6,6 @@ Words are runs of digits, letters and non-ASCII characters, with A-Z in lower ca
 """
 
 import math
-from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,24 +13,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.llm.frames import from_texts, store, unused_name, valid_text, with_fields
-from hoopline.llm.ragged import SpanHasher, as_lists, covered, run_offsets, sums
+from hoopline.llm.ragged import SpanHasher, as_lists, covered, offsets_of, run_offsets, sums
 from hoopline.llm.spans import replace_spans
 from hoopline.llm.words import Words, alphanumeric
+from hoopline.operators.joins import broadcast_if_small
 from hoopline.operators.ordered import running_totals
+from hoopline.operators.reshape import union_by_name
 
 WINDOW = 10
-MAX_INDEX_BYTES = 2 * 1024 * 1024
+MAX_INDEX_BYTES = 16 * 1024 * 1024
 
-_FILTER_BITS = 24
-_HIT_WORDS = "array<long>"
-_ITEMS = "array<string>"
+_MIN_FILTER_BYTES = 2 * 1024 * 1024
+_FILTER_BYTES_PER_WINDOW = 4
+_CARRIED = {"hit_words": "array<long>", "items": "array<string>"}
 _FOUND = (
-    f"n_words long, n_hit long, items {_ITEMS}, spans array<struct<start: long, end: long>>,"
-    f" clean_text string, hit_words {_HIT_WORDS}"
+    "n_words long, n_hit long, items array<string>, spans array<struct<start: long, end: long>>,"
+    " clean_text string, hit_words array<long>"
 )
 
 
@@ -44,18 +45,33 @@ def _phrase(words: Words, start: int, size: int) -> bytes:
     return b" ".join(words.data[first:last] for first, last in bounds)
 
 
-def _filter_slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
+def _filter_slots(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """Each hash's bit in a bitmap whose size is a power of two."""
+    return (hashes >> np.uint64(65 - (8 * len(bitmap)).bit_length())).view(np.int64)
+
+
+def _spaced(words: Words) -> tuple[bytes, np.ndarray]:
+    """All words with one space after each, and their offsets there."""
+    is_kept = alphanumeric(words.data)
+    letters = np.where(is_kept, words.data, ord(" "))
+    is_kept[words.ends] = True
+    return letters[is_kept].tobytes(), offsets_of(words.ends - words.starts + 1)
 
 
 @dataclass(frozen=True)
 class _Index:
-    """Benchmark windows: their sizes, a bitmap and a sorted set of hashes, and whose they are."""
+    """Benchmark windows in flat arrays, at about 25 bytes a window beside the ``text`` itself.
+
+    ``hashes`` is sorted, with a ``bitmap`` that rules out most others. The same row of ``windows``
+    has the window's range in ``text`` and its item's place in ``item_ids``.
+    """
 
     sizes: list[int]
     bitmap: np.ndarray
     hashes: np.ndarray
-    items: dict[bytes, list[str]]
+    windows: np.ndarray
+    text: bytes
+    item_ids: list[str | None]
 
     @classmethod
     def of(cls, items: pa.Table, window: int) -> "_Index":
@@ -64,27 +80,39 @@ class _Index:
         short = (sizes > 0) & (sizes < window)
         starts = np.concatenate([words.window_starts(window), words.offsets[:-1][short]])
         item = words.text_of(starts)
-        hashes = np.unique(SpanHasher(words.hashes())(starts, starts + sizes[item]))
-        bitmap = np.zeros(1 << _FILTER_BITS, bool)
-        bitmap[_filter_slots(hashes)] = True
-        ids, holders = items["item_id"].to_pylist(), defaultdict(list)
-        for start, number in zip(starts, item):
-            holders[_phrase(words, start, sizes[number])].append(ids[number])
-        packed = np.packbits(bitmap, bitorder="little")
-        return cls(np.unique(sizes[item]).tolist(), packed, hashes, dict(holders))
-
-    def occurrences(self, words: Words) -> list[tuple[int, int, list[str]]]:
+        ends = starts + sizes[item]
+        hashes = SpanHasher(words.hashes())(starts, ends)
+        n_bytes = max(_MIN_FILTER_BYTES, _FILTER_BYTES_PER_WINDOW * len(hashes))
+        bitmap = np.zeros(1 << (n_bytes - 1).bit_length(), np.uint8)
+        slots = _filter_slots(hashes, bitmap)
+        np.bitwise_or.at(bitmap, slots >> 3, (1 << (slots & 7)).astype(np.uint8))
+        text, at = _spaced(words)
+        windows = np.column_stack([c.astype(np.uint32) for c in (at[starts], at[ends] - 1, item)])
+        order, ids = np.argsort(hashes), items["item_id"].to_pylist()
+        distinct_sizes = np.unique(sizes[sizes > 0]).tolist()
+        return cls(distinct_sizes, bitmap, hashes[order], windows[order], text, ids)
+
+    def _holders(self, phrase: bytes, first: int) -> list[str | None]:
+        """The items that hold ``phrase``, among the windows with the hash at ``first``."""
+        stop = self.hashes.searchsorted(self.hashes[first], "right")
+        windows = self.windows[first:stop].tolist()
+        return [self.item_ids[item] for a, b, item in windows if self.text[a:b] == phrase]
+
+    def occurrences(self, words: Words) -> list[tuple[int, int, list[str | None]]]:
         """The first word, the size and the item ids of each verified occurrence of a window."""
-        hasher, found = SpanHasher(words.hashes()), []
+        hasher, found, holders = SpanHasher(words.hashes()), [], {}
         for size in self.sizes:
             starts = words.window_starts(size)
             hashes = hasher(starts, starts + size)
-            slots = _filter_slots(hashes)
+            slots = _filter_slots(hashes, self.bitmap)
             likely = np.flatnonzero(self.bitmap[slots >> 3] >> (slots & 7) & 1)
-            nearest = self.hashes.take(np.searchsorted(self.hashes, hashes[likely]), mode="clip")
-            for start in starts[likely[nearest == hashes[likely]]].tolist():
-                if ids := self.items.get(_phrase(words, start, size)):
-                    found.append((start, size, ids))
+            firsts = np.searchsorted(self.hashes, hashes[likely])
+            is_known = self.hashes.take(firsts, mode="clip") == hashes[likely]
+            for start, first in zip(starts[likely[is_known]].tolist(), firsts[is_known]):
+                if (phrase := _phrase(words, start, size)) not in holders:
+                    holders[phrase] = self._holders(phrase, first)
+                if holders[phrase]:
+                    found.append((start, size, holders[phrase]))
         return found
 
 
@@ -138,6 +166,36 @@ def _instalments(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
     return [summed.where(F.ceil(F.col("through") / max_bytes) == n + 1) for n in range(n_lots)]
 
 
+def _broadcast_index(items: DataFrame, window: int) -> Broadcast:
+    return items.sparkSession.sparkContext.broadcast(vars(_Index.of(items.toArrow(), window)))
+
+
+def _found(index: Broadcast, earlier: Column | None = None) -> Column:
+    """What the index finds in each text, on top of any ``earlier`` hit words and items."""
+    carried = {name: F.array().cast(data_type) for name, data_type in _CARRIED.items()}
+    if earlier is not None:
+        carried = {name: F.coalesce(earlier[name], nothing) for name, nothing in carried.items()}
+    return from_texts(partial(_scan, index), _FOUND, *carried.values())
+
+
+def _with_earlier_hits(docs: DataFrame, lots: list[DataFrame], window: int, name: str) -> DataFrame:
+    """Add a struct of the words and items that any of the ``lots`` hit, or null if there are none.
+
+    Each lot takes one scan and stores only its hits, once for each different text.
+    """
+    key, digest = unused_name(docs, "digest"), F.unhex(F.sha2(F.col("text").cast("string"), 256))
+    hits = []
+    for items in lots:
+        index = _broadcast_index(items, window)
+        marked = docs.select("text", _found(index).alias("found")).where("found.n_hit > 0")
+        narrow = marked.select(digest.alias(key), *[f"found.{field}" for field in _CARRIED])
+        hits.append(store(narrow.distinct()))
+        index.unpersist()
+    merged = [F.array_distinct(F.flatten(F.collect_list(field))).alias(field) for field in _CARRIED]
+    per_text = union_by_name(*hits).groupBy(key).agg(F.struct(*merged).alias(name))
+    return docs.withColumn(key, digest).join(broadcast_if_small(per_text), key, "left").drop(key)
+
+
 def mark_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -154,15 +212,14 @@ def mark_contamination(
     Every row is judged by its own text, so repeated rows and null ids need no rule. A null or empty
     text, of either table, has no words. A repeated item counts once. An item without an id marks
     words, but is not listed. About ``max_index_bytes`` of benchmark are indexed and broadcast at a
-    time; a larger one takes several scans and gives the same result.
+    time. A larger one gives the same result by several scans, whose hits are joined to the texts.
     """
     found = unused_name(docs, "found")
-    so_far = (F.array().cast(_HIT_WORDS), F.array().cast(_ITEMS))
-    for number, items in enumerate(_instalments(benchmark, max_index_bytes)):
-        docs = store(docs) if number else docs
-        index = docs.sparkSession.sparkContext.broadcast(vars(_Index.of(items.toArrow(), window)))
-        docs = docs.withColumn(found, from_texts(partial(_scan, index), _FOUND, *so_far))
-        so_far = (F.col(found)["hit_words"], F.col(found)["items"])
+    *earlier, last = _instalments(benchmark, max_index_bytes)
+    if earlier:
+        docs = _with_earlier_hits(docs, earlier, window, found)
+    so_far = F.col(found) if earlier else None
+    docs = docs.withColumn(found, _found(_broadcast_index(last, window), so_far))
     marked = with_fields(docs, F.col(found).dropFields("hit_words")).drop(found)
     return marked.withColumn("clean_text", F.coalesce("clean_text", "text"))
 

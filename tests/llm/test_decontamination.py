@@ -1,5 +1,7 @@
 """Benchmark passages in hand-written documents, and in the corpus against SQL."""
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -44,6 +46,32 @@ def test_odd_rows_with_a_whole_or_a_divided_benchmark(spark, benchmark, max_inde
     assert_rows(mark_contamination(docs, benchmark, 3, max_index_bytes), expected)
 
 
+def test_a_divided_benchmark_stores_hits_but_no_texts(spark, benchmark, monkeypatch):
+    store, stored = decontamination.store, []
+
+    def recorded(step):
+        stored.append(store(step))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "store", recorded)
+    rows = [(number, "größe: one two three four five") for number in range(50)] + [(50, "clean")]
+    docs = with_clashes(table(spark, rows), "digest")
+    marked = mark_contamination(docs, benchmark, 3, 20)
+    assert marked.columns[: len(docs.columns)] == docs.columns
+    assert_rows(marked, mark_contamination(docs, benchmark, 3))
+    _, *hits = stored
+    assert len(hits) > 1 and all("text" not in each.columns and each.count() <= 1 for each in hits)
+
+
+def test_a_large_index_is_compact_and_finds_every_item():
+    texts = [prose(seed, 200) for seed in range(3000)]
+    items = pa.table({"item_id": [str(number) for number in range(3000)], "text": texts})
+    index = decontamination._Index.of(items, 10)
+    assert len(pickle.dumps(vars(index))) < 6 * sum(map(len, texts))
+    endings = Words.of(pa.array([" ".join(text.split()[-10:]) for text in texts]))
+    assert index.occurrences(endings) == [(10 * n, 10, [str(n)]) for n in range(3000)]
+
+
 def test_documents_or_only_spans_are_removed(spark, benchmark):
     docs = with_clashes(table(spark, [(1, "a größe b"), (2, "clean"), (3, None)]), "n_hit")
     kept, cut = drop_contaminated(docs, benchmark), cut_contamination(docs, benchmark)
