@@ -13,7 +13,7 @@ Example = tuple[str, list[Span]]
 
 # The slots that hold personal data, and its kind.
 _KIND_OF_SLOT = {
-    **dict.fromkeys(("full", "known", "last", "loud", "mailbox"), "name"),
+    **dict.fromkeys(("full", "known", "last", "loud", "mailbox", "alias"), "name"),
     **dict.fromkeys(("handle", "login"), "user"),
     **dict.fromkeys(("key", "password", "passphrase"), "secret"),
     **dict.fromkeys(("serial", "code", "card"), "id"),
@@ -62,6 +62,15 @@ _STORIES = (
         ),
         _THING_AGAIN,
     ),
+    # A mailbox of one word may be an office. A capital shows a name only inside a sentence.
+    (
+        ("{Words} {alias}@example.org {words}.", "{Words} {alias}.{figure}@example.org."),
+        ("{Words} {last} {words}.", "{Words}, {last}."),
+    ),
+    (
+        ("{Words} {thing}@example.org {words}.", "{Words} {thing}.{figure}@example.org."),
+        ("{Thing} {words}.", "{Thing}, {words}."),
+    ),
     (("{Words} {known} {words}.", "{known} {words}."), _NAME_AGAIN[:2]),
     (("{account}: {handle}", "{Words} {account} {handle}."), ("{Words} {handle} {words}.",)),
     (("{account} = {login}",), ("{Words} {login} {words}.",)),
@@ -99,6 +108,7 @@ def _cast(lot: random.Random) -> dict[str, str]:
         "last": last.title(),
         "loud": last.upper(),
         "mailbox": f"{first}.{last}",
+        "alias": last,
         "handle": _word(lot) + drawn(string.digits, 2),
         "login": _word(lot),
         "key": drawn(string.hexdigits, lot.randint(24, 40)),

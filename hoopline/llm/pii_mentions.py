@@ -42,7 +42,7 @@ _ANNOUNCING = (_Cue.TITLE, _Cue.GREETING, _Cue.NAMING, _Cue.SECRET, _Cue.ACCOUNT
 
 _Shape = IntEnum("_Shape", "LOWER TITLE UPPER FIGURE NUMBER CARD MIXED RANDOM", start=0)
 _Gap = IntEnum("_Gap", "SPACE OTHER STOP ASSIGNMENT LINE", start=0)
-_Place = IntEnum("_Place", "FIRST REPEATED COMMON MAILBOX BESIDE", start=0)
+_Place = IntEnum("_Place", "FIRST REPEATED COMMON MAILBOX ALIAS BESIDE", start=0)
 
 _GAP_OF_BYTE = np.full(256, _Gap.OTHER, np.int8)
 _GAP_OF_BYTE[list(b" ")] = _Gap.SPACE
@@ -143,6 +143,12 @@ class _Tokens:
             first = first - (is_joined & np.isin(self.gap[first], (_Gap.STOP, _Gap.OTHER)))
         return covered(len(words), first, last + 1)
 
+    def in_alias(self, in_mailbox: np.ndarray) -> np.ndarray:
+        """Which mailbox tokens have no word beside them, as in ``sales@`` but not ``ada.finch@``."""
+        is_word = in_mailbox & ~np.isin(self.shape, (_Shape.FIGURE, _Shape.NUMBER))
+        follows_word = np.roll(is_word, 1) & (self.gap != _Gap.LINE)
+        return in_mailbox & ~follows_word & ~np.roll(is_word & (self.gap != _Gap.LINE), -1)
+
     def suspects(self) -> np.ndarray:
         """Which tokens have evidence of their own."""
         is_marked = (self.shape != _Shape.LOWER) | (self.gap == _Gap.ASSIGNMENT)
@@ -179,6 +185,7 @@ def find_mentions(texts: pa.Array) -> Mentions:
     hubs = suspects_first[first][np.searchsorted(distinct, groups)]
     is_repeat = is_similar[nodes] & (hubs != np.arange(len(nodes)))
     places = {
+        _Place.ALIAS: tokens.in_alias(in_mailbox)[nodes],
         _Place.MAILBOX: in_mailbox[nodes],
         _Place.COMMON: np.isin(groups, tokens.group[is_ordinary]),
         _Place.REPEATED: is_repeat,

@@ -22,6 +22,7 @@ from tests.llm.corpus import assert_clashes_kept, prose, read_rows, table, with_
 
 CARD = "4111111111111111"
 KEY = "0123456789abcdef0123456789abcdef"
+VOLES = [("name", "Vole")] * 2
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -96,9 +97,12 @@ def test_only_skip_edges_carry_a_label_to_distant_mentions():
         ("Ms. Vole came. " + "Then Vole left. " * 200, [("name", "Vole")] * 201),
         (f"Dear Customer, the key point is commit {KEY}. She said hello. Paris is big.", []),
         ("Licensed under the Apache License, Version 2.0.", []),
+        ("Sales rose. Write to sales@example.org. Sales will answer.", []),
+        ("For help, write to for.43@example.org.", []),
+        ("Write to vole@example.org, and ask Vole or wait for Vole.", [("name", "vole"), *VOLES]),
         ("", []),
     ],
-    ids=range(9),
+    ids=range(12),
 )
 def test_hand_written_texts(text, expected):
     assert tagged(text) == expected
