@@ -144,7 +144,7 @@ class _Tokens:
         return covered(len(words), first, last + 1)
 
     def in_alias(self, in_mailbox: np.ndarray) -> np.ndarray:
-        """Which mailbox tokens have no word beside them, as in ``sales@`` but not ``ada.finch@``."""
+        """Which mailbox tokens have no word beside them: ``sales@``, but not ``ada.finch@``."""
         is_word = in_mailbox & ~np.isin(self.shape, (_Shape.FIGURE, _Shape.NUMBER))
         follows_word = np.roll(is_word, 1) & (self.gap != _Gap.LINE)
         return in_mailbox & ~follows_word & ~np.roll(is_word & (self.gap != _Gap.LINE), -1)
