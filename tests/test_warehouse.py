@@ -166,9 +166,9 @@ def test_a_task_that_commits_twice_doubles_no_rows(spark, leagues, monkeypatch):
     append, tables = Database.append, []
 
     def append_players_twice_at_first(self, rows, table):
-        for _ in range(2 if table == "players" and table not in tables else 1):
-            append(self, rows, table)
         tables.append(table)
+        for _ in range(2 if tables == ["teams", "players"] else 1):
+            append(self, rows, table)
 
     monkeypatch.setattr(Database, "append", append_players_twice_at_first)
     assert_matches_sql(jobs.load_database(spark, leagues), "load_database", leagues)
