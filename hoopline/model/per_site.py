@@ -1,171 +1,137 @@
 """A separate playoff model for every league, all fitted together by aggregates keyed by site.
 
 Leagues of any size take the same steps: the split, covariances for scaling and components,
-quantiles for the bins, and one pass of counts for each level of the trees. No step needs a league's
-entries in one task, and the number of steps does not depend on the number of leagues.
+quantiles for the bins, and one pass of counts for each level of the trees. A league is dealt into
+*blocks* of bounded size. Each step sums up the blocks one by one, merges the summaries by site, and
+hands the outcome back to the blocks. So no step needs a large league's entries in one task, and the
+number of steps does not depend on the number of leagues.
 """
 
+from collections.abc import Callable
 from decimal import Decimal
+from functools import partial
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.functions.missing import finite_or_zero_array
+from hoopline.model import site_blocks as blocks
 from hoopline.model.features import BASE_FEATURES, label, position
 from hoopline.model.settings import MAX_BINS, MAX_DEPTH, ModelSettings
 from hoopline.model.split import draw
-from hoopline.operators.joins import lookup
 from hoopline.operators.ordered import running_totals
-from hoopline.schemas import WIDE_STATS
+from hoopline.schemas import DOUBLE, LONG, TEXT, WIDE_STATS, schema_of
 from hoopline.sources.scratch import materialize
+from hoopline.sources.tables import local_table
 
 MIN_TRAINING_ROWS = 11
+BLOCK_SIZE = 16_384
 
-# Below this variance a component is rounding noise, on which no tree should split.
-_NO_VARIANCE = 1e-9
-# An entry's first bin stands for its position. Its indicators are tests for equality with that.
-_POSITION = 0
+_SITE = "site string, n_blocks long"
+_ENTRY_COLUMNS = ("site", "n_blocks", "block", "label", "pos", "is_train")
+_ENTRY = f"{_SITE}, block long, label int, pos long, is_train boolean"
+_MOMENTS = f"{_SITE}, block long, size long, mean binary, scatter binary"
+_VALUE_COUNTS = (
+    f"{_SITE}, feature long, range long, below long, size long,"
+    " values array<double>, counts array<long>"
+)
+_BIN_ENDS = f"{_SITE}, feature long, ends array<double>, lowest array<double>"
+_HISTOGRAM = f"{_SITE}, n_features long, positions binary, cells binary, counts binary"
+_SPLITS = schema_of(site=TEXT, n_blocks=LONG, node=LONG, feature=LONG, bin=LONG)
+_LEAVES = "site string, label int, is_train boolean, node long"
 
 
-def _by_site(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
-    return lookup(rows, table, ["site", *keys], null_safe=True)
+def _per_site(rows: DataFrame, step: Callable, schema, *keys: str) -> DataFrame:
+    """Apply ``step`` to each group of rows that agree in the site and the ``keys``."""
+    return rows.groupBy("site", *keys).applyInArrow(lambda group: step(group), schema)
 
 
-def _in_order(place: str, value: str) -> Column:
-    """An aggregate: the group's values as an array, by their place."""
-    return F.sort_array(F.collect_list(F.struct(place, value)))[value]
+def _per_block(rows: DataFrame, fitted: DataFrame, step: Callable, schema: str) -> DataFrame:
+    """Apply ``step`` to each block of ``rows``, together with its site's rows of ``fitted``."""
+    copies = fitted.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    pairs = rows.groupBy("site", "block").cogroup(copies.groupBy("site", "block"))
+    return pairs.applyInArrow(lambda block, own: step(block, own), schema)
 
 
-def _split(entries: DataFrame, settings: ModelSettings) -> DataFrame:
-    """What the model reads of each entry, and whether it ``is_train`` in its site's own split."""
+def _split(entries: DataFrame, settings: ModelSettings, block_size: int) -> DataFrame:
+    """What the model reads of each entry, and whether it ``is_train`` in its site's own split.
+
+    Entries are dealt to the blocks in turn, so that each block is an even sample of its site.
+    """
     rows = entries.select(
         "site",
         "entry_id",
         (draw(settings.seed) if settings.shuffle else F.col("name")).alias("order"),
         label().alias("label"),
-        position().alias("pos"),
-        finite_or_zero_array(BASE_FEATURES).alias("base"),
-        finite_or_zero_array(WIDE_STATS).alias("stats"),
+        F.xxhash64(position()).alias("pos"),
+        *BASE_FEATURES,
+        *WIDE_STATS,
     )
     order = [F.asc_nulls_last("order"), "entry_id"]
     numbered = running_totals(rows, {"place": F.lit(1)}, order, ["site"])
     place, n_entries = F.col("place"), F.col("place_overall")
     n_test = F.ceil(n_entries * Decimal(str(settings.test_share)))
-    is_train = place > n_test if settings.shuffle else place <= n_entries - n_test
-    return numbered.select("site", "label", "pos", "base", "stats", is_train.alias("is_train"))
-
-
-def _weights(covariances: np.ndarray, n_components: int) -> list[list[float]]:
-    """For each component, what it multiplies the unscaled statistics by."""
-    spread = np.sqrt(np.diag(covariances))
-    factors = 1 / np.where(spread > 0, spread, np.inf)
-    variances, axes = np.linalg.eigh(covariances * np.outer(factors, factors))
-    axes = (axes * (variances > _NO_VARIANCE)).T[::-1][:n_components]
-    return (axes * np.copysign(1, axes.sum(axis=1, keepdims=True)) * factors).tolist()
+    n_blocks = F.ceil(n_entries / block_size)
+    dealt = {
+        "is_train": place > n_test if settings.shuffle else place <= n_entries - n_test,
+        "has_model": n_entries - n_test >= MIN_TRAINING_ROWS,
+        "n_blocks": n_blocks,
+        "block": place % n_blocks,
+    }
+    return numbered.withColumns(dealt).drop("entry_id", "order", "place_overall")
 
 
 def _with_values(rows: DataFrame, n_components: int) -> DataFrame:
-    """Replace ``base`` and ``stats`` by ``values``: the base features and the site's components."""
-
-    @F.pandas_udf("array<array<double>>")
-    def weights(matrices: pd.Series) -> pd.Series:
-        return matrices.map(lambda matrix: _weights(np.stack(matrix), n_components))
-
-    covariances = ", ".join(f"covar_pop(value, stats[{n}])" for n in range(len(WIDE_STATS)))
-    axes = (
-        rows.where("is_train")
-        .select("site", "stats", F.posexplode("stats").alias("stat", "value"))
-        .groupBy("site", "stat")
-        .agg(F.expr(f"array({covariances})").alias("line"))
-        .groupBy("site")
-        .agg(_in_order("stat", "line").alias("matrix"))
-        .select("site", weights("matrix").alias("axes"))
-    )
+    """Replace the numeric columns by ``values``: the base features and the site's components."""
 
-    def component(axis: Column) -> Column:
-        terms = F.zip_with(axis, "stats", lambda weight, value: weight * value)
-        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    def doubles(names: tuple[str, ...]) -> Column:
+        return F.array(*[F.col(name).cast(DOUBLE) for name in names])
 
-    values = F.concat("base", F.transform("axes", component)).alias("values")
-    return _by_site(rows, axes).select("site", "label", "pos", "is_train", values)
+    base, stats = doubles(BASE_FEATURES).alias("base"), doubles(WIDE_STATS).alias("stats")
+    training = rows.where("is_train").select("site", "n_blocks", "block", "place", stats)
+    moments = _per_site(training, blocks.moments, _MOMENTS, "block")
+    fit = partial(blocks.axes, n_components=n_components)
+    axes = materialize(_per_site(moments, fit, f"{_SITE}, weights binary"))
+    rows = rows.select(*_ENTRY_COLUMNS, base, stats)
+    return _per_block(rows, axes, blocks.project, f"{_ENTRY}, values binary")
 
 
 def _with_bins(rows: DataFrame) -> DataFrame:
-    """Replace ``pos`` and ``values`` by ``bins``, cut at exact quantiles of the training rows."""
-    counted = (
-        rows.where("is_train")
-        .select("site", F.posexplode("values").alias("feature", "value"))
-        .groupBy("site", "feature", "value")
-        .count()
-    )
-    amounts = {"through": F.col("count"), "rank": F.lit(1)}
-    ends_bin = (
-        f"rank_overall <= {MAX_BINS} OR through * {MAX_BINS} div through_overall"
-        f" > (through - count) * {MAX_BINS} div through_overall"
-    )
-    edges = (
-        running_totals(counted, amounts, ["value"], ["site", "feature"])
-        .where(ends_bin)
-        .groupBy("site", "feature")
-        .agg(F.collect_list("value").alias("edges"))
-        .groupBy("site")
-        .agg(_in_order("feature", "edges").alias("edges"))
-    )
-
-    def bin_of(value: Column, edges: Column) -> Column:
-        return F.size(F.filter(edges, lambda edge: edge < value)).cast("long")
-
-    bins = F.concat(F.array(F.xxhash64("pos")), F.zip_with("values", "edges", bin_of))
-    return _by_site(rows, edges).select("site", "label", "is_train", bins.alias("bins"))
-
-
-def _impurity(size: Column, positives: Column) -> Column:
-    return positives * ((size - positives) / F.greatest(size, F.lit(1)))
-
-
-def _best_splits(rows: DataFrame) -> DataFrame:
-    """For each site and node, the ``feature`` and ``bin`` that lower the Gini impurity most."""
-    counts = (
-        rows.where("is_train")
-        .select("site", "node", "label", F.posexplode("bins").alias("feature", "bin"))
-        .groupBy("site", "node", "feature", "bin")
-        .agg(F.count("*").alias("size"), F.sum("label").alias("positives"))
-    )
-    feature = Window.partitionBy("site", "node", "feature")
-    is_position = F.col("feature") == _POSITION
-    whole, left = [], []
-    for count in map(F.col, ("size", "positives")):
-        whole.append(F.sum(count).over(feature))
-        left.append(F.when(is_position, count).otherwise(F.sum(count).over(feature.orderBy("bin"))))
-    after = _impurity(*left) + _impurity(whole[0] - left[0], whole[1] - left[1])
-    return (
-        counts.withColumns({"before": _impurity(*whole), "after": after})
-        .where("after < before")
-        .groupBy("site", "node")
-        .agg(F.min(F.struct("after", "feature", "bin")).alias("best"))
-        .select("site", "node", "best.feature", "best.bin")
+    """Replace ``values`` by ``bins``, cut at exact quantiles of the training rows.
+
+    A site's values are counted in ranges of about a block's size. Its first block places the
+    ranges, which spread the work and have no bearing on the quantiles.
+    """
+    sample = rows.where("block = 0 AND n_blocks > 1")
+    starts = materialize(_per_site(sample, blocks.range_starts, f"{_SITE}, values binary"))
+    counted = _per_block(rows, starts, blocks.value_counts, _VALUE_COUNTS)
+    ends, lowest = (F.flatten(F.collect_list(name)) for name in ("ends", "lowest"))
+    edges = materialize(
+        _per_site(counted, blocks.bin_ends, _BIN_ENDS, "range")
+        .groupBy("site", "n_blocks", "feature")
+        .agg(F.when(F.size(lowest) <= MAX_BINS, lowest).otherwise(ends).alias("edges"))
     )
+    return _per_block(rows, edges, blocks.assign_bins, f"{_ENTRY}, bins binary")
 
 
 def _with_leaves(rows: DataFrame) -> DataFrame:
-    """Grow all trees a level at a time, and add the ``node`` in which each entry ends up."""
-    own_bin, cut = F.col("bins")[F.col("feature")], F.col("bin")
-    goes_right = F.when(F.col("feature") == _POSITION, own_bin != cut).otherwise(own_bin > cut)
-    child = 2 * F.col("node") + F.coalesce(goes_right.cast("int"), F.lit(0))
-    rows = rows.withColumn("node", F.lit(1))
-    for _ in range(MAX_DEPTH):
-        rows = materialize(rows)
-        split = _by_site(rows, _best_splits(rows), "node")
-        rows = split.withColumn("node", child).select(*rows.columns)
-    return rows
-
-
-def scores_per_site(entries: DataFrame, settings: ModelSettings) -> DataFrame:
+    """Grow all trees a level at a time, and give the ``node`` in which each entry ends up."""
+    splits = local_table(rows.sparkSession, [], _SPLITS)
+    for depth in range(MAX_DEPTH):
+        counts = _per_block(rows, splits, partial(blocks.histogram, depth=depth), _HISTOGRAM)
+        level = _per_site(counts, partial(blocks.best_splits, depth=depth), _SPLITS)
+        splits = splits.union(materialize(level))
+    return _per_block(rows, splits, blocks.assign_leaves, _LEAVES)
+
+
+def scores_per_site(
+    entries: DataFrame, settings: ModelSettings, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Each site's split sizes and test accuracy; null where it has too few rows for a model."""
-    rows = materialize(_split(entries, settings))
-    rows = _with_leaves(_with_bins(materialize(_with_values(rows, settings.n_components))))
+    rows = materialize(_split(entries, settings, block_size))
+    values = materialize(_with_values(rows.where("has_model"), settings.n_components))
+    fitted = _with_leaves(materialize(_with_bins(values)))
+    others = rows.where("NOT has_model").select("site", "label", "is_train")
+    rows = fitted.unionByName(others, allowMissingColumns=True)
     is_train, is_positive = F.col("is_train"), F.col("label") == 1
     leaves = rows.groupBy("site", "node").agg(
         F.count_if(is_train).alias("n_train"),

@@ -15,7 +15,8 @@ from hoopline.model.inspection import top_features, tree_rules
 from hoopline.model.playoff import Holdout
 from hoopline.model.settings import DEFAULT_SETTINGS, ModelSettings
 from hoopline.schemas import WIDE_STATS
-from hoopline.sources.tables import read_input
+from hoopline.sources import scratch
+from hoopline.sources.tables import read_input, write_table
 from tests import plain_model
 from tests.comparison import assert_rows
 
@@ -199,3 +200,24 @@ def test_a_hot_site_spread_over_tasks_matches_brute_force(spark, medium_data, ma
     expected = plain_model.held_out_hits(plain_model.prepare(plain_model.read_entries(medium_data)))
     assert hot[1:] == twin[1:]
     assert hot.accuracy == pytest.approx(expected.mean(), abs=ACCURACY_TOLERANCE)
+
+
+def test_the_blocks_of_a_site_have_no_bearing_on_its_scores(spark, inputs):
+    rng = random.Random(3)
+    rows = planted_entries(900, "large") + planted_entries(45, "small", 900)
+    rows = [row | {"playoff": 1} if rng.random() < 0.3 else row for row in rows]
+    stage = read_input(spark, inputs(player_stage=rows), "player_stage")
+    in_blocks = per_site.scores_per_site(stage, DEFAULT_SETTINGS, block_size=20)
+    assert_rows(in_blocks, per_site.scores_per_site(stage, DEFAULT_SETTINGS))
+
+
+def test_models_per_site_store_no_row_per_entry_and_feature(spark, inputs, monkeypatch):
+    stored = []
+
+    def write_and_keep(rows, path):
+        stored.append(write_table(rows, path))
+        return stored[-1]
+
+    monkeypatch.setattr(scratch, "write_table", write_and_keep)
+    jobs.playoff_model_per_site(spark, inputs(player_stage=planted_entries(300)))
+    assert max(table.count() for table in stored) == 300
