@@ -20,7 +20,11 @@ _NO_CUTS = np.array([(0, np.inf)] * _N_CUTS, dtype=_CUT)
 
 # Parts are planned smaller than the limit, since their sizes are only estimated from a sample.
 _PLANNED_FILL = 0.75
-_QUERIES_AT_ONCE = 64
+
+# A row may be copied to every part of its cell, so rows are moved and handed on in instalments.
+_ROWS_AT_ONCE = 1024
+_COPIES_AT_ONCE = 2**16
+_SCORES_AT_ONCE = 2**17
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, dtype: np.dtype = np.float64) -> np.ndarray:
@@ -28,7 +32,8 @@ def _matrix(column: pa.Array | pa.ChunkedArray, dtype: np.dtype = np.float64) ->
 
 
 def _as_bytes(matrix: np.ndarray) -> pa.Array:
-    return pa.array([row.tobytes() for row in matrix], pa.binary())
+    kind, data = pa.binary(matrix.shape[1] * matrix.itemsize), pa.py_buffer(matrix.tobytes())
+    return pa.Array.from_buffers(kind, len(matrix), [None, data]).cast(pa.binary())
 
 
 def _as_lists(matrix: np.ndarray, keep: np.ndarray) -> pa.Array:
@@ -57,17 +62,27 @@ def choose_cuts(sample: pa.Table, cell_size: int) -> pa.Table:
     return pa.table({"cell": sample["cell"][:1], "cuts": [cuts.tobytes()]})
 
 
-def enter_parts(batch: pa.RecordBatch) -> pa.RecordBatch:
+def enter_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Move each row to its own part of its cell, and copy it to all parts within its ``reach``.
 
     ``closest`` is the nearest place inside the part, so it equals ``point`` only in the row's own.
     """
+    for batch in batches:
+        moved = []
+        for start, end in pairwise([*range(0, batch.num_rows, _ROWS_AT_ONCE), batch.num_rows]):
+            moved.append(_enter_parts(batch[start:end]))
+            if end == batch.num_rows or sum(map(len, moved)) >= _COPIES_AT_ONCE:
+                yield from pa.Table.from_batches(moved).combine_chunks().to_batches()
+                moved = []
+
+
+def _enter_parts(batch: pa.RecordBatch) -> pa.RecordBatch:
     points, closest = _matrix(batch["point"]), _matrix(batch["closest"])
     cuts = _matrix(batch["cuts"].fill_null(_NO_CUTS.tobytes()), _CUT)
     reach = batch["reach"].to_numpy()
     row, node = np.arange(batch.num_rows), np.zeros(batch.num_rows, dtype=np.int64)
     for _ in range(_HALVINGS):
-        axis, value = cuts[row, node]["axis"], cuts[row, node]["value"]
+        axis, value = cuts["axis"][row, node], cuts["value"][row, node]
         above = points[row, axis] > value
         across = closest.copy()
         across[np.arange(len(row)), axis] = np.where(above, value, np.nextafter(value, np.inf))
@@ -94,7 +109,8 @@ def search(queries: Rows, members: pa.Table, count: int) -> pa.Table:
     right = np.vstack([-2 * (points - centre).T, ((points - centre) ** 2).sum(axis=1)])
     limit = radius**2 - ((origins - centre) ** 2).sum(axis=1)
     kept, nearest = [], []
-    for rows in np.array_split(np.arange(len(origins)), len(origins) // _QUERIES_AT_ONCE + 1):
+    n_steps = len(origins) * len(points) // _SCORES_AT_ONCE + 1
+    for rows in np.array_split(np.arange(len(origins)), n_steps):
         scores = left[rows] @ right
         close = scores.min(axis=1) <= limit[rows]
         kept.append(rows[close])

@@ -30,9 +30,8 @@ def _at_root(spots: DataFrame, reach: Column) -> DataFrame:
 
 def _descend(spots: DataFrame, level: DataFrame) -> DataFrame:
     """Move spots one level down into their own cells, and copy them to all others within reach."""
-    return lookup(spots, level, ["cell"]).mapInArrow(
-        lambda batches: map(geometry.enter_parts, batches), spots.schema.toNullable()
-    )
+    with_cuts = lookup(spots, level, ["cell"])
+    return with_cuts.mapInArrow(geometry.enter_parts, spots.schema.toNullable())
 
 
 def _cut_into_cells(spots: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
@@ -59,26 +58,27 @@ def _cut_into_cells(spots: DataFrame, cell_size: int) -> tuple[DataFrame, list[D
         spots = materialize(_descend(spots, levels[-1]))
 
 
-def _spread_by_cell(rows: DataFrame) -> DataFrame:
+def _spread(rows: DataFrame, key: str) -> DataFrame:
     """Searching costs far more per byte than Spark expects, so small partitions must stay apart."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "cell")
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
 def _candidates(spots: DataFrame, levels: list[DataFrame], count: int, slack: float) -> DataFrame:
     """For each spot, the ``count`` nearest ids in its own cell and in each cell that it visits."""
     at_home = materialize(
-        _spread_by_cell(spots)
+        _spread(spots, "cell")
         .groupBy("cell")
         .applyInArrow(lambda members: geometry.search(members, members, count), _FOUND)
     )
     radius = F.when(F.size("distance") == count, F.array_max("distance")).otherwise(math.inf)
     visits = at_home.select("spot", "point", radius.alias("radius"))
     visits = _at_root(visits, reach=F.col("radius") / slack)
-    for level in levels:
-        visits = _descend(visits, level)
+    # Without a shuffle between the levels, every task would run one Python worker for each.
+    for depth, level in enumerate(levels):
+        visits = _descend(_spread(visits, "spot") if depth else visits, level)
     away = visits.where(F.col("closest") != F.col("point")).drop("reach", "closest")
     abroad = (
-        _spread_by_cell(spots.unionByName(away, allowMissingColumns=True))
+        _spread(spots.unionByName(away, allowMissingColumns=True), "cell")
         .sortWithinPartitions("cell", F.col("radius").isNotNull())
         .mapInArrow(lambda batches: geometry.search_visited(batches, count), _FOUND)
     )

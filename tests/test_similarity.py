@@ -1,15 +1,18 @@
 """Nearest neighbours and clustering against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql.types import ArrayType
 
 from hoopline.model import jobs
+from hoopline.operators import cell_geometry
 from hoopline.operators.clustering import k_means
 from hoopline.operators.neighbours import nearest_neighbours
 from hoopline.schemas import DOUBLE, LONG, schema_of
 from hoopline.sources.tables import local_table
 from tests import plain_model
+from tests.comparison import final_plan
 
 
 def as_table(spark, points):
@@ -55,6 +58,24 @@ def test_slack_bounds_the_error(spark, awkward_points):
     assert (distances <= true[:, -1:] + 1e-9).mean() > 0.95
 
 
+def test_a_task_descends_only_one_level(spark, awkward_points):
+    plan = final_plan(nearest_neighbours(as_table(spark, awkward_points[:600]), 1, cell_size=4))
+    between_python_steps = plan.split("MapInArrow")[1:-1]
+    assert len(between_python_steps) >= 2
+    assert all("Exchange hashpartitioning" in steps for steps in between_python_steps)
+
+
+def test_the_copies_held_at_once_do_not_grow_with_the_batch():
+    points = [point.tobytes() for point in np.random.default_rng(4).normal(size=(8000, 3))]
+    rows = {"cell": [0] * len(points), "point": points}
+    cuts = cell_geometry.choose_cuts(pa.table(rows | {"n": [len(points)] * len(points)}), 700)
+    rows |= {"closest": points, "reach": [np.inf] * len(points)}
+    batch = pa.record_batch(rows | {"cuts": cuts["cuts"].to_pylist() * len(points)})
+    few, many = ([*map(len, cell_geometry.enter_parts([part]))] for part in (batch[:5000], batch))
+    assert (sum(few), sum(many)) == (16 * 5000, 16 * 8000)
+    assert max(many) == max(few)
+
+
 def test_with_few_points_all_others_are_neighbours(spark):
     found = nearest_neighbours(as_table(spark, [[0, 0], [3, 4]]), 5)
     assert sorted(found.collect()) == [(0, 1, 1, 5.0), (1, 1, 0, 5.0)]
