@@ -56,7 +56,12 @@ def assert_rows(actual: DataFrame | pa.Table, expected) -> None:
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows that its SQL gives on the same tables."""
-    expected = connect(data_dir).sql(check_sql(name)).to_arrow_table()
+    assert_matches_statement(result, check_sql(name), data_dir)
+
+
+def assert_matches_statement(result: DataFrame, sql: str, data_dir: str) -> None:
+    """The result has the columns, types and rows that ``sql`` gives on the same tables."""
+    expected = connect(data_dir).sql(sql).to_arrow_table()
     actual = result.toArrow()
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
